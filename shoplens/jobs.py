@@ -8,10 +8,22 @@ the session's table folder (see ``shoplens.session.tables_root``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.plans import approximate as approx
+from shoplens.plans import catalog, kpis, orders, pages
 from shoplens.plans import customers as cust
-from shoplens.sources.tables import read_payments, save_and_read
+from shoplens.plans import payment_reports as reports
+from shoplens.session import table_path
+from shoplens.sources.tables import (
+    merge_by_key,
+    read_pages,
+    read_payments,
+    read_table_or_none,
+    save_and_read,
+)
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +88,253 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.first_product_value(customer_profile(spark, data_dir))
+
+
+def monetary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monetary_bins(cust.customer_table(clean_payments(spark, data_dir)))
+
+
+def email_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.email_variants(_payments(spark, data_dir))
+
+
+def payment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_duplicates(_payments(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cohort_retention(clean_payments(spark, data_dir))
+
+
+def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.journey_transitions(clean_payments(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str,
+                      cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    return reports.segment_migration(_payments(spark, data_dir), cutoff)
+
+
+# ------------------------------------------------------------ estimates
+
+def approx_payment_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_payment_threshold(cust.complete_payments(_payments(spark, data_dir)))
+
+
+def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_quartiles(customer_rfm(spark, data_dir))
+
+
+def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_customers(clean_payments(spark, data_dir))
+
+
+# ------------------------------------------------------------ landed pages
+
+def _decoded(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    name = "order_pages" if source == pages.ORDERS else "product_pages"
+    return pages.decode_pages(read_pages(spark, f"{data_dir.rstrip('/')}/{name}.parquet"), source)
+
+
+def _decoded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decoded(spark, data_dir, pages.ORDERS)
+
+
+def _decoded_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decoded(spark, data_dir, pages.PRODUCTS)
+
+
+def bad_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine responses without usable data (both sources) and return them."""
+    bad = pages.bad_responses(_decoded_orders(spark, data_dir), pages.ORDERS).unionByName(
+        pages.bad_responses(_decoded_products(spark, data_dir), pages.PRODUCTS))
+    return save_and_read(bad, "bad_page_responses")
+
+
+def decode_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad order responses, then decode every order of the good ones."""
+    decoded = _decoded_orders(spark, data_dir)
+    save_and_read(pages.bad_responses(decoded, pages.ORDERS), "order_page_quarantine")
+    return pages.decode_order_pages(decoded)
+
+
+def decode_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.decode_product_pages(_decoded_products(spark, data_dir))
+
+
+def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_chain_audit(_decoded_orders(spark, data_dir), pages.ORDERS).unionByName(
+        pages.page_chain_audit(_decoded_products(spark, data_dir), pages.PRODUCTS))
+
+
+# ------------------------------------------------------------ catalog
+
+def _catalog(spark: SparkSession, data_dir: str, as_of: dt.date = catalog.DEFAULT_AS_OF) -> DataFrame:
+    return catalog.product_catalog(_decoded_products(spark, data_dir), as_of)
+
+
+def product_catalog(spark: SparkSession, data_dir: str,
+                    as_of: dt.date = catalog.DEFAULT_AS_OF) -> DataFrame:
+    """Flatten the newest catalog run and overwrite the catalog table."""
+    return save_and_read(_catalog(spark, data_dir, as_of), "product_catalog")
+
+
+def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog with decimal-comma money text as CSV with a header row."""
+    rows = catalog.catalog_export(catalog.product_catalog(
+        _decoded_products(spark, data_dir), keep_text=True))
+    return save_and_read(rows, "catalog_export", fmt="csv")
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every fetched variant into the current-catalog table by variant_id."""
+    path = table_path(spark, "catalog_current")
+    merged = catalog.upsert_catalog(read_table_or_none(spark, path),
+                                    catalog.catalog_snapshot(_decoded_products(spark, data_dir)))
+    return merge_by_key(merged, path)
+
+
+def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.inventory_history(_decoded_products(spark, data_dir))
+
+
+def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fetched prices into the validity-interval history table."""
+    path = table_path(spark, "variant_price_history")
+    merged = catalog.merge_price_history(read_table_or_none(spark, path),
+                                         _decoded_products(spark, data_dir))
+    return merge_by_key(merged, path)
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_changes(_decoded_products(spark, data_dir))
+
+
+def duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.duplicate_skus(catalog.latest_run_variants(_decoded_products(spark, data_dir)))
+
+
+def inventory_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.inventory_by_product(_catalog(spark, data_dir))
+
+
+# ------------------------------------------------------------ orders
+
+def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.latest_orders_from_pages(_decoded_orders(spark, data_dir))
+
+
+def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the decoded orders into the orders table by id and return it."""
+    path = table_path(spark, "orders_current")
+    merged = orders.merge_orders(read_table_or_none(spark, path), _current_orders(spark, data_dir))
+    return merge_by_key(merged, path).select(*orders.LATEST_ORDER_COLUMNS)
+
+
+def order_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_discounts(_current_orders(spark, data_dir))
+
+
+def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_line_items(_current_orders(spark, data_dir))
+
+
+def order_discount_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.discount_rows_check(orders.created_since(_current_orders(spark, data_dir)))
+
+
+def order_lines(spark: SparkSession, data_dir: str,
+                start: dt.datetime = orders.DEFAULT_START) -> DataFrame:
+    """Flatten current orders since ``start``, join the catalog, overwrite the table."""
+    current = orders.created_since(orders.page_current_orders(_decoded_orders(spark, data_dir)), start)
+    return save_and_read(orders.order_lines(current, _catalog(spark, data_dir)), "order_lines")
+
+
+def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = orders.order_line_items(orders.created_since(_current_orders(spark, data_dir)))
+    return orders.unmatched_order_skus(lines, _catalog(spark, data_dir))
+
+
+def _sales(spark: SparkSession, data_dir: str, keep_product_type: bool = False) -> DataFrame:
+    current = orders.page_current_orders(_decoded_orders(spark, data_dir))
+    return orders.net_order_lines(current, _catalog(spark, data_dir),
+                                  keep_product_type=keep_product_type)
+
+
+def net_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sales(spark, data_dir)
+
+
+def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_skus(orders.order_line_items(_current_orders(spark, data_dir)))
+
+
+# ------------------------------------------------------------ launch measures
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.net_revenue(_sales(spark, data_dir))
+
+
+def cost_of_goods_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.cost_of_goods_sold(_sales(spark, data_dir))
+
+
+def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.gross_margin(_sales(spark, data_dir))
+
+
+def quantity_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.quantity_sold(_sales(spark, data_dir))
+
+
+def launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.launch_performance(_sales(spark, data_dir))
+
+
+def kpis_by_product_type(spark: SparkSession, data_dir: str,
+                         types: tuple[str, ...] = kpis.DEFAULT_TYPES) -> DataFrame:
+    return kpis.kpis_by_product_type(_sales(spark, data_dir, keep_product_type=True), types)
+
+
+def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.period_comparison(_sales(spark, data_dir))
+
+
+def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = orders.created_since(_current_orders(spark, data_dir))
+    return kpis.discount_code_performance(current, orders.order_discounts(current))
+
+
+def top_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.top_selling_skus(_sales(spark, data_dir), orders.catalog_by_sku(_catalog(spark, data_dir)))
+
+
+def sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.sell_through(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
+def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.launch_cohorts(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
+def launch_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the catalog and order-line tables, then overwrite the dashboard table."""
+    product_catalog(spark, data_dir)
+    order_lines(spark, data_dir)
+    built = spark.read.parquet(table_path(spark, "product_catalog"))
+    current = orders.page_current_orders(_decoded_orders(spark, data_dir))
+    sales = orders.net_order_lines(current, built)
+    return save_and_read(kpis.launch_dashboard(sales, built), "launch_dashboard")
+
+
+# ------------------------------------------------------------ shop x CRM
+
+def shop_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    stand_in = orders.shop_payments(_current_orders(spark, data_dir))
+    threshold, _ = cust.payment_quantile(stand_in)
+    return cust.rfm_scores(cust.trim_outliers(stand_in, threshold))
+
+
+def segment_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile = cust.customer_profile(clean_payments(spark, data_dir))
+    return kpis.segment_order_revenue(_current_orders(spark, data_dir), profile)

@@ -207,3 +207,47 @@ SELECT first_product, count(*)::BIGINT AS customers, avg(clv) AS avg_clv,
        avg(frequency::DOUBLE) AS avg_frequency
 FROM profile GROUP BY first_product
 """
+
+EMAIL_VARIANTS_SQL = r"""
+SELECT lower(regexp_replace(email, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')) AS email,
+       count(DISTINCT email)::BIGINT AS variants, count(*)::BIGINT AS rows,
+       list_sort(list(DISTINCT email)) AS spellings
+FROM payments WHERE email IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT email) >= 2
+"""
+
+PAYMENT_DUPLICATES_SQL = r"""
+SELECT row_id, count(*)::BIGINT AS copies,
+       count(DISTINCT (email, purchased_at, amount, order_id, product_name, product_type,
+                       product_group, last_name, first_name, country, payment_status)) = 1 AS identical,
+       min(amount) AS amount
+FROM payments GROUP BY row_id HAVING count(*) > 1
+"""
+
+COHORT_RETENTION_SQL = _CLEAN + """,
+active AS (SELECT DISTINCT email, date_trunc('month', purchased_at)::DATE AS month FROM clean),
+firsts AS (SELECT email, min(month) AS cohort FROM active GROUP BY email),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT f.cohort, date_diff('month', f.cohort, a.month)::INTEGER AS months_since,
+       count(*)::BIGINT AS active, any_value(s.cohort_size)::BIGINT AS cohort_size,
+       count(*) / any_value(s.cohort_size)::DOUBLE AS retention
+FROM active a JOIN firsts f USING (email) JOIN sizes s USING (cohort)
+GROUP BY 1, 2
+"""
+
+JOURNEY_TRANSITIONS_SQL = _CLEAN + """,
+steps AS (
+    SELECT email, coalesce(product_type, '') AS to_type,
+           lag(coalesce(product_type, '')) OVER (PARTITION BY email ORDER BY purchased_at, row_id) AS from_type,
+           row_number() OVER (PARTITION BY email ORDER BY purchased_at, row_id) AS k
+    FROM clean
+)
+SELECT from_type, to_type, count(*)::BIGINT AS transitions, count(DISTINCT email)::BIGINT AS customers
+FROM steps WHERE k > 1 GROUP BY 1, 2
+"""
+
+APPROX_MONTHLY_CUSTOMERS_EXACT_SQL = _CLEAN + """
+SELECT date_trunc('month', purchased_at)::DATE AS month, count(DISTINCT email)::BIGINT AS customers,
+       count(*)::BIGINT AS rows
+FROM clean GROUP BY 1
+"""
