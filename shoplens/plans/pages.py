@@ -148,8 +148,9 @@ def order_nodes(decoded_good: DataFrame) -> DataFrame:
             .select(*PAGE_KEY, "fetched_at", "position", F.col("edge.node").alias("node")))
 
 
-def order_header(node: Column = F.col("node")) -> list[Column]:
+def order_header(node: Column | None = None) -> list[Column]:
     """Typed order-level fields of an order node."""
+    node = F.col("node") if node is None else node
     return [
         node["id"].alias("id"),
         node["name"].alias("name"),
@@ -175,8 +176,9 @@ def product_nodes(decoded_good: DataFrame) -> DataFrame:
             .select(*PAGE_KEY, "fetched_at", "position", F.col("edge.node").alias("node")))
 
 
-def product_header(node: Column = F.col("node")) -> list[Column]:
+def product_header(node: Column | None = None) -> list[Column]:
     """Typed product-level fields of a product node."""
+    node = F.col("node") if node is None else node
     return [
         node["id"].alias("product_id"),
         node["title"].alias("product_title"),
