@@ -188,7 +188,7 @@ def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every fetched variant into the current-catalog table by variant_id."""
-    path = table_path(spark, "catalog_current")
+    path = table_path(spark, "catalog_current", data_dir)
     merged = catalog.upsert_catalog(read_table_or_none(spark, path),
                                     catalog.catalog_snapshot(_decoded_products(spark, data_dir)))
     return merge_by_key(merged, path)
@@ -200,7 +200,7 @@ def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched prices into the validity-interval history table."""
-    path = table_path(spark, "variant_price_history")
+    path = table_path(spark, "variant_price_history", data_dir)
     merged = catalog.merge_price_history(read_table_or_none(spark, path),
                                          _decoded_products(spark, data_dir))
     return merge_by_key(merged, path)
@@ -226,7 +226,7 @@ def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the decoded orders into the orders table by id and return it."""
-    path = table_path(spark, "orders_current")
+    path = table_path(spark, "orders_current", data_dir)
     merged = orders.merge_orders(read_table_or_none(spark, path), _current_orders(spark, data_dir))
     return merge_by_key(merged, path).select(*orders.LATEST_ORDER_COLUMNS)
 

@@ -8,6 +8,7 @@ and tables are written under ``spark.shoplens.tables.dir`` (falling back to
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,17 @@ def tables_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{tables_root(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of an output table.
+
+    Tables maintained by merging (upserts, histories) belong to the input
+    they are built from, so ``source`` (the input folder) scopes them: two
+    landing tables never merge into one state.
+    """
+    if source is None:
+        return f"{tables_root(spark)}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{tables_root(spark)}/{name}/source={digest}"
 
 
 def unique_name(prefix: str) -> str:
