@@ -17,6 +17,8 @@ from shoplens.plans import catalog, kpis, orders, pages
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
 from shoplens.session import table_path
+from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
+from shoplens.streaming import ingest as stream
 from shoplens.sources.tables import (
     merge_by_key,
     read_pages,
@@ -338,3 +340,63 @@ def shop_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = cust.customer_profile(clean_payments(spark, data_dir))
     return kpis.segment_order_revenue(_current_orders(spark, data_dir), profile)
+
+
+# ------------------------------------------------------------ continuous jobs
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    return table_path(spark, name, data_dir)
+
+
+def _current_or_empty(spark: SparkSession, root: str, columns: list[str], schema: str) -> DataFrame:
+    current = stream.read_version_before(spark, root)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return current.select(*columns)
+
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest landed order pages as a stream into the current-orders table."""
+    root = _stream_root(spark, "orders_stream", data_dir)
+    stream.run_stream(spark, data_dir, "order_pages.parquet", PAGES_SCHEMA,
+                      stream.order_batch_handler(f"{root}/state", f"{root}/quarantine"),
+                      f"{root}/_checkpoint")
+    cols = ["id", "created_at", "cancelled_at", "total_amount", "currency", "customer_email", "fetched_at"]
+    return _current_or_empty(spark, f"{root}/state", cols,
+                             "id string, created_at timestamp_ntz, cancelled_at timestamp_ntz, "
+                             "total_amount decimal(19,4), currency string, customer_email string, "
+                             "fetched_at timestamp")
+
+
+def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily order count and value per currency current as order pages land."""
+    root = _stream_root(spark, "daily_revenue_stream", data_dir)
+    stream.run_stream(spark, data_dir, "order_pages.parquet", PAGES_SCHEMA,
+                      stream.order_batch_handler(f"{root}/state", f"{root}/quarantine",
+                                                 daily_root=f"{root}/daily"),
+                      f"{root}/_checkpoint")
+    return _current_or_empty(spark, f"{root}/daily", ["day", "currency", "orders", "order_value"],
+                             "day date, currency string, orders bigint, order_value decimal(38,4)")
+
+
+def product_stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the current catalog by variant as product pages land."""
+    root = _stream_root(spark, "product_stream_catalog", data_dir)
+    stream.run_stream(spark, data_dir, "product_pages.parquet", PAGES_SCHEMA,
+                      stream.product_batch_handler(f"{root}/state"), f"{root}/_checkpoint")
+    return _current_or_empty(spark, f"{root}/state",
+                             ["variant_id", "product_id", "sku", "price", "inventory_quantity", "last_seen"],
+                             "variant_id string, product_id string, sku string, price decimal(19,4), "
+                             "inventory_quantity bigint, last_seen timestamp")
+
+
+def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep customer profiles current as payment lines arrive."""
+    root = _stream_root(spark, "payment_stream_profile", data_dir)
+    stream.run_stream(spark, data_dir, "payments.parquet", PAYMENTS_SCHEMA,
+                      stream.payment_batch_handler(f"{root}/rows", f"{root}/quarantine", f"{root}/profile"),
+                      f"{root}/_checkpoint")
+    return _current_or_empty(spark, f"{root}/profile",
+                             ["email", "recency", "frequency", "monetary", "rfm_segment", "churn_flag", "clv"],
+                             "email string, recency int, frequency bigint, monetary decimal(29,4), "
+                             "rfm_segment string, churn_flag int, clv double")
