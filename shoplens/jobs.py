@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import approximate as approx
-from shoplens.plans import catalog, kpis, orders, pages
+from shoplens.plans import catalog, kpis, models, orders, pages
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
 from shoplens.session import table_path
@@ -400,3 +400,21 @@ def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["email", "recency", "frequency", "monetary", "rfm_segment", "churn_flag", "clv"],
                              "email string, recency int, frequency bigint, monetary decimal(29,4), "
                              "rfm_segment string, churn_flag int, clv double")
+
+
+# ------------------------------------------------------------ models
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.churn_model(clean_payments(spark, data_dir))
+
+
+def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.clv_forecast(clean_payments(spark, data_dir))
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(customer_rfm(spark, data_dir))
+
+
+def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.launch_demand_forecast(_sales(spark, data_dir), _catalog(spark, data_dir))
