@@ -75,9 +75,11 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unusable rows, build the profile and overwrite the profile table."""
-    tx = _payments(spark, data_dir)
-    save_and_read(cust.payment_rejects(tx), "payment_rejects")
-    return save_and_read(cust.customer_profile(cust.clean_payments(tx)), "customer_profile")
+    complete, rejects = cust.split_payments(_payments(spark, data_dir))
+    save_and_read(rejects, "payment_rejects")
+    threshold, _ = cust.payment_quantile(complete)
+    clean = cust.trim_outliers(complete, threshold)
+    return save_and_read(cust.customer_profile(clean), "customer_profile")
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

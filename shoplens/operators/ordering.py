@@ -77,67 +77,93 @@ def _to_float(value) -> float | None:
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
                     num_partitions: int | None = None) -> tuple[list[float | None], int]:
-    """Exact, linearly interpolated quantiles of a column, distributed.
+    """Exact, linearly interpolated quantiles of one column; see ``exact_quantiles_by``."""
+    found, counts = exact_quantiles_by(df, {"v": (value, tuple(probs))}, num_partitions)
+    return found["v"], counts["v"]
 
-    For each ``p`` the result is ``v[lo] + (v[hi] - v[lo]) * frac`` where
-    ``v`` is the ascending list of non-null values with repeats,
-    ``pos = (n - 1) * p``, ``lo = floor(pos)``, ``hi = ceil(pos)``.
 
-    Rows are first reduced to (value, count) pairs with a map-side combined
-    aggregation, so a value that holds a third of all rows is one pair.  The
-    pairs are range-partitioned; only the partitions holding a wanted position
-    are scanned with a running sum.  Returns the quantiles and ``n``.
+def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Sequence[float]]],
+                       num_partitions: int | None = None
+                       ) -> tuple[dict[str, list[float | None]], dict[str, int]]:
+    """Exact, linearly interpolated quantiles of several columns in one pass.
+
+    For each measure and ``p`` the result is ``v[lo] + (v[hi] - v[lo]) * frac``
+    where ``v`` is the ascending list of the measure's non-null values with
+    repeats, ``pos = (n - 1) * p``, ``lo = floor(pos)``, ``hi = ceil(pos)``.
+
+    Rows are first reduced to (measure, value, count) triples with a map-side
+    combined aggregation, so a value that holds a third of all rows is one
+    triple.  The triples are range-partitioned; only the partitions holding a
+    wanted position are scanned with a running sum.  Returns the quantiles
+    and the number of non-null values per measure.
     """
-    val = F.col(value) if isinstance(value, str) else value
-    counts = (df.select(val.alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-    laid = range_layout(counts, ["_v"], num_partitions).withColumn(_PID, F.spark_partition_id())
-    stats = laid.groupBy(_PID).agg(F.sum("_c").alias("_n")).collect()
-    sizes = {int(r[_PID]): int(r["_n"]) for r in stats}
-    n = sum(sizes.values())
-    if n == 0:
-        return [None for _ in probs], 0
-    offsets, running = {}, 0
-    for pid in sorted(sizes):
-        offsets[pid] = running
-        running += sizes[pid]
-
-    wanted = {}
-    for p in probs:
-        pos = (n - 1) * float(p)
-        lo = int(math.floor(pos))
-        hi = min(int(math.ceil(pos)), n - 1)
-        wanted[p] = (lo, hi, pos - lo)
-    positions = sorted({k for lo, hi, _ in wanted.values() for k in (lo, hi)})
-
-    def locate(k: int) -> tuple[int, int]:
-        for pid in sorted(sizes):
-            if offsets[pid] <= k < offsets[pid] + sizes[pid]:
-                return pid, k - offsets[pid]
-        raise ValueError(f"position {k} outside 0..{n - 1}")
-
-    targets = [locate(k) for k in positions]
-    pids = sorted({pid for pid, _ in targets})
-    upto = Window.partitionBy(_PID).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = (laid.where(F.col(_PID).isin(pids))
-               .withColumn("_cum", F.sum("_c").over(upto)))
-    hit = None
-    for pid, r in targets:
-        cond = (F.col(_PID) == pid) & (F.col("_cum") - F.col("_c") <= r) & (F.col("_cum") > r)
-        hit = cond if hit is None else (hit | cond)
-    found = scanned.where(hit).select(_PID, "_v", "_c", "_cum").collect()
-
-    def value_at(k: int):
-        pid, r = locate(k)
-        for row in found:
-            if row[_PID] == pid and row["_cum"] - row["_c"] <= r < row["_cum"]:
-                return row["_v"]
-        raise ValueError(f"position {k} not found")
-
-    at = {k: value_at(k) for k in positions}
-    out = []
-    for p in probs:
-        lo, hi, frac = wanted[p]
-        v_lo, v_hi = _to_float(at[lo]), _to_float(at[hi])
-        out.append(v_lo if v_lo == v_hi else v_lo + (v_hi - v_lo) * frac)
-    return out, n
+    names = list(measures)
+    cells = []
+    for i, name in enumerate(names):
+        col, _ = measures[name]
+        val = F.col(col) if isinstance(col, str) else col
+        cells.append(F.struct(F.lit(i).alias("_m"), val.cast("double").alias("_v")))
+    stacked = df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell._m", "_cell._v")
+    counts = (stacked.where(F.col("_v").isNotNull())
+              .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    laid = range_layout(counts, ["_m", "_v"], num_partitions).withColumn(_PID, F.spark_partition_id())
+    stats = laid.groupBy(_PID, "_m").agg(F.sum("_c").alias("_n")).collect()
+    sizes: dict[int, dict[int, int]] = {i: {} for i in range(len(names))}
+    for r in stats:
+        sizes[int(r["_m"])][int(r[_PID])] = int(r["_n"])
+
+    def locate(m: int, k: int) -> tuple[int, int]:
+        running = 0
+        for pid in sorted(sizes[m]):
+            if running <= k < running + sizes[m][pid]:
+                return pid, k - running
+            running += sizes[m][pid]
+        raise ValueError(f"position {k} outside the values of measure {m}")
+
+    plans, targets = {}, set()
+    totals = {}
+    for i, name in enumerate(names):
+        n = sum(sizes[i].values())
+        totals[name] = n
+        if n == 0:
+            continue
+        wanted = []
+        for p in measures[name][1]:
+            pos = (n - 1) * float(p)
+            lo = int(math.floor(pos))
+            hi = min(int(math.ceil(pos)), n - 1)
+            wanted.append((lo, hi, pos - lo))
+            targets.update({(i, lo), (i, hi)})
+        plans[name] = wanted
+
+    at = {}
+    if targets:
+        located = {t: locate(*t) for t in targets}
+        pids = sorted({pid for pid, _ in located.values()})
+        upto = Window.partitionBy(_PID, "_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        scanned = laid.where(F.col(_PID).isin(pids)).withColumn("_cum", F.sum("_c").over(upto))
+        hit = None
+        for (m, _), (pid, r) in located.items():
+            cond = ((F.col(_PID) == pid) & (F.col("_m") == m)
+                    & (F.col("_cum") - F.col("_c") <= r) & (F.col("_cum") > r))
+            hit = cond if hit is None else (hit | cond)
+        found = scanned.where(hit).select(_PID, "_m", "_v", "_c", "_cum").collect()
+        for (m, k), (pid, r) in located.items():
+            for row in found:
+                if row[_PID] == pid and row["_m"] == m and row["_cum"] - row["_c"] <= r < row["_cum"]:
+                    at[(m, k)] = row["_v"]
+                    break
+            else:
+                raise ValueError(f"position {k} of measure {m} not found")
+
+    out = {}
+    for i, name in enumerate(names):
+        if name not in plans:
+            out[name] = [None for _ in measures[name][1]]
+            continue
+        values = []
+        for lo, hi, frac in plans[name]:
+            v_lo, v_hi = _to_float(at[(i, lo)]), _to_float(at[(i, hi)])
+            values.append(v_lo if v_lo == v_hi else v_lo + (v_hi - v_lo) * frac)
+        out[name] = values
+    return out, totals

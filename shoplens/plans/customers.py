@@ -30,8 +30,8 @@ from shoplens.functions.columns import (
     rfm_code,
     rfm_segment,
 )
-from shoplens.operators.ordering import exact_quantiles, with_global_position
-from shoplens.session import reliable_checkpoint
+from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, with_global_position
+from shoplens.session import materialize, reliable_checkpoint
 
 OUTLIER_QUANTILE = 0.99
 CHURN_DAYS = 90
@@ -72,20 +72,41 @@ def complete_payments(tx: DataFrame) -> DataFrame:
     return drop_incomplete(normalize_payments(tx)).select(*PAYMENT_COLUMNS)
 
 
-def reject_reason() -> Column:
+def reject_reason(parsed: Column | None = None) -> Column:
     """First reason a raw payment row cannot be used, or null."""
-    parsed = parse_dayfirst("purchased_at")
+    parsed = parse_dayfirst("purchased_at") if parsed is None else parsed
     return (F.when(F.col("email").isNull(), "missing_email")
             .when(F.col("purchased_at").isNull(), "missing_date")
             .when(parsed.isNull(), "unreadable_date")
             .when(F.col("amount").isNull(), "missing_amount"))
 
 
+REJECT_COLUMNS = ("row_id", "email", "purchased_at", "amount", "order_id", "reason")
+
+
 def payment_rejects(tx: DataFrame) -> DataFrame:
     """Raw rows dropped before the outlier cut, each with its first reason."""
     return (tx.withColumn("reason", reject_reason())
             .where(F.col("reason").isNotNull())
-            .select("row_id", "email", "purchased_at", "amount", "order_id", "reason"))
+            .select(*REJECT_COLUMNS))
+
+
+def split_payments(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Complete normalised rows and rejected raw rows, from one parsed pass.
+
+    Every row is parsed once and written once (raw and parsed columns side by
+    side); both results are scans of that table.
+    """
+    parsed_at = parse_dayfirst("purchased_at")
+    both = tx.select(*[F.col(c) for c in PAYMENT_COLUMNS],
+                     normalize_email("email").alias("_email"), parsed_at.alias("_at"),
+                     reject_reason(parsed_at).alias("reason"))
+    both = materialize(both, "parsed-payments")
+    rejects = both.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    complete = (both.where(F.col("reason").isNull())
+                .withColumn("email", F.col("_email")).withColumn("purchased_at", F.col("_at"))
+                .select(*PAYMENT_COLUMNS))
+    return complete, rejects
 
 
 def payment_quantile(complete: DataFrame, q: float = OUTLIER_QUANTILE) -> tuple[float | None, int]:
@@ -102,8 +123,12 @@ def trim_outliers(complete: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def clean_payments(tx: DataFrame, q: float = OUTLIER_QUANTILE) -> DataFrame:
-    """Normalised, complete payment rows at or below the ``q`` quantile of amount."""
-    complete = complete_payments(tx)
+    """Normalised, complete payment rows at or below the ``q`` quantile of amount.
+
+    The parsed rows are written once, since the quantile and every later
+    per-customer step scan them again.
+    """
+    complete, _ = split_payments(tx)
     threshold, _ = payment_quantile(complete, q)
     return trim_outliers(complete, threshold)
 
@@ -205,6 +230,30 @@ def _count_below(edges: Sequence[float], value: Column) -> Column:
     return total
 
 
+RECENCY_PROBS = (0.25, 0.5, 0.75)
+MONETARY_GRID = {1: (0.0, 1.0), 2: (0.0, 0.5, 1.0), 3: (0.0, 1 / 3, 2 / 3, 1.0),
+                 4: (0.0, 0.25, 0.5, 0.75, 1.0)}
+MONETARY_PROBS = tuple(sorted({p for ps in MONETARY_GRID.values() for p in ps}))
+
+
+def score_edges(customers: DataFrame) -> tuple[list[float], int, list[float], int]:
+    """Recency quartile edges, monetary k and edges, and the customer count, in one pass."""
+    found, counts = exact_quantiles_by(customers, {"recency": ("recency", RECENCY_PROBS),
+                                                   "monetary": ("monetary", MONETARY_PROBS)})
+    k, edges = _monetary_bins(dict(zip(MONETARY_PROBS, found["monetary"])))
+    return [e for e in found["recency"] if e is not None], k, edges, counts["recency"]
+
+
+def _monetary_bins(values: dict) -> tuple[int, list[float]]:
+    grid = MONETARY_GRID
+    if values[0.0] is None:
+        return 0, []
+    k = len({values[p] for p in grid[4]}) - 1
+    if k == 0:
+        return 0, [values[0.0]]
+    return k, sorted({values[p] for p in grid[k]})
+
+
 def monetary_edges(customers: DataFrame) -> tuple[int, list[float]]:
     """Bin count k of repeated quartiles, and the distinct edges at j/k.
 
@@ -212,9 +261,8 @@ def monetary_edges(customers: DataFrame) -> tuple[int, list[float]]:
     .75 and 1, minus one; the edges are the distinct quantiles at j/k.
     Every probability that can be needed is computed in one pass.
     """
-    grid = {1: (0.0, 1.0), 2: (0.0, 0.5, 1.0), 3: (0.0, 1 / 3, 2 / 3, 1.0),
-            4: (0.0, 0.25, 0.5, 0.75, 1.0)}
-    probs = sorted({p for ps in grid.values() for p in ps})
+    grid = MONETARY_GRID
+    probs = list(MONETARY_PROBS)
     values = dict(zip(probs, quantile_edges(customers, "monetary", probs)))
     if values[0.0] is None:
         return 0, []
@@ -240,13 +288,11 @@ def frequency_score(rank: str, n: int) -> Column:
 
 def score_customers(customers: DataFrame) -> DataFrame:
     """Add r, f, m scores, the RFM code and the segment to a customer table."""
-    rec = quantile_edges(customers, "recency", [0.25, 0.5, 0.75])
-    k, m_edges = monetary_edges(customers)
+    rec, k, m_edges, n = score_edges(customers)
     ranked = rank_by_frequency(customers)
-    n = customers.count()
     recency = F.col("recency").cast("double")
     monetary = F.col("monetary").cast("double")
-    r_score = (F.lit(4) - _count_below([e for e in rec if e is not None], recency)).cast("int")
+    r_score = (F.lit(4) - _count_below(rec, recency)).cast("int")
     m_score = (F.lit(1) if k == 0 else
                F.greatest(F.lit(1), _count_below(m_edges, monetary))).cast("int")
     scored = ranked.withColumns({

@@ -64,6 +64,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used for intermediate tables that several later steps scan: the work
+    before it runs once, later scans keep column pruning and predicate
+    pushdown, and a lost executor never forces the upstream plan to rerun.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{unique_name(name)}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def tables_root(spark: SparkSession) -> str:
     """Folder under which jobs write their output tables."""
     root = spark.conf.get(TABLES_DIR_CONF, None)

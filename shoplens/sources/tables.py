@@ -25,6 +25,20 @@ EXPORT_HEADERS = {
 }
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer partitions than the session can run at once.
+
+    A large input arrives as many files and is scanned in parallel anyway; a
+    small table stored as one row group would otherwise be parsed in a single
+    task.  The check reads only the planned partition count.  Hashing on a
+    key (rather than round-robin) needs no sort to stay deterministic on retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan the payment export with its explicit schema.
 
@@ -33,17 +47,18 @@ def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     ``row_id`` column first) and maps the headers to ours.
     """
     if fmt == "parquet":
-        return spark.read.schema(PAYMENTS_SCHEMA).parquet(path)
+        return spread(spark.read.schema(PAYMENTS_SCHEMA).parquet(path), "row_id")
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         renamed = raw.withColumnsRenamed({k: v for k, v in EXPORT_HEADERS.items() if k in raw.columns})
-        return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYMENTS_SCHEMA])
+        return spread(renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYMENTS_SCHEMA]),
+                      "row_id")
     raise ValueError(f"unsupported payment export format {fmt!r}")
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Scan a landing table of shop responses (one row per landed response)."""
-    return spark.read.schema(PAGES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(PAGES_SCHEMA).parquet(path), "extract_id", "page_no")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
