@@ -236,10 +236,18 @@ def net_order_lines(orders: DataFrame, catalog: DataFrame, start: dt.datetime =
         to_whole_number(li["quantity"]).alias("quantity"),
         total_quantity(li["quantity"], li["sku"]).alias("total_quantity"),
         _line_gross(F.col("l")).alias("gross"), "pct", "fixed", "order_gross")
+    # Every term is typed explicitly: Spark widens mixed decimal scales by
+    # keeping integral digits, which would round the share to 4 places before
+    # the subtraction.  With 12 decimals throughout, net is rounded once.
+    exact = "decimal(28,12)"
     share = F.when(F.col("order_gross") > 0,
-                   F.col("fixed") * F.col("gross") / F.col("order_gross")).otherwise(_money(0))
-    pct_part = F.col("gross") * F.col("pct") / F.lit(100)
-    net = F.greatest(F.lit(0).cast(SUM), F.col("gross") - pct_part - share).cast(SUM)
+                   ((F.col("fixed") * F.col("gross")).cast("decimal(30,8)")
+                    / F.col("order_gross").cast("decimal(20,4)")).cast(exact)
+                   ).otherwise(F.lit(0).cast(exact))
+    pct_part = ((F.col("gross").cast("decimal(24,4)") * F.col("pct").cast("decimal(10,4)")).cast("decimal(34,8)")
+                * F.lit(0.01).cast("decimal(3,2)")).cast(exact)
+    remaining = (F.col("gross").cast(exact) - pct_part - share).cast(exact)
+    net = F.greatest(F.lit(0).cast(exact), remaining).cast(SUM)
     matched = rows.join(catalog_by_sku(catalog), "sku")
     cols = ["order_id", "line_no", "created_at", "currency", "sku", "product_id", "variant_id",
             "published_at", "quantity", "total_quantity", "gross",

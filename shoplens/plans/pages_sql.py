@@ -82,3 +82,139 @@ SELECT extract_id, page_no, fetched_at, position,
        coalesce(json_array_length(json_extract(node, '$.variants.edges')), 0)::INTEGER AS n_variants
 FROM nodes
 """
+
+# Current order versions (latest fetch per id over every good response).
+_CURRENT_ORDERS = _ORDER_NODES + """,
+current AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS k
+        FROM decoded WHERE id IS NOT NULL
+    ) WHERE k = 1
+)"""
+
+ORDER_LINE_ITEMS_SQL = _CURRENT_ORDERS + r""",
+lines AS (
+    SELECT id AS order_id, node, unnest(range(n_lines::BIGINT)) AS i FROM current
+),
+items AS (
+    SELECT order_id, (i + 1)::INTEGER AS line_no, json_extract(node, '$.lineItems.edges[' || i || '].node') AS l
+    FROM lines
+),
+typed AS (
+    SELECT order_id, line_no, l ->> 'sku' AS sku, l ->> 'title' AS title,
+           json_extract_string(l, '$.quantity') AS quantity_text,
+           round_even(TRY_CAST(json_extract_string(l, '$.quantity') AS DOUBLE), 0)::BIGINT AS quantity,
+           coalesce(TRY_CAST(regexp_extract(l ->> 'sku', '-([0-9]+)\z', 1) AS BIGINT), 1) AS pack,
+           json_extract_string(l, '$.originalUnitPriceSet.shopMoney.amount')::DECIMAL(19, 4) AS unit_price,
+           json_extract_string(l, '$.originalUnitPriceSet.shopMoney.currencyCode') AS currency
+    FROM items
+)
+SELECT order_id, line_no, sku, title, quantity_text, quantity, pack,
+       CASE WHEN quantity_text IS NULL THEN NULL ELSE pack * coalesce(quantity, 1) END AS total_quantity,
+       unit_price, currency
+FROM typed
+"""
+
+ORDER_DISCOUNTS_SQL = _CURRENT_ORDERS + r""",
+discount_slots AS (
+    SELECT id AS order_id, node, unnest(range(n_discounts::BIGINT)) AS i FROM current
+),
+items AS (
+    SELECT order_id, i::INTEGER AS position,
+           json_extract(node, '$.discountApplications.edges[' || i || '].node') AS d
+    FROM discount_slots
+)
+SELECT order_id, position,
+       CASE WHEN json_extract(d, '$.value.percentage') IS NOT NULL
+                 AND json_type(json_extract(d, '$.value.percentage')) <> 'NULL' THEN 'percentage'
+            WHEN json_extract_string(d, '$.value.amount') IS NOT NULL THEN 'fixed'
+            ELSE 'automatic' END AS kind,
+       d ->> 'code' AS code,
+       json_extract_string(d, '$.value.amount')::DECIMAL(19, 4) AS amount,
+       json_extract_string(d, '$.value.currencyCode') AS currency,
+       TRY_CAST(json_extract_string(d, '$.value.percentage') AS DOUBLE) AS percentage
+FROM items
+"""
+
+ORDER_DISCOUNT_ROWS_CHECK_SQL = _CURRENT_ORDERS + """
+SELECT id AS order_id, n_discounts AS discounts, n_lines AS lines,
+       (greatest(n_discounts, 1) * greatest(n_lines, 1))::BIGINT AS rows
+FROM current WHERE created_at >= TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+# Variants of the newest catalog run, per page its latest good response.
+_LATEST_RUN_VARIANTS = r"""
+WITH runs AS (
+    SELECT extract_id FROM product_pages GROUP BY extract_id
+    ORDER BY max(fetched_at) DESC, extract_id DESC LIMIT 1
+),
+good AS (
+    SELECT p.extract_id, page_no, fetched_at, json_extract(body, '$.data.products.edges') AS edges,
+           row_number() OVER (PARTITION BY p.extract_id, page_no ORDER BY fetched_at DESC) AS k
+    FROM product_pages p JOIN runs USING (extract_id)
+    WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.products')) = 'OBJECT' END
+),
+products AS (
+    SELECT extract_id, page_no, fetched_at, edges,
+           unnest(range(coalesce(json_array_length(edges), 0)::BIGINT)) AS pos
+    FROM good WHERE k = 1
+),
+nodes AS (
+    SELECT extract_id, page_no, fetched_at, json_extract(edges, '$[' || pos || '].node') AS node
+    FROM products
+),
+variant_slots AS (
+    SELECT extract_id, page_no, fetched_at, node,
+           unnest(range(coalesce(json_array_length(json_extract(node, '$.variants.edges')), 0)::BIGINT)) AS vpos
+    FROM nodes
+),
+variants AS (
+    SELECT node ->> 'id' AS product_id,
+           node ->> 'title' AS product_title,
+           node ->> 'status' AS product_status,
+           node ->> 'productType' AS product_type,
+           node ->> 'vendor' AS vendor,
+           CASE WHEN json_type(json_extract(node, '$.tags')) = 'ARRAY'
+                THEN array_to_string(json_extract_string(node, '$.tags[*]'), ', ') END AS tags,
+           (node ->> 'createdAt')::TIMESTAMPTZ::TIMESTAMP AS created_at,
+           (node ->> 'updatedAt')::TIMESTAMPTZ::TIMESTAMP AS updated_at,
+           (node ->> 'publishedAt')::TIMESTAMPTZ::TIMESTAMP AS published_at,
+           json_extract(node, '$.variants.edges[' || vpos || '].node') AS v,
+           fetched_at, page_no
+    FROM variant_slots
+),
+all_variants AS (
+    SELECT product_id, product_title, product_status, product_type, vendor, tags, created_at,
+           updated_at, published_at,
+           v ->> 'id' AS variant_id, v ->> 'title' AS variant_title, v ->> 'sku' AS sku,
+           v ->> 'barcode' AS barcode,
+           (v ->> 'price')::DECIMAL(19, 4) AS price,
+           (v ->> 'compareAtPrice')::DECIMAL(19, 4) AS compare_at_price,
+           json_extract_string(v, '$.inventoryItem.unitCost.amount')::DECIMAL(19, 4) AS cost_amount,
+           json_extract_string(v, '$.inventoryItem.unitCost.currencyCode') AS cost_currency,
+           round_even(TRY_CAST(v ->> 'inventoryQuantity' AS DOUBLE), 0)::BIGINT AS inventory_quantity,
+           row_number() OVER (PARTITION BY v ->> 'id' ORDER BY fetched_at DESC, page_no DESC) AS vk
+    FROM variants
+),
+latest_variants AS (SELECT * EXCLUDE (vk) FROM all_variants WHERE vk = 1),
+catalog AS (
+    SELECT * FROM latest_variants
+    WHERE published_at >= TIMESTAMP '2025-01-01' AND published_at < TIMESTAMP '2026-01-01'
+)"""
+
+PRODUCT_CATALOG_SQL = _LATEST_RUN_VARIANTS + """
+SELECT * FROM catalog
+"""
+
+INVENTORY_QUANTITY_SQL = _LATEST_RUN_VARIANTS + """
+SELECT product_id, sum(inventory_quantity)::BIGINT AS inventory_quantity, count(*)::BIGINT AS variants,
+       count(*) FILTER (WHERE inventory_quantity < 0)::BIGINT AS negative_variants
+FROM catalog GROUP BY product_id
+"""
+
+DUPLICATE_SKUS_SQL = _LATEST_RUN_VARIANTS + """
+SELECT sku, count(DISTINCT variant_id)::BIGINT AS variants, list_sort(list(DISTINCT variant_id)) AS variant_ids,
+       count(DISTINCT product_id)::BIGINT AS products
+FROM latest_variants WHERE sku IS NOT NULL
+GROUP BY sku HAVING count(DISTINCT variant_id) >= 2
+"""

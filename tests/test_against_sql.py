@@ -12,6 +12,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.plans import customers_sql as CS
+from shoplens.plans import kpis_sql as KS
 from shoplens.plans import pages_sql as PS
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
@@ -35,6 +36,19 @@ CASES = {
     "decode_order_pages": PS.DECODE_ORDER_PAGES_SQL,
     "decode_product_pages": PS.DECODE_PRODUCT_PAGES_SQL,
     "latest_orders": PS.LATEST_ORDERS_SQL,
+    "order_line_items": PS.ORDER_LINE_ITEMS_SQL,
+    "order_discounts": PS.ORDER_DISCOUNTS_SQL,
+    "order_discount_rows_check": PS.ORDER_DISCOUNT_ROWS_CHECK_SQL,
+    "product_catalog": PS.PRODUCT_CATALOG_SQL,
+    "inventory_quantity": PS.INVENTORY_QUANTITY_SQL,
+    "duplicate_skus": PS.DUPLICATE_SKUS_SQL,
+    "net_order_lines": KS.NET_ORDER_LINES_SQL,
+    "net_revenue": KS.NET_REVENUE_SQL,
+    "cost_of_goods_sold": KS.COST_OF_GOODS_SOLD_SQL,
+    "gross_margin": KS.GROSS_MARGIN_SQL,
+    "quantity_sold": KS.QUANTITY_SOLD_SQL,
+    "launch_performance": KS.LAUNCH_PERFORMANCE_SQL,
+    "kpis_by_product_type": KS.KPIS_BY_PRODUCT_TYPE_SQL,
 }
 
 
