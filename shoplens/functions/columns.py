@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 # spaces included.
 ACADEMY_GROUPS = ("Akademie1990", "AKADEMIE", "Akademie 3750")
 
-# Day-first text forms of the payment export, tried in this order.
+# Day-first text forms of the payment export, each with the shape of text it
+# applies to; a value is parsed only with the form whose shape it has.
 DAYFIRST_FORMATS = (
-    "d.M.yyyy",
-    "d.M.yyyy H:mm",
-    "d.M.yyyy H:mm:ss",
-    "d/M/yyyy",
-    "yyyy-MM-dd",
-    "yyyy-MM-dd HH:mm:ss",
+    ("d.M.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
+    ("d.M.yyyy H:mm", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$"),
+    ("d.M.yyyy H:mm:ss", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"),
+    ("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
 )
 
 # Segment labels in rule order (first match wins).
@@ -57,16 +58,21 @@ def normalize_email(col: Column | str) -> Column:
     return F.lower(trim_unicode(col))
 
 
-def parse_dayfirst(col: Column | str, formats: Sequence[str] = DAYFIRST_FORMATS) -> Column:
+def parse_dayfirst(col: Column | str, formats: Sequence[tuple[str, str]] = DAYFIRST_FORMATS) -> Column:
     """Read day-first payment dates (``03.04.2024`` is 3 April) as ``timestamp_ntz``.
 
-    Each value is tried against the fixed list of forms; impossible dates such
-    as ``31.02.2024`` and any other text give null.  The session must run in
-    UTC so that wall times pass through unchanged.
+    Each value is matched against the shapes of the fixed list of forms and
+    parsed with the one it has, so a value costs one parse attempt; impossible
+    dates such as ``31.02.2024`` and any other text give null.  The session
+    must run in UTC so that wall times pass through unchanged.
     """
     text = trim_unicode(col)
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    parsed = None
+    for fmt, shape in formats:
+        attempt = F.try_to_timestamp(text, F.lit(fmt))
+        parsed = (F.when(text.rlike(shape), attempt) if parsed is None
+                  else parsed.when(text.rlike(shape), attempt))
+    return parsed.cast("timestamp_ntz")
 
 
 def parse_api_timestamp(col: Column | str, tz: str = "UTC") -> Column:
