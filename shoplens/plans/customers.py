@@ -31,7 +31,7 @@ from shoplens.functions.columns import (
     rfm_segment,
 )
 from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, with_global_position
-from shoplens.session import materialize, reliable_checkpoint
+from shoplens.session import materialize
 
 OUTLIER_QUANTILE = 0.99
 CHURN_DAYS = 90
@@ -205,8 +205,8 @@ def with_recency(customers: DataFrame, snapshot: dt.datetime | None) -> DataFram
 
 
 def customer_table(clean: DataFrame) -> DataFrame:
-    """Per-customer aggregates with recency, checkpointed because it is read often."""
-    customers = reliable_checkpoint(customer_aggregates(clean))
+    """Per-customer aggregates with recency, written once because it is read often."""
+    customers = materialize(customer_aggregates(clean), "customers")
     return with_recency(customers, snapshot_date(customers))
 
 
