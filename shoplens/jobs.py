@@ -16,7 +16,7 @@ from shoplens.plans import approximate as approx
 from shoplens.plans import catalog, kpis, models, orders, pages
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
-from shoplens.session import table_path
+from shoplens.session import materialize, table_path
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.streaming import ingest as stream
 from shoplens.sources.tables import (
@@ -323,10 +323,10 @@ def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the catalog and order-line tables, then overwrite the dashboard table."""
-    product_catalog(spark, data_dir)
-    order_lines(spark, data_dir)
-    built = spark.read.parquet(table_path(spark, "product_catalog"))
-    current = orders.page_current_orders(_decoded_orders(spark, data_dir))
+    built = product_catalog(spark, data_dir)
+    # Order pages are decoded once; order lines and the sales table read the result.
+    current = materialize(orders.page_current_orders(_decoded_orders(spark, data_dir)), "current-orders")
+    save_and_read(orders.order_lines(orders.created_since(current), built), "order_lines")
     sales = orders.net_order_lines(current, built)
     return save_and_read(kpis.launch_dashboard(sales, built), "launch_dashboard")
 

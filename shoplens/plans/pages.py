@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import parse_api_timestamp, product_tags, to_currency
+from shoplens.session import materialize
 from shoplens.sources.schemas import (
     CORRUPT_FIELD,
     ORDER_BODY_SCHEMA,
@@ -87,11 +88,16 @@ def page_chain_audit(decoded: DataFrame, source: str) -> DataFrame:
     rather than a window over the run, so one huge run is still spread over
     many tasks; the per-run results are plain combinable aggregates.
     """
-    chosen = latest_good_pages(decoded).select(
-        *PAGE_KEY, "request_cursor",
+    # One narrow row per response (no body): the JSON is parsed once, and both
+    # per-run aggregates below read this small table.
+    narrow = materialize(decoded.select(
+        *PAGE_KEY, "fetched_at", "request_cursor", "good",
         F.col("connection.pageInfo.endCursor").alias("end_cursor"),
         F.col("connection.pageInfo.hasNextPage").alias("has_next"),
-        capped_lists(F.col("connection"), source).alias("capped"))
+        F.when(F.col("good"), capped_lists(F.col("connection"), source)).alias("capped")),
+        f"{source}-responses")
+    chosen = latest_good_pages(narrow).select(*PAGE_KEY, "request_cursor", "end_cursor", "has_next",
+                                              "capped")
     prev = chosen.select("extract_id", (F.col("page_no") + 1).alias("page_no"),
                          F.col("end_cursor").alias("prev_cursor"))
     linked = chosen.join(prev, list(PAGE_KEY), "left")
@@ -103,7 +109,7 @@ def page_chain_audit(decoded: DataFrame, source: str) -> DataFrame:
         F.max_by("has_next", "page_no").alias("last_has_next"),
         F.max("page_no").alias("last_good_page"),
         F.sum("capped").alias("capped_lists"))
-    landed = decoded.groupBy("extract_id").agg(
+    landed = narrow.groupBy("extract_id").agg(
         F.count_distinct("page_no").alias("pages"),
         F.count(F.lit(1)).alias("responses"),
         F.count_if(~F.col("good")).alias("bad_responses"),
