@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import approximate as approx
-from shoplens.plans import catalog, kpis, models, orders, pages
+from shoplens.plans import catalog, kpis, models, orders, pages, repeat_purchase
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
@@ -420,3 +420,7 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.launch_demand_forecast(_sales(spark, data_dir), _catalog(spark, data_dir))
+
+
+def probabilistic_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_purchase.probabilistic_clv(clean_payments(spark, data_dir))

@@ -48,3 +48,36 @@ def test_kmeans_segments_cover_every_customer(spark):
     seg = models.rfm_kmeans_segments(rfm, k=4)
     assert seg.count() == rfm.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_lgamma_expression_matches_math(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import repeat_purchase as rp
+    values = [0.01, 0.5, 1.0, 2.5, 10.0, 1234.5]
+    df = spark.createDataFrame([(v,) for v in values], "z double")
+    got = [r.g for r in df.select(rp.lgamma(F.col("z")).alias("g")).collect()]
+    assert all(abs(g - math.lgamma(v)) < 1e-8 for g, v in zip(got, values))
+
+
+def test_repeat_purchase_model_forecasts_held_out_orders(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import repeat_purchase as rp
+    data_dir = os.path.join(data_root(), "sf0.01")
+    clean = cust.clean_payments(jobs._payments(spark, data_dir))
+    cut = F.lit("2025-01-01").cast("timestamp_ntz")
+    before = clean.where(F.col("purchased_at") < cut)
+    after = clean.where((F.col("purchased_at") >= cut)
+                        & (F.col("purchased_at") < F.lit("2025-06-30").cast("timestamp_ntz")))
+    summaries = rp.customer_summaries(before)
+    pred = rp.predict(summaries, rp.fit_bgnbd(summaries), 180).toPandas()
+    actual = (after.where(F.col("order_id").isNotNull()).groupBy("email")
+              .agg(F.count_distinct("order_id").alias("actual")).toPandas())
+    both = pred.merge(actual, on="email", how="left").fillna({"actual": 0})
+    assert both.p_alive.between(0, 1).all()
+    assert both.expected_purchases.rank().corr(both.actual.rank()) >= 0.3
+    total_pred, total_actual = both.expected_purchases.sum(), both.actual.sum()
+    assert abs(total_pred - total_actual) <= 0.25 * total_actual
