@@ -153,3 +153,71 @@ SELECT product_type, currency, coalesce(sum(net), 0)::DECIMAL(38, 4) AS net_reve
        sum(total_quantity)::BIGINT AS quantity_sold, count(DISTINCT product_id)::BIGINT AS products
 FROM sales WHERE product_type IN ('Tee', 'Becher') GROUP BY product_type, currency
 """
+
+ORDER_LINES_SQL = _SALES + r""",
+ol_orders AS (SELECT * FROM o_current WHERE created_at >= TIMESTAMP '2025-01-01 00:00:00'),
+ol_disc AS (
+    SELECT order_id,
+           unnest(range(greatest(coalesce(json_array_length(json_extract(node, '$.discountApplications.edges')), 0), 1)::BIGINT)) AS di
+    FROM ol_orders
+),
+ol_line AS (
+    SELECT order_id,
+           unnest(range(greatest(coalesce(json_array_length(json_extract(node, '$.lineItems.edges')), 0), 1)::BIGINT)) AS li
+    FROM ol_orders
+),
+ol_rows AS (
+    SELECT o.order_id, o.node, o.created_at, o.cancelled_at, o.currency,
+           json_extract(o.node, '$.discountApplications.edges[' || d.di || '].node') AS d,
+           json_extract(o.node, '$.lineItems.edges[' || l.li || '].node') AS l
+    FROM ol_orders o JOIN ol_disc d USING (order_id) JOIN ol_line l USING (order_id)
+),
+ol_typed AS (
+    SELECT order_id AS id, node ->> 'name' AS name, created_at, cancelled_at,
+           CASE WHEN json_type(json_extract(node, '$.tags')) = 'ARRAY'
+                THEN array_to_string(json_extract_string(node, '$.tags[*]'), '') END AS tags,
+           json_extract_string(node, '$.totalPriceSet.shopMoney.amount')::DECIMAL(19, 4) AS total_amount,
+           currency AS total_currency_code,
+           d ->> 'code' AS discount_code,
+           json_extract_string(d, '$.value.amount')::DECIMAL(19, 4) AS discount_amount,
+           json_extract_string(d, '$.value.currencyCode') AS discount_currency_code,
+           round_even(TRY_CAST(json_extract_string(d, '$.value.percentage') AS DOUBLE), 0)::BIGINT AS discount_percentage,
+           l ->> 'sku' AS sku, l ->> 'title' AS title,
+           round_even(TRY_CAST(json_extract_string(l, '$.quantity') AS DOUBLE), 0)::BIGINT AS quantity,
+           json_extract_string(l, '$.originalUnitPriceSet.shopMoney.amount')::DECIMAL(19, 4) AS line_item_amount,
+           json_extract_string(l, '$.originalUnitPriceSet.shopMoney.currencyCode') AS line_item_currency_code,
+           json_extract_string(node, '$.customer.email') AS customer_email,
+           CASE WHEN json_extract_string(l, '$.quantity') IS NULL THEN NULL
+                ELSE coalesce(TRY_CAST(regexp_extract(l ->> 'sku', '-([0-9]+)\z', 1) AS BIGINT), 1)
+                     * coalesce(round_even(TRY_CAST(json_extract_string(l, '$.quantity') AS DOUBLE), 0)::BIGINT, 1)
+           END AS total_quantity
+    FROM ol_rows
+)
+SELECT t.id, t.name, t.created_at, t.cancelled_at, t.tags, t.total_amount, t.total_currency_code,
+       t.discount_code, t.discount_amount, t.discount_currency_code, t.discount_percentage, t.sku,
+       t.title, t.quantity, t.line_item_amount, t.line_item_currency_code, t.customer_email,
+       t.total_quantity, c.product_title AS products_product_title,
+       c.product_type AS products_product_type, c.created_at AS products_created_at,
+       c.published_at AS products_published_at, c.variant_title AS products_variant_title,
+       c.price AS products_price, c.cost_amount AS products_cost_amount,
+       c.inventory_quantity AS products_inventory_quantity
+FROM ol_typed t JOIN catalog c USING (sku)
+"""
+
+PERIOD_COMPARISON_SQL = _SALES + """
+, monthly AS (
+    SELECT product_id, currency, date_trunc('month', created_at)::DATE AS month,
+           coalesce(sum(net), 0)::DECIMAL(38, 4) AS net_revenue,
+           (coalesce(sum(net), 0) - coalesce(sum(cost), 0))::DECIMAL(38, 4) AS gross_margin,
+           coalesce(sum(total_quantity), 0)::BIGINT AS quantity_sold
+    FROM sales GROUP BY 1, 2, 3
+)
+SELECT m.product_id, m.currency, m.month, m.net_revenue, m.gross_margin, m.quantity_sold,
+       coalesce(p.net_revenue, 0)::DECIMAL(38, 4) AS prev_net_revenue,
+       coalesce(p.gross_margin, 0)::DECIMAL(38, 4) AS prev_gross_margin,
+       coalesce(p.quantity_sold, 0)::BIGINT AS prev_quantity_sold,
+       CASE WHEN coalesce(p.net_revenue, 0) <> 0
+            THEN (m.net_revenue - p.net_revenue)::DOUBLE / p.net_revenue::DOUBLE END AS net_change_pct
+FROM monthly m LEFT JOIN monthly p
+  ON p.product_id = m.product_id AND p.currency = m.currency AND p.month = m.month - INTERVAL 1 MONTH
+"""

@@ -218,3 +218,80 @@ SELECT sku, count(DISTINCT variant_id)::BIGINT AS variants, list_sort(list(DISTI
 FROM latest_variants WHERE sku IS NOT NULL
 GROUP BY sku HAVING count(DISTINCT variant_id) >= 2
 """
+
+_RESPONSES = r"""
+WITH responses AS (
+    SELECT 'orders' AS source, extract_id, page_no, request_cursor, fetched_at, status_code, body,
+           json_valid(body) AS parsed,
+           CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.orders')) = 'OBJECT' ELSE false END AS good,
+           CASE WHEN json_valid(body) THEN json_extract(body, '$.data.orders') END AS conn
+    FROM order_pages
+    UNION ALL
+    SELECT 'products', extract_id, page_no, request_cursor, fetched_at, status_code, body,
+           json_valid(body),
+           CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.products')) = 'OBJECT' ELSE false END,
+           CASE WHEN json_valid(body) THEN json_extract(body, '$.data.products') END
+    FROM product_pages
+)"""
+
+BAD_PAGE_RESPONSES_SQL = _RESPONSES + r"""
+SELECT b.source, b.extract_id, b.page_no, b.fetched_at, b.status_code,
+       CASE WHEN b.status_code <> 200 OR b.body IS NULL THEN 'http_error'
+            WHEN NOT coalesce(b.parsed, false) THEN 'unparsable'
+            WHEN json_extract(b.body, '$.errors') IS NOT NULL
+                 AND coalesce(json_type(json_extract(b.body, '$.data')), 'NULL') = 'NULL' THEN 'graphql_error'
+            ELSE 'no_data' END AS problem,
+       EXISTS (SELECT 1 FROM responses g WHERE g.good AND g.source = b.source AND g.extract_id = b.extract_id
+               AND g.page_no = b.page_no AND g.fetched_at > b.fetched_at) AS refetched
+FROM responses b WHERE NOT coalesce(b.good, false)
+"""
+
+PAGE_CHAIN_AUDIT_SQL = _RESPONSES + r""",
+chosen AS (
+    SELECT * FROM (
+        SELECT source, extract_id, page_no, request_cursor, conn,
+               row_number() OVER (PARTITION BY source, extract_id, page_no ORDER BY fetched_at DESC) AS k
+        FROM responses WHERE good
+    ) WHERE k = 1
+),
+pages AS (
+    SELECT source, extract_id, page_no, request_cursor,
+           json_extract_string(conn, '$.pageInfo.endCursor') AS end_cursor,
+           TRY_CAST(json_extract_string(conn, '$.pageInfo.hasNextPage') AS BOOLEAN) AS has_next,
+           CASE WHEN source = 'orders' THEN
+               (SELECT count(*) FROM unnest(range(coalesce(json_array_length(json_extract(conn, '$.edges')), 0)::BIGINT)) t(i)
+                WHERE coalesce(json_array_length(json_extract(conn, '$.edges[' || i || '].node.discountApplications.edges')), 0) = 10)
+             + (SELECT count(*) FROM unnest(range(coalesce(json_array_length(json_extract(conn, '$.edges')), 0)::BIGINT)) t(i)
+                WHERE coalesce(json_array_length(json_extract(conn, '$.edges[' || i || '].node.lineItems.edges')), 0) = 100)
+           ELSE
+               (SELECT count(*) FROM unnest(range(coalesce(json_array_length(json_extract(conn, '$.edges')), 0)::BIGINT)) t(i)
+                WHERE coalesce(json_array_length(json_extract(conn, '$.edges[' || i || '].node.variants.edges')), 0) = 100)
+           END AS capped
+    FROM chosen
+),
+linked AS (
+    SELECT p.*, q.end_cursor AS prev_cursor,
+           CASE WHEN p.page_no = 1 THEN p.request_cursor IS NULL
+                ELSE q.end_cursor IS NOT NULL AND p.request_cursor = q.end_cursor END AS link_ok
+    FROM pages p LEFT JOIN pages q
+      ON q.source = p.source AND q.extract_id = p.extract_id AND q.page_no = p.page_no - 1
+),
+per_good AS (
+    SELECT source, extract_id, count(*) AS good_pages, bool_and(coalesce(link_ok, false)) AS links_ok,
+           arg_max(has_next, page_no) AS last_has_next, max(page_no) AS last_good_page,
+           sum(capped) AS capped_lists
+    FROM linked GROUP BY 1, 2
+),
+landed AS (
+    SELECT source, extract_id, count(DISTINCT page_no) AS pages, count(*) AS responses,
+           count(*) FILTER (WHERE NOT coalesce(good, false)) AS bad_responses, max(page_no) AS max_page
+    FROM responses GROUP BY 1, 2
+)
+SELECT l.source, l.extract_id, l.pages::BIGINT AS pages, l.responses::BIGINT AS responses,
+       l.bad_responses::BIGINT AS bad_responses,
+       (l.max_page - coalesce(g.good_pages, 0))::BIGINT AS missing_pages,
+       coalesce(l.max_page - coalesce(g.good_pages, 0) = 0 AND g.links_ok AND g.last_good_page = l.max_page
+                AND g.last_has_next = false, false) AS chain_ok,
+       coalesce(g.capped_lists, 0)::BIGINT AS capped_lists
+FROM landed l LEFT JOIN per_good g USING (source, extract_id)
+"""
