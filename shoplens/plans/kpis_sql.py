@@ -221,3 +221,146 @@ SELECT m.product_id, m.currency, m.month, m.net_revenue, m.gross_margin, m.quant
 FROM monthly m LEFT JOIN monthly p
   ON p.product_id = m.product_id AND p.currency = m.currency AND p.month = m.month - INTERVAL 1 MONTH
 """
+
+# Current orders over every good response as landed (the current-orders table).
+_ALL_CURRENT = _SALES + r""",
+a_good AS (
+    SELECT fetched_at, json_extract(body, '$.data.orders.edges') AS edges FROM order_pages
+    WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.orders')) = 'OBJECT' END
+),
+a_slots AS (
+    SELECT fetched_at, edges, unnest(range(coalesce(json_array_length(edges), 0)::BIGINT)) AS pos FROM a_good
+),
+a_current AS (
+    SELECT * FROM (
+        SELECT node ->> 'id' AS id, node, fetched_at,
+               (node ->> 'createdAt')::TIMESTAMPTZ::TIMESTAMP AS created_at,
+               (node ->> 'cancelledAt')::TIMESTAMPTZ::TIMESTAMP AS cancelled_at,
+               json_extract_string(node, '$.totalPriceSet.shopMoney.amount')::DECIMAL(19, 4) AS total_amount,
+               json_extract_string(node, '$.totalPriceSet.shopMoney.currencyCode') AS currency,
+               json_extract_string(node, '$.customer.email') AS customer_email,
+               row_number() OVER (PARTITION BY node ->> 'id' ORDER BY fetched_at DESC) AS ak
+        FROM (SELECT fetched_at, json_extract(edges, '$[' || pos || '].node') AS node FROM a_slots)
+        WHERE node ->> 'id' IS NOT NULL
+    ) WHERE ak = 1
+)"""
+
+ORDER_STREAM_INGEST_SQL = _ALL_CURRENT + """
+SELECT id, created_at, cancelled_at, total_amount, currency, customer_email, fetched_at FROM a_current
+"""
+
+DAILY_REVENUE_STREAM_SQL = _ALL_CURRENT + """
+SELECT created_at::DATE AS day, currency, count(*)::BIGINT AS orders,
+       sum(total_amount)::DECIMAL(38, 4) AS order_value
+FROM a_current WHERE cancelled_at IS NULL GROUP BY 1, 2
+"""
+
+DISCOUNT_CODE_PERFORMANCE_SQL = _ALL_CURRENT + r""",
+a_live AS (
+    SELECT * FROM a_current WHERE cancelled_at IS NULL AND created_at >= TIMESTAMP '2025-01-01 00:00:00'
+),
+a_disc AS (
+    SELECT id, currency, node,
+           unnest(range(coalesce(json_array_length(json_extract(node, '$.discountApplications.edges')), 0)::BIGINT)) AS i
+    FROM a_live
+),
+a_kinds AS (
+    SELECT id, currency, json_extract(node, '$.discountApplications.edges[' || i || '].node') AS d FROM a_disc
+),
+a_typed AS (
+    SELECT id, currency, d ->> 'code' AS code,
+           CASE WHEN TRY_CAST(json_extract_string(d, '$.value.percentage') AS DOUBLE) IS NOT NULL THEN 'percentage'
+                WHEN json_extract_string(d, '$.value.amount') IS NOT NULL THEN 'fixed'
+                ELSE 'automatic' END AS kind,
+           json_extract_string(d, '$.value.amount')::DECIMAL(19, 4) AS amount
+    FROM a_kinds
+)
+SELECT code, currency, count(DISTINCT id)::BIGINT AS orders,
+       count(*) FILTER (WHERE kind = 'percentage')::BIGINT AS percentage_uses,
+       count(*) FILTER (WHERE kind = 'fixed')::BIGINT AS fixed_uses,
+       sum(amount) FILTER (WHERE kind = 'fixed')::DECIMAL(38, 4) AS fixed_amount
+FROM a_typed GROUP BY code, currency
+"""
+
+UNMATCHED_ORDER_SKUS_SQL = _ALL_CURRENT + r""",
+u_lines AS (
+    SELECT id, node,
+           unnest(range(coalesce(json_array_length(json_extract(node, '$.lineItems.edges')), 0)::BIGINT)) AS i
+    FROM a_current WHERE created_at >= TIMESTAMP '2025-01-01 00:00:00'
+),
+u_items AS (
+    SELECT id, json_extract(node, '$.lineItems.edges[' || i || '].node') AS l FROM u_lines
+),
+u_typed AS (
+    SELECT id, l ->> 'sku' AS sku,
+           CASE WHEN json_extract_string(l, '$.quantity') IS NULL THEN NULL
+                ELSE coalesce(TRY_CAST(regexp_extract(l ->> 'sku', '-([0-9]+)\z', 1) AS BIGINT), 1)
+                     * coalesce(round_even(TRY_CAST(json_extract_string(l, '$.quantity') AS DOUBLE), 0)::BIGINT, 1)
+           END AS total_quantity
+    FROM u_items
+),
+u_skus AS (SELECT DISTINCT sku FROM catalog WHERE sku IS NOT NULL)
+SELECT t.sku, count(*)::BIGINT AS lines, count(DISTINCT t.id)::BIGINT AS orders,
+       sum(t.total_quantity)::BIGINT AS quantity,
+       coalesce(bool_or(lower(t.sku) IN (SELECT lower(sku) FROM u_skus)), false) AS case_match
+FROM u_typed t WHERE t.sku IS NULL OR t.sku NOT IN (SELECT sku FROM u_skus)
+GROUP BY t.sku
+"""
+
+TOP_SELLING_SKUS_SQL = _SALES + """
+, per_sku AS (
+    SELECT sku, sum(total_quantity)::BIGINT AS quantity_sold, sum(net)::DECIMAL(38, 4) AS net_revenue
+    FROM sales GROUP BY sku
+),
+ranked AS (
+    SELECT row_number() OVER (ORDER BY quantity_sold DESC NULLS LAST, sku ASC)::INTEGER AS rank, p.*
+    FROM per_sku p
+)
+SELECT r.rank, r.sku, r.quantity_sold, r.net_revenue, c.inventory_quantity AS stock
+FROM ranked r LEFT JOIN (
+    SELECT sku, arg_min(inventory_quantity, variant_id) AS inventory_quantity FROM catalog
+    WHERE sku IS NOT NULL GROUP BY sku
+) c USING (sku)
+WHERE r.rank <= 20
+"""
+
+SELL_THROUGH_SQL = _SALES + """
+, stock AS (
+    SELECT product_id, sum(greatest(coalesce(inventory_quantity, 0), 0))::BIGINT AS stock
+    FROM catalog GROUP BY product_id
+),
+sold AS (SELECT product_id, sum(total_quantity) AS q FROM sales GROUP BY product_id)
+SELECT s.product_id, coalesce(d.q, 0)::BIGINT AS quantity_sold, s.stock,
+       CASE WHEN coalesce(d.q, 0) + s.stock <> 0
+            THEN coalesce(d.q, 0)::DOUBLE / (coalesce(d.q, 0) + s.stock)::DOUBLE END AS sell_through
+FROM stock s LEFT JOIN sold d USING (product_id)
+"""
+
+LAUNCH_DASHBOARD_REFRESH_SQL = _SALES + """
+, stock AS (
+    SELECT product_id, coalesce(sum(inventory_quantity), 0)::BIGINT AS inventory_quantity
+    FROM catalog GROUP BY product_id
+),
+d AS (SELECT *, date_diff('day', published_at::DATE, created_at::DATE) AS days FROM sales),
+m AS (
+    SELECT product_id, currency, coalesce(sum(net), 0)::DECIMAL(38, 4) AS net_revenue,
+           coalesce(sum(cost), 0)::DECIMAL(38, 4) AS cogs,
+           count(*) FILTER (WHERE cost IS NULL)::BIGINT AS lines_without_cost,
+           coalesce(sum(total_quantity), 0)::BIGINT AS quantity_sold,
+           coalesce(sum(net) FILTER (WHERE days >= 0 AND days < 30), 0)::DECIMAL(38, 4) AS net_30,
+           coalesce(sum(net) FILTER (WHERE days >= 0 AND days < 60), 0)::DECIMAL(38, 4) AS net_60,
+           coalesce(sum(net) FILTER (WHERE days >= 0 AND days < 90), 0)::DECIMAL(38, 4) AS net_90
+    FROM d GROUP BY product_id, currency
+)
+SELECT s.product_id, m.currency,
+       coalesce(m.net_revenue, 0)::DECIMAL(38, 4) AS net_revenue,
+       coalesce(m.cogs, 0)::DECIMAL(38, 4) AS cogs,
+       coalesce(m.lines_without_cost, 0)::BIGINT AS lines_without_cost,
+       (coalesce(m.net_revenue, 0) - coalesce(m.cogs, 0))::DECIMAL(38, 4) AS gross_margin,
+       CASE WHEN coalesce(m.net_revenue, 0) <> 0
+            THEN (m.net_revenue - m.cogs)::DOUBLE / m.net_revenue::DOUBLE END AS gross_margin_pct,
+       coalesce(m.quantity_sold, 0)::BIGINT AS quantity_sold, s.inventory_quantity,
+       coalesce(m.net_30, 0)::DECIMAL(38, 4) AS net_30, coalesce(m.net_60, 0)::DECIMAL(38, 4) AS net_60,
+       coalesce(m.net_90, 0)::DECIMAL(38, 4) AS net_90
+FROM stock s LEFT JOIN m USING (product_id)
+"""

@@ -295,3 +295,52 @@ SELECT l.source, l.extract_id, l.pages::BIGINT AS pages, l.responses::BIGINT AS
        coalesce(g.capped_lists, 0)::BIGINT AS capped_lists
 FROM landed l LEFT JOIN per_good g USING (source, extract_id)
 """
+
+# Every variant of every good product response, as landed.
+_ALL_VARIANTS = r"""
+WITH good AS (
+    SELECT fetched_at, json_extract(body, '$.data.products.edges') AS edges FROM product_pages
+    WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.products')) = 'OBJECT' END
+),
+products AS (
+    SELECT fetched_at, edges, unnest(range(coalesce(json_array_length(edges), 0)::BIGINT)) AS pos FROM good
+),
+nodes AS (SELECT fetched_at, json_extract(edges, '$[' || pos || '].node') AS node FROM products),
+vslots AS (
+    SELECT fetched_at, node,
+           unnest(range(coalesce(json_array_length(json_extract(node, '$.variants.edges')), 0)::BIGINT)) AS vpos
+    FROM nodes
+),
+variants AS (
+    SELECT fetched_at, node ->> 'id' AS product_id, node ->> 'status' AS product_status,
+           (node ->> 'publishedAt')::TIMESTAMPTZ::TIMESTAMP AS published_at,
+           json_extract(node, '$.variants.edges[' || vpos || '].node') AS v
+    FROM vslots
+),
+typed AS (
+    SELECT fetched_at, v ->> 'id' AS variant_id, product_id, v ->> 'sku' AS sku, product_status, published_at,
+           (v ->> 'price')::DECIMAL(19, 4) AS price,
+           json_extract_string(v, '$.inventoryItem.unitCost.amount')::DECIMAL(19, 4) AS cost_amount,
+           round_even(TRY_CAST(v ->> 'inventoryQuantity' AS DOUBLE), 0)::BIGINT AS inventory_quantity
+    FROM variants
+),
+upserted AS (
+    SELECT variant_id,
+           arg_max(product_id, fetched_at) AS product_id, arg_max(sku, fetched_at) AS sku,
+           arg_max(product_status, fetched_at) AS product_status,
+           arg_max(published_at, fetched_at) AS published_at, arg_max(price, fetched_at) AS price,
+           arg_max(cost_amount, fetched_at) AS cost_amount,
+           arg_max(inventory_quantity, fetched_at) AS inventory_quantity,
+           min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+    FROM typed GROUP BY variant_id
+)"""
+
+CATALOG_UPSERT_SQL = _ALL_VARIANTS + """
+SELECT variant_id, product_id, sku, product_status, published_at, price, cost_amount, inventory_quantity,
+       first_seen, last_seen
+FROM upserted
+"""
+
+PRODUCT_STREAM_CATALOG_SQL = _ALL_VARIANTS + """
+SELECT variant_id, product_id, sku, price, inventory_quantity, last_seen FROM upserted
+"""

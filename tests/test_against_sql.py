@@ -53,6 +53,15 @@ CASES = {
     "period_comparison": KS.PERIOD_COMPARISON_SQL,
     "bad_page_responses": PS.BAD_PAGE_RESPONSES_SQL,
     "page_chain_audit": PS.PAGE_CHAIN_AUDIT_SQL,
+    "order_stream_ingest": KS.ORDER_STREAM_INGEST_SQL,
+    "daily_revenue_stream": KS.DAILY_REVENUE_STREAM_SQL,
+    "discount_code_performance": KS.DISCOUNT_CODE_PERFORMANCE_SQL,
+    "unmatched_order_skus": KS.UNMATCHED_ORDER_SKUS_SQL,
+    "top_selling_skus": KS.TOP_SELLING_SKUS_SQL,
+    "sell_through": KS.SELL_THROUGH_SQL,
+    "launch_dashboard_refresh": KS.LAUNCH_DASHBOARD_REFRESH_SQL,
+    "catalog_upsert": PS.CATALOG_UPSERT_SQL,
+    "product_stream_catalog": PS.PRODUCT_STREAM_CATALOG_SQL,
 }
 
 
