@@ -251,3 +251,9 @@ SELECT date_trunc('month', purchased_at)::DATE AS month, count(DISTINCT email)::
        count(*)::BIGINT AS rows
 FROM clean GROUP BY 1
 """
+
+PAYMENT_STREAM_PROFILE_SQL = _SCORED + """
+SELECT email, recency, frequency::BIGINT AS frequency, monetary, rfm_segment,
+       churn_flag::INTEGER AS churn_flag, clv
+FROM profile
+"""

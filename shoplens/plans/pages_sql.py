@@ -344,3 +344,86 @@ FROM upserted
 PRODUCT_STREAM_CATALOG_SQL = _ALL_VARIANTS + """
 SELECT variant_id, product_id, sku, price, inventory_quantity, last_seen FROM upserted
 """
+
+# Variant states of every catalog run: per page its latest good response,
+# per variant its latest appearance within the run.
+_RUN_STATES = r"""
+WITH good AS (
+    SELECT extract_id, page_no, fetched_at, json_extract(body, '$.data.products.edges') AS edges,
+           row_number() OVER (PARTITION BY extract_id, page_no ORDER BY fetched_at DESC) AS k
+    FROM product_pages
+    WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.products')) = 'OBJECT' END
+),
+products AS (
+    SELECT extract_id, page_no, fetched_at, edges,
+           unnest(range(coalesce(json_array_length(edges), 0)::BIGINT)) AS pos
+    FROM good WHERE k = 1
+),
+nodes AS (SELECT extract_id, page_no, fetched_at, json_extract(edges, '$[' || pos || '].node') AS node FROM products),
+vslots AS (
+    SELECT extract_id, page_no, fetched_at, node,
+           unnest(range(coalesce(json_array_length(json_extract(node, '$.variants.edges')), 0)::BIGINT)) AS vpos
+    FROM nodes
+),
+variants AS (
+    SELECT extract_id, page_no, fetched_at, node ->> 'status' AS product_status,
+           json_extract(node, '$.variants.edges[' || vpos || '].node') AS v
+    FROM vslots
+),
+states AS (
+    SELECT * EXCLUDE (sk) FROM (
+        SELECT extract_id, fetched_at, v ->> 'id' AS variant_id, v ->> 'sku' AS sku, product_status,
+               (v ->> 'price')::DECIMAL(19, 4) AS price,
+               (v ->> 'compareAtPrice')::DECIMAL(19, 4) AS compare_at_price,
+               json_extract_string(v, '$.inventoryItem.unitCost.amount')::DECIMAL(19, 4) AS cost_amount,
+               round_even(TRY_CAST(v ->> 'inventoryQuantity' AS DOUBLE), 0)::BIGINT AS inventory_quantity,
+               row_number() OVER (PARTITION BY extract_id, v ->> 'id' ORDER BY fetched_at DESC, page_no DESC) AS sk
+        FROM variants
+    ) WHERE sk = 1
+)"""
+
+INVENTORY_HISTORY_SQL = _RUN_STATES + """
+SELECT extract_id, variant_id, fetched_at, sku, inventory_quantity,
+       inventory_quantity - lag(inventory_quantity) OVER (PARTITION BY variant_id ORDER BY fetched_at) AS change
+FROM states
+"""
+
+VARIANT_PRICE_HISTORY_SQL = _RUN_STATES + """
+, marked AS (
+    SELECT *,
+           lag(fetched_at) OVER w IS NULL
+           OR price IS DISTINCT FROM lag(price) OVER w
+           OR compare_at_price IS DISTINCT FROM lag(compare_at_price) OVER w
+           OR cost_amount IS DISTINCT FROM lag(cost_amount) OVER w AS starts
+    FROM states WINDOW w AS (PARTITION BY variant_id ORDER BY fetched_at)
+),
+versions AS (SELECT * FROM marked WHERE starts)
+SELECT variant_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY variant_id ORDER BY fetched_at) AS valid_to,
+       price, compare_at_price, cost_amount,
+       lead(fetched_at) OVER (PARTITION BY variant_id ORDER BY fetched_at) IS NULL AS is_current
+FROM versions
+"""
+
+CATALOG_CHANGES_SQL = _RUN_STATES + """
+, runs AS (
+    SELECT extract_id, row_number() OVER (ORDER BY max(fetched_at) DESC, extract_id DESC) AS run_rank
+    FROM product_pages GROUP BY extract_id
+),
+newer AS (SELECT s.* FROM states s JOIN runs r USING (extract_id) WHERE r.run_rank = 1),
+older AS (SELECT s.* FROM states s JOIN runs r USING (extract_id) WHERE r.run_rank = 2),
+both_runs AS (
+    SELECT coalesce(n.variant_id, o.variant_id) AS variant_id,
+           CASE WHEN o.variant_id IS NULL THEN 'added' WHEN n.variant_id IS NULL THEN 'removed'
+                ELSE 'changed' END AS change,
+           o.price AS price_before, n.price AS price_after,
+           o.inventory_quantity AS stock_before, n.inventory_quantity AS stock_after,
+           n.variant_id IS NOT NULL AND o.variant_id IS NOT NULL
+           AND n.price IS NOT DISTINCT FROM o.price AND n.cost_amount IS NOT DISTINCT FROM o.cost_amount
+           AND n.inventory_quantity IS NOT DISTINCT FROM o.inventory_quantity
+           AND n.product_status IS NOT DISTINCT FROM o.product_status AS same
+    FROM newer n FULL OUTER JOIN older o ON n.variant_id = o.variant_id
+)
+SELECT variant_id, change, price_before, price_after, stock_before, stock_after
+FROM both_runs WHERE NOT same
+"""

@@ -62,6 +62,9 @@ CASES = {
     "launch_dashboard_refresh": KS.LAUNCH_DASHBOARD_REFRESH_SQL,
     "catalog_upsert": PS.CATALOG_UPSERT_SQL,
     "product_stream_catalog": PS.PRODUCT_STREAM_CATALOG_SQL,
+    "inventory_history": PS.INVENTORY_HISTORY_SQL,
+    "variant_price_history": PS.VARIANT_PRICE_HISTORY_SQL,
+    "catalog_changes": PS.CATALOG_CHANGES_SQL,
 }
 
 
