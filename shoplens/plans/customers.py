@@ -32,6 +32,7 @@ from shoplens.functions.columns import (
 )
 from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, with_global_position
 from shoplens.session import materialize
+from shoplens.sources.tables import write_table
 
 OUTLIER_QUANTILE = 0.99
 CHURN_DAYS = 90
@@ -349,6 +350,11 @@ def customer_profile(clean: DataFrame) -> DataFrame:
     return scored.join(product_sequences(clean), "email").select(*PROFILE_COLUMNS)
 
 
+def write_customer_profile(profile: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the profile table at ``path`` with the 23 columns (CSV gets a header row)."""
+    write_table(profile.select(*PROFILE_COLUMNS), path, fmt)
+
+
 # ----------------------------------------------------------- summaries
 
 def segment_summary(profile: DataFrame) -> DataFrame:

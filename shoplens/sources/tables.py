@@ -61,6 +61,20 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(PAGES_SCHEMA).parquet(path), "extract_id", "page_no")
 
 
+def union_pages(*frames: DataFrame) -> DataFrame:
+    """Concatenate landing tables of the same source as landed; duplicates stay.
+
+    A folder of landed files is read as one table already; this joins tables
+    that live apart (for example two extraction runs stored separately).
+    """
+    if not frames:
+        raise ValueError("union_pages needs at least one table")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (CSV gets a header row)."""
