@@ -4,6 +4,7 @@ Independent single-node statements of what ``shoplens.plans.orders`` and
 ``shoplens.plans.kpis`` return; used only to check the Spark plans.
 """
 
+from shoplens.plans.customers_sql import _SCORED
 from shoplens.plans.pages_sql import _LATEST_RUN_VARIANTS
 
 # Orders as the order-lines job sees them: per page its latest good response,
@@ -223,7 +224,7 @@ FROM monthly m LEFT JOIN monthly p
 """
 
 # Current orders over every good response as landed (the current-orders table).
-_ALL_CURRENT = _SALES + r""",
+_CURRENT_ORDER_CTES = r"""
 a_good AS (
     SELECT fetched_at, json_extract(body, '$.data.orders.edges') AS edges FROM order_pages
     WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.orders')) = 'OBJECT' END
@@ -245,6 +246,8 @@ a_current AS (
     ) WHERE ak = 1
 )"""
 
+_ALL_CURRENT = _SALES + ",\n" + _CURRENT_ORDER_CTES
+
 ORDER_STREAM_INGEST_SQL = _ALL_CURRENT + """
 SELECT id, created_at, cancelled_at, total_amount, currency, customer_email, fetched_at FROM a_current
 """
@@ -364,3 +367,16 @@ SELECT s.product_id, m.currency,
        coalesce(m.net_90, 0)::DECIMAL(38, 4) AS net_90
 FROM stock s LEFT JOIN m USING (product_id)
 """
+
+SEGMENT_ORDER_REVENUE_SQL = _SCORED + ",\n" + _CURRENT_ORDER_CTES + r""",
+s_orders AS (
+    SELECT c.id, c.currency, c.total_amount,
+           lower(regexp_replace(c.customer_email, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g')) AS email
+    FROM a_current c WHERE c.cancelled_at IS NULL
+)
+SELECT p.rfm_segment, o.currency, count(*)::BIGINT AS orders,
+       count(DISTINCT CASE WHEN p.rfm_segment IS NOT NULL THEN o.email END)::BIGINT AS customers,
+       sum(o.total_amount)::DECIMAL(38, 4) AS revenue
+FROM s_orders o LEFT JOIN profile p ON p.email = o.email
+GROUP BY p.rfm_segment, o.currency
+"""

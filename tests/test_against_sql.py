@@ -65,6 +65,7 @@ CASES = {
     "inventory_history": PS.INVENTORY_HISTORY_SQL,
     "variant_price_history": PS.VARIANT_PRICE_HISTORY_SQL,
     "catalog_changes": PS.CATALOG_CHANGES_SQL,
+    "segment_order_revenue": KS.SEGMENT_ORDER_REVENUE_SQL,
 }
 
 
