@@ -45,6 +45,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_time(value) -> Column:
+    """A ``timestamp_ntz`` literal for a wall time (a naive ``datetime`` or ``date``).
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone can shift it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def trim_unicode(col: Column | str) -> Column:
     """Strip surrounding Unicode white space; Spark's ``trim`` only strips spaces."""
     return F.regexp_replace(_c(col), _EDGE_SPACE, "")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import decimal_comma, to_currency, to_whole_number
+from shoplens.functions.columns import decimal_comma, to_currency, to_whole_number, wall_time
 from shoplens.plans.pages import latest_good_pages, product_header, product_nodes
 
 CATALOG_COLUMNS = (
@@ -80,7 +80,7 @@ def published_in_year(catalog: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     start = dt.datetime(as_of.year, 1, 1)
     end = dt.datetime(as_of.year + 1, 1, 1)
     ts = F.col("published_at")
-    return catalog.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    return catalog.where((ts >= wall_time(start)) & (ts < wall_time(end)))
 
 
 def product_catalog(decoded: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

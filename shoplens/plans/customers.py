@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (
+    wall_time,
     churn_flag,
     clv,
     expected_lifespan,
@@ -198,7 +199,7 @@ def snapshot_date(customers: DataFrame) -> dt.datetime | None:
 
 def with_recency(customers: DataFrame, snapshot: dt.datetime | None) -> DataFrame:
     """Whole elapsed 24-hour periods from the last purchase to the snapshot."""
-    snap = F.lit(snapshot).cast("timestamp_ntz")
+    snap = wall_time(snapshot)
     return customers.withColumns({
         "snapshot": snap,
         "recency": F.timestamp_diff("DAY", F.col("last_purchase_date"), snap).cast("int"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import (
+    wall_time,
     normalize_email,
     order_tags,
     sku_pack_size,
@@ -92,7 +93,7 @@ def page_current_orders(decoded: DataFrame) -> DataFrame:
 
 
 def created_since(orders: DataFrame, start: dt.datetime = DEFAULT_START) -> DataFrame:
-    return orders.where(F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
+    return orders.where(F.col("created_at") >= wall_time(start))
 
 
 def order_discounts(orders: DataFrame) -> DataFrame:

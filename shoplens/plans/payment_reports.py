@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import normalize_email
+from shoplens.functions.columns import normalize_email, wall_time
 from shoplens.operators.ordering import with_global_position
 from shoplens.plans import customers as cust
 
@@ -92,7 +92,7 @@ def journey_transitions(clean: DataFrame) -> DataFrame:
 def segment_migration(tx: DataFrame, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Segment at an earlier cut-off against segment on all rows, per customer pair."""
     normalised = cust.normalize_payments(tx)
-    before = normalised.where(F.col("purchased_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = normalised.where(F.col("purchased_at") < wall_time(cutoff))
     earlier = cust.customer_profile(cust.trim_outliers(
         cust.drop_incomplete(before), cust.payment_quantile(cust.drop_incomplete(before))[0]))
     later = cust.customer_profile(cust.clean_payments(tx))

@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import wall_time
+
 from shoplens.session import materialize
 
 DAY_SECONDS = 86400.0
@@ -56,7 +58,7 @@ def customer_summaries(clean: DataFrame) -> DataFrame:
         "email",
         (F.col("n") - 1).cast("double").alias("x"),
         _days(F.col("first"), F.col("last")).alias("t_x"),
-        _days(F.col("first"), F.lit(end).cast("timestamp_ntz")).alias("T"))
+        _days(F.col("first"), wall_time(end)).alias("T"))
 
 
 def _days(start: Column, end: Column) -> Column:
