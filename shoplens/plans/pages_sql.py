@@ -193,6 +193,8 @@ all_variants AS (
            json_extract_string(v, '$.inventoryItem.unitCost.amount')::DECIMAL(19, 4) AS cost_amount,
            json_extract_string(v, '$.inventoryItem.unitCost.currencyCode') AS cost_currency,
            round_even(TRY_CAST(v ->> 'inventoryQuantity' AS DOUBLE), 0)::BIGINT AS inventory_quantity,
+           v ->> 'price' AS price_text, v ->> 'compareAtPrice' AS compare_at_price_text,
+           json_extract_string(v, '$.inventoryItem.unitCost.amount') AS cost_amount_text,
            row_number() OVER (PARTITION BY v ->> 'id' ORDER BY fetched_at DESC, page_no DESC) AS vk
     FROM variants
 ),
@@ -203,7 +205,17 @@ catalog AS (
 )"""
 
 PRODUCT_CATALOG_SQL = _LATEST_RUN_VARIANTS + """
-SELECT * FROM catalog
+SELECT product_id, product_title, product_status, product_type, vendor, tags, created_at, updated_at,
+       published_at, variant_id, variant_title, sku, barcode, price, compare_at_price, cost_amount,
+       cost_currency, inventory_quantity
+FROM catalog
+"""
+
+CATALOG_EXPORT_SQL = _LATEST_RUN_VARIANTS + """
+SELECT variant_id, sku, replace(price_text, '.', ',') AS price,
+       replace(compare_at_price_text, '.', ',') AS compare_at_price,
+       replace(cost_amount_text, '.', ',') AS cost_amount, cost_currency, inventory_quantity
+FROM catalog
 """
 
 INVENTORY_QUANTITY_SQL = _LATEST_RUN_VARIANTS + """

@@ -66,6 +66,7 @@ CASES = {
     "variant_price_history": PS.VARIANT_PRICE_HISTORY_SQL,
     "catalog_changes": PS.CATALOG_CHANGES_SQL,
     "segment_order_revenue": KS.SEGMENT_ORDER_REVENUE_SQL,
+    "catalog_export": PS.CATALOG_EXPORT_SQL,
 }
 
 
