@@ -45,31 +45,38 @@ def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact 0.99 quantile of payment amounts, rows it covers and rows above it."""
     return cust.outlier_threshold_report(_payments(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw recency, frequency and monetary value per customer against the data's snapshot date."""
     return cust.customer_rfm(clean_payments(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-4 per customer, the RFM code and the segment."""
     return cust.rfm_scores(clean_payments(spark, data_dir))
 
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct global rank of every customer by order count, ties by e-mail."""
     customers = cust.customer_table(clean_payments(spark, data_dir))
     return cust.rank_by_frequency(customers).select("email", "frequency", "rank")
 
 
 def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase, first product, ordered product-type journey and academy flag."""
     return cust.customer_journey(clean_payments(spark, data_dir))
 
 
 def customer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest known surname, given name, country and payment status per customer."""
     return cust.customer_attributes(clean_payments(spark, data_dir))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average payment, order count, churn flag, expected lifespan and simple CLV per customer."""
     return cust.customer_value(clean_payments(spark, data_dir))
 
 
@@ -83,53 +90,65 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue, mean CLV, churn rate and share per RFM segment."""
     return cust.segment_summary(customer_profile(spark, data_dir))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue, mean CLV and churn rate per country as recorded."""
     return cust.country_summary(customer_profile(spark, data_dir))
 
 
 def first_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, churn and loyalty of customers by the first product they bought."""
     return cust.first_product_value(customer_profile(spark, data_dir))
 
 
 def monetary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monetary bin edges behind the monetary score, with customers per bin."""
     return reports.monetary_bins(cust.customer_table(clean_payments(spark, data_dir)))
 
 
 def email_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw e-mail spellings that merge into one customer once normalised."""
     return reports.email_variants(_payments(spark, data_dir))
 
 
 def payment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines delivered more than once, and whether the copies agree."""
     return reports.payment_duplicates(_payments(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and how many come back in later months."""
     return reports.cohort_retention(clean_payments(spark, data_dir))
 
 
 def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one product type follows another in customers' journeys."""
     return reports.journey_transitions(clean_payments(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str,
                       cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Segments at an earlier cut-off against segments on all payment rows."""
     return reports.segment_migration(_payments(spark, data_dir), cutoff)
 
 
 # ------------------------------------------------------------ estimates
 
 def approx_payment_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass estimate of the 0.99 payment quantile, with the exact row count."""
     return approx.approx_payment_threshold(cust.complete_payments(_payments(spark, data_dir)))
 
 
 def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass estimates of the recency and monetary quartile edges."""
     return approx.approx_rfm_quartiles(customer_rfm(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying customers and exact rows per month."""
     return approx.approx_monthly_customers(clean_payments(spark, data_dir))
 
 
@@ -163,10 +182,12 @@ def decode_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product of every good product response, with page provenance."""
     return pages.decode_product_pages(_decoded_products(spark, data_dir))
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction run: pages, bad responses, gaps, cursor-chain check, capped lists."""
     return pages.page_chain_audit(_decoded_orders(spark, data_dir), pages.ORDERS).unionByName(
         pages.page_chain_audit(_decoded_products(spark, data_dir), pages.PRODUCTS))
 
@@ -199,6 +220,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of every variant at each catalog run, with the change since the previous run."""
     return catalog.inventory_history(_decoded_products(spark, data_dir))
 
 
@@ -211,14 +233,17 @@ def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants added, removed or changed between the two newest catalog runs."""
     return catalog.catalog_changes(_decoded_products(spark, data_dir))
 
 
 def duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs carried by more than one variant of the newest catalog run."""
     return catalog.duplicate_skus(catalog.latest_run_variants(_decoded_products(spark, data_dir)))
 
 
 def inventory_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock on hand per catalog product, each variant once, sold or not."""
     return catalog.inventory_by_product(_catalog(spark, data_dir))
 
 
@@ -236,14 +261,17 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per discount application of each current order."""
     return orders.order_discounts(_current_orders(spark, data_dir))
 
 
 def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line item of each current order, with pack-adjusted quantity."""
     return orders.order_line_items(_current_orders(spark, data_dir))
 
 
 def order_discount_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected order-line rows per order before the product join."""
     return orders.discount_rows_check(orders.created_since(_current_orders(spark, data_dir)))
 
 
@@ -255,6 +283,7 @@ def order_lines(spark: SparkSession, data_dir: str,
 
 
 def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line SKUs that match no published catalog variant."""
     lines = orders.order_line_items(orders.created_since(_current_orders(spark, data_dir)))
     return orders.unmatched_order_skus(lines, _catalog(spark, data_dir))
 
@@ -266,58 +295,71 @@ def _sales(spark: SparkSession, data_dir: str, keep_product_type: bool = False)
 
 
 def net_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line of live orders with discount-allocated net amount and cost."""
     return _sales(spark, data_dir)
 
 
 def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs on at least one percent of all order lines, in one pass."""
     return approx.heavy_skus(orders.order_line_items(_current_orders(spark, data_dir)))
 
 
 # ------------------------------------------------------------ launch measures
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net and gross revenue and line count per product and currency."""
     return kpis.net_revenue(_sales(spark, data_dir))
 
 
 def cost_of_goods_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of goods sold per product and currency, with lines lacking a cost."""
     return kpis.cost_of_goods_sold(_sales(spark, data_dir))
 
 
 def gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, cost, gross margin and margin share per product and currency."""
     return kpis.gross_margin(_sales(spark, data_dir))
 
 
 def quantity_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold (pack sizes included) and ordered units per product and currency."""
     return kpis.quantity_sold(_sales(spark, data_dir))
 
 
 def launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue, cost, margin and units within 30, 60 and 90 days of publication."""
     return kpis.launch_performance(_sales(spark, data_dir))
 
 
 def kpis_by_product_type(spark: SparkSession, data_dir: str,
                          types: tuple[str, ...] = kpis.DEFAULT_TYPES) -> DataFrame:
+    """Launch measures for the chosen product types only."""
     return kpis.kpis_by_product_type(_sales(spark, data_dir, keep_product_type=True), types)
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net, margin and units per product beside the previous calendar month."""
     return kpis.period_comparison(_sales(spark, data_dir))
 
 
 def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per discount code and currency: orders, uses by kind and fixed amount given."""
     current = orders.created_since(_current_orders(spark, data_dir))
     return kpis.discount_code_performance(current, orders.order_discounts(current))
 
 
 def top_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty SKUs with the most units sold, with net revenue and stock."""
     return kpis.top_selling_skus(_sales(spark, data_dir), orders.catalog_by_sku(_catalog(spark, data_dir)))
 
 
 def sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each catalog product's available units that has sold."""
     return kpis.sell_through(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
 def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products launched per month and how they sold in their first 30 and 90 days."""
     return kpis.launch_cohorts(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -334,12 +376,14 @@ def launch_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ shop x CRM
 
 def shop_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores and segments of shop customers from their live euro orders."""
     stand_in = orders.shop_payments(_current_orders(spark, data_dir))
     threshold, _ = cust.payment_quantile(stand_in)
     return cust.rfm_scores(cust.trim_outliers(stand_in, threshold))
 
 
 def segment_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live shop revenue per CRM segment and currency, guests in the null segment."""
     profile = cust.customer_profile(clean_payments(spark, data_dir))
     return kpis.segment_order_revenue(_current_orders(spark, data_dir), profile)
 
@@ -407,20 +451,25 @@ def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ models
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of no purchase in the 90 days after the cut-off, per customer."""
     return models.churn_model(clean_payments(spark, data_dir))
 
 
 def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast spend in the 180 days after the cut-off, per customer."""
     return models.clv_forecast(clean_payments(spark, data_dir))
 
 
 def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments from k-means on standardised RFM values."""
     return models.rfm_kmeans_segments(customer_rfm(spark, data_dir))
 
 
 def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast 90-day units of each product from its first 30 days."""
     return models.launch_demand_forecast(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
 def probabilistic_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BG/NBD alive probability, expected orders and value per customer."""
     return repeat_purchase.probabilistic_clv(clean_payments(spark, data_dir))
