@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import wall_time
-
 from shoplens.session import materialize
 
 DAY_SECONDS = 86400.0
