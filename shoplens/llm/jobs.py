@@ -13,6 +13,10 @@ from shoplens.llm.near_duplicates import Similarity, near_duplicates
 from shoplens.llm.packing import pack
 from shoplens.llm.repetition import repetition_measures
 from shoplens.llm.secrets import RULES, find_secrets, label
+from shoplens.llm.token_counts import context_limits, length_histogram
+from shoplens.llm.url_rules import judge_urls
+from shoplens.llm.warc import read_archives, write_archives
+from shoplens.session import checkpoint_root, reliable_checkpoint, unique_name
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -48,3 +52,19 @@ def text_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return benchmark_hits(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: payload digests, and which pages repeat another's."""
+    folder = f"{checkpoint_root(spark)}/{unique_name('archives')}"
+    return read_archives(write_archives(read(spark, data_dir, "pages"), folder))
+
+
+def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens that each context limit keeps, by language."""
+    return context_limits(reliable_checkpoint(length_histogram(read(spark, data_dir, "documents"))))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the site policy, and pages without a rule by their aliases."""
+    return judge_urls(read(spark, data_dir, "pages"))
