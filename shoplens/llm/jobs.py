@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.decontamination import benchmark_hits
 from shoplens.llm.near_duplicates import Similarity, near_duplicates
 from shoplens.llm.packing import pack
+from shoplens.llm.perplexity import classify_quality
 from shoplens.llm.repetition import repetition_measures
 from shoplens.llm.secrets import RULES, find_secrets, label
 from shoplens.llm.token_counts import context_limits, length_histogram
@@ -68,3 +69,9 @@ def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site policy, and pages without a rule by their aliases."""
     return judge_urls(read(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good and not toxic."""
+    trusted = read(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
+    return classify_quality(read(spark, data_dir, "documents"), trusted)
