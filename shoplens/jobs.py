@@ -20,10 +20,9 @@ from shoplens.session import materialize, table_path
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.streaming import ingest as stream
 from shoplens.sources.tables import (
-    merge_by_key,
+    read_current,
     read_pages,
     read_payments,
-    read_table_or_none,
     save_and_read,
 )
 
@@ -41,7 +40,7 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable payment rows with their reason, and return them."""
-    return save_and_read(cust.payment_rejects(_payments(spark, data_dir)), "payment_rejects")
+    return save_and_read(cust.payment_rejects(_payments(spark, data_dir)), table_path(spark, "payment_rejects", data_dir))
 
 
 def payment_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct global rank of every customer by order count, ties by e-mail."""
     customers = cust.customer_table(clean_payments(spark, data_dir))
-    return cust.rank_by_frequency(customers).select("email", "frequency", "rank")
+    return cust.rank_by_frequency(customers.select("email", "frequency"))
 
 
 def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,27 +80,27 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine unusable rows, build the profile and overwrite the profile table."""
+    """Quarantine unusable rows, build the profile and save it as the table's next version."""
     complete, rejects = cust.split_payments(_payments(spark, data_dir))
-    save_and_read(rejects, "payment_rejects")
+    save_and_read(rejects, table_path(spark, "payment_rejects", data_dir))
     threshold, _ = cust.payment_quantile(complete)
     clean = cust.trim_outliers(complete, threshold)
-    return save_and_read(cust.customer_profile(clean), "customer_profile")
+    return save_and_read(cust.customer_profile(clean), table_path(spark, "customer_profile", data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue, mean CLV, churn rate and share per RFM segment."""
-    return cust.segment_summary(customer_profile(spark, data_dir))
+    return cust.segment_summary(cust.valued_customers(clean_payments(spark, data_dir)))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue, mean CLV and churn rate per country as recorded."""
-    return cust.country_summary(customer_profile(spark, data_dir))
+    return cust.country_summary(cust.valued_customers(clean_payments(spark, data_dir)))
 
 
 def first_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, churn and loyalty of customers by the first product they bought."""
-    return cust.first_product_value(customer_profile(spark, data_dir))
+    return cust.first_product_value(cust.valued_customers(clean_payments(spark, data_dir)))
 
 
 def monetary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +170,13 @@ def bad_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine responses without usable data (both sources) and return them."""
     bad = pages.bad_responses(_decoded_orders(spark, data_dir), pages.ORDERS).unionByName(
         pages.bad_responses(_decoded_products(spark, data_dir), pages.PRODUCTS))
-    return save_and_read(bad, "bad_page_responses")
+    return save_and_read(bad, table_path(spark, "bad_page_responses", data_dir))
 
 
 def decode_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine bad order responses, then decode every order of the good ones."""
     decoded = _decoded_orders(spark, data_dir)
-    save_and_read(pages.bad_responses(decoded, pages.ORDERS), "order_page_quarantine")
+    save_and_read(pages.bad_responses(decoded, pages.ORDERS), table_path(spark, "order_page_quarantine", data_dir))
     return pages.decode_order_pages(decoded)
 
 
@@ -200,23 +199,23 @@ def _catalog(spark: SparkSession, data_dir: str, as_of: dt.date = catalog.DEFAUL
 
 def product_catalog(spark: SparkSession, data_dir: str,
                     as_of: dt.date = catalog.DEFAULT_AS_OF) -> DataFrame:
-    """Flatten the newest catalog run and overwrite the catalog table."""
-    return save_and_read(_catalog(spark, data_dir, as_of), "product_catalog")
+    """Flatten the newest catalog run and save the catalog table."""
+    return save_and_read(_catalog(spark, data_dir, as_of), table_path(spark, "product_catalog", data_dir))
 
 
 def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog with decimal-comma money text as CSV with a header row."""
     rows = catalog.catalog_export(catalog.product_catalog(
         _decoded_products(spark, data_dir), keep_text=True))
-    return save_and_read(rows, "catalog_export", fmt="csv")
+    return save_and_read(rows, table_path(spark, "catalog_export", data_dir), fmt="csv")
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every fetched variant into the current-catalog table by variant_id."""
     path = table_path(spark, "catalog_current", data_dir)
-    merged = catalog.upsert_catalog(read_table_or_none(spark, path),
+    merged = catalog.upsert_catalog(read_current(spark, path),
                                     catalog.catalog_snapshot(_decoded_products(spark, data_dir)))
-    return merge_by_key(merged, path)
+    return save_and_read(merged, path)
 
 
 def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,9 +226,9 @@ def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched prices into the validity-interval history table."""
     path = table_path(spark, "variant_price_history", data_dir)
-    merged = catalog.merge_price_history(read_table_or_none(spark, path),
+    merged = catalog.merge_price_history(read_current(spark, path),
                                          _decoded_products(spark, data_dir))
-    return merge_by_key(merged, path)
+    return save_and_read(merged, path)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,8 +255,8 @@ def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the decoded orders into the orders table by id and return it."""
     path = table_path(spark, "orders_current", data_dir)
-    merged = orders.merge_orders(read_table_or_none(spark, path), _current_orders(spark, data_dir))
-    return merge_by_key(merged, path).select(*orders.LATEST_ORDER_COLUMNS)
+    merged = orders.merge_orders(read_current(spark, path), _current_orders(spark, data_dir))
+    return save_and_read(merged, path).select(*orders.LATEST_ORDER_COLUMNS)
 
 
 def order_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +276,9 @@ def order_discount_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, data_dir: str,
                 start: dt.datetime = orders.DEFAULT_START) -> DataFrame:
-    """Flatten current orders since ``start``, join the catalog, overwrite the table."""
+    """Flatten current orders since ``start``, join the catalog, save the table."""
     current = orders.created_since(orders.page_current_orders(_decoded_orders(spark, data_dir)), start)
-    return save_and_read(orders.order_lines(current, _catalog(spark, data_dir)), "order_lines")
+    return save_and_read(orders.order_lines(current, _catalog(spark, data_dir)), table_path(spark, "order_lines", data_dir))
 
 
 def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,27 +363,35 @@ def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the catalog and order-line tables, then overwrite the dashboard table."""
+    """Rebuild the catalog and order-line tables, then save the dashboard table."""
     built = product_catalog(spark, data_dir)
     # Order pages are decoded once; order lines and the sales table read the result.
     current = materialize(orders.page_current_orders(_decoded_orders(spark, data_dir)), "current-orders")
-    save_and_read(orders.order_lines(orders.created_since(current), built), "order_lines")
+    save_and_read(orders.order_lines(orders.created_since(current), built), table_path(spark, "order_lines", data_dir))
     sales = orders.net_order_lines(current, built)
-    return save_and_read(kpis.launch_dashboard(sales, built), "launch_dashboard")
+    return save_and_read(kpis.launch_dashboard(sales, built), table_path(spark, "launch_dashboard", data_dir))
+
+
+def launch_dashboard_filter(spark: SparkSession, data_dir: str, product_ids: tuple[str, ...] = (),
+                            product_types: tuple[str, ...] = ("Tee", "Becher"),
+                            skus: tuple[str, ...] = ("KRT-ABEND-6", "BEC-MORGEN-6", "HON-WINTER3")) -> DataFrame:
+    """The launch dashboard for a choice of products, product types and SKUs."""
+    chosen = kpis.choose_variants(_catalog(spark, data_dir), product_ids, product_types, skus)
+    return kpis.filtered_dashboard(_sales(spark, data_dir), chosen)
 
 
 # ------------------------------------------------------------ shop x CRM
 
 def shop_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores and segments of shop customers from their live euro orders."""
-    stand_in = orders.shop_payments(_current_orders(spark, data_dir))
+    stand_in = materialize(cust.drop_incomplete(orders.shop_payments(_current_orders(spark, data_dir))), "shop-payments")
     threshold, _ = cust.payment_quantile(stand_in)
     return cust.rfm_scores(cust.trim_outliers(stand_in, threshold))
 
 
 def segment_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live shop revenue per CRM segment and currency, guests in the null segment."""
-    profile = cust.customer_profile(clean_payments(spark, data_dir))
+    profile = cust.rfm_scores(clean_payments(spark, data_dir))
     return kpis.segment_order_revenue(_current_orders(spark, data_dir), profile)
 
 
@@ -404,7 +411,7 @@ def _current_or_empty(spark: SparkSession, root: str, columns: list[str], schema
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed order pages as a stream into the current-orders table."""
     root = _stream_root(spark, "orders_stream", data_dir)
-    stream.run_stream(spark, data_dir, "order_pages.parquet", PAGES_SCHEMA,
+    stream.run_stream(spark, data_dir, "order_pages.parquet*", PAGES_SCHEMA,
                       stream.order_batch_handler(f"{root}/state", f"{root}/quarantine"),
                       f"{root}/_checkpoint")
     cols = ["id", "created_at", "cancelled_at", "total_amount", "currency", "customer_email", "fetched_at"]
@@ -417,7 +424,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily order count and value per currency current as order pages land."""
     root = _stream_root(spark, "daily_revenue_stream", data_dir)
-    stream.run_stream(spark, data_dir, "order_pages.parquet", PAGES_SCHEMA,
+    stream.run_stream(spark, data_dir, "order_pages.parquet*", PAGES_SCHEMA,
                       stream.order_batch_handler(f"{root}/state", f"{root}/quarantine",
                                                  daily_root=f"{root}/daily"),
                       f"{root}/_checkpoint")
@@ -428,7 +435,7 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current catalog by variant as product pages land."""
     root = _stream_root(spark, "product_stream_catalog", data_dir)
-    stream.run_stream(spark, data_dir, "product_pages.parquet", PAGES_SCHEMA,
+    stream.run_stream(spark, data_dir, "product_pages.parquet*", PAGES_SCHEMA,
                       stream.product_batch_handler(f"{root}/state"), f"{root}/_checkpoint")
     return _current_or_empty(spark, f"{root}/state",
                              ["variant_id", "product_id", "sku", "price", "inventory_quantity", "last_seen"],
@@ -439,7 +446,7 @@ def product_stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer profiles current as payment lines arrive."""
     root = _stream_root(spark, "payment_stream_profile", data_dir)
-    stream.run_stream(spark, data_dir, "payments.parquet", PAYMENTS_SCHEMA,
+    stream.run_stream(spark, data_dir, "payments.parquet*", PAYMENTS_SCHEMA,
                       stream.payment_batch_handler(f"{root}/rows", f"{root}/quarantine", f"{root}/profile"),
                       f"{root}/_checkpoint")
     return _current_or_empty(spark, f"{root}/profile",

@@ -134,11 +134,16 @@ def upsert_catalog(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 def inventory_history(decoded: DataFrame) -> DataFrame:
-    """Stock of every variant at each run, with the change since the previous run."""
+    """Stock of every variant at each run, with the change since the run before.
+
+    The change is null where the run before does not hold the variant.
+    """
+    runs = runs_by_recency(decoded).select("extract_id", "run_rank")          # one row per run
     states = run_states(decoded).select("extract_id", "variant_id", "fetched_at", "sku",
-                                        "inventory_quantity")
-    prev = F.lag("inventory_quantity").over(Window.partitionBy("variant_id").orderBy("fetched_at"))
-    return states.withColumn("change", F.col("inventory_quantity") - prev)
+                                        "inventory_quantity").join(F.broadcast(runs), "extract_id")
+    held = Window.partitionBy("variant_id").orderBy(F.desc("run_rank"))
+    prev = F.when(F.lag("run_rank").over(held) == F.col("run_rank") + 1, F.lag("inventory_quantity").over(held))
+    return states.withColumn("change", F.col("inventory_quantity") - prev).drop("run_rank")
 
 
 PRICE_FIELDS = ("price", "compare_at_price", "cost_amount")

@@ -33,7 +33,6 @@ from shoplens.functions.columns import (
 )
 from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, with_global_position
 from shoplens.session import materialize
-from shoplens.sources.tables import write_table
 
 OUTLIER_QUANTILE = 0.99
 CHURN_DAYS = 90
@@ -150,9 +149,9 @@ def outlier_threshold_report(tx: DataFrame, q: float = OUTLIER_QUANTILE) -> Data
 # ------------------------------------------------------------ per customer
 
 def _earliest(column: str) -> Column:
-    """Value of ``column`` on the earliest row (date, then row_id) where it is not null."""
+    """Value of ``column`` on the earliest row (date, then row_id, order id and value) where it is not null."""
     key = F.struct(F.col("purchased_at").alias("t"), F.col("row_id").alias("r"),
-                   F.col(column).alias("v"))
+                   F.col("order_id").alias("o"), F.col(column).alias("v"))
     return F.min(F.when(F.col(column).isNotNull(), key))["v"]
 
 
@@ -177,7 +176,7 @@ def product_sequences(clean: DataFrame, sep: str = JOURNEY_SEPARATOR) -> DataFra
     so a customer with a huge history is sorted in many small tasks and the
     last step only orders day pieces.  Null types keep an empty slot.
     """
-    item = F.struct(F.col("purchased_at").alias("t"), F.col("row_id").alias("r"),
+    item = F.struct(F.col("purchased_at").alias("t"), F.col("row_id").alias("r"), F.col("order_id").alias("o"),
                     F.coalesce(F.col("product_type"), F.lit("")).alias("v"))
     pieces = (clean.groupBy("email", F.to_date("purchased_at").alias("day"))
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]),
@@ -263,15 +262,14 @@ def monetary_edges(customers: DataFrame) -> tuple[int, list[float]]:
     .75 and 1, minus one; the edges are the distinct quantiles at j/k.
     Every probability that can be needed is computed in one pass.
     """
-    grid = MONETARY_GRID
-    probs = list(MONETARY_PROBS)
-    values = dict(zip(probs, quantile_edges(customers, "monetary", probs)))
-    if values[0.0] is None:
-        return 0, []
-    k = len({values[p] for p in grid[4]}) - 1
+    return _monetary_bins(dict(zip(MONETARY_PROBS, quantile_edges(customers, "monetary", MONETARY_PROBS))))
+
+
+def monetary_score(k: int, edges: Sequence[float]) -> Column:
+    """How many edges lie below the monetary value, 1 at least; 1 for everybody when k is 0."""
     if k == 0:
-        return 0, [values[0.0]]
-    return k, sorted({values[p] for p in grid[k]})
+        return F.lit(1)
+    return F.greatest(F.lit(1), _count_below(edges, F.col("monetary").cast("double"))).cast("int")
 
 
 def rank_by_frequency(customers: DataFrame) -> DataFrame:
@@ -280,27 +278,31 @@ def rank_by_frequency(customers: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("_pos") + 1).drop("_pos")
 
 
-def frequency_score(rank: str, n: int) -> Column:
-    """max(1, ceil(4 (rank - 1) / (n - 1))) in exact integer arithmetic; 1 when n = 1."""
-    if n <= 1:
-        return F.lit(1)
-    ceil_div = F.expr(f"(4 * (`{rank}` - 1) + {n - 2}) div {n - 1}")
-    return F.greatest(F.lit(1), ceil_div).cast("int")
+def frequency_cuts(customers: DataFrame, n: int) -> list[tuple[int, str]]:
+    """The last customer (frequency, email) of frequency scores 1, 2 and 3 in rank order."""
+    places = sorted({(n - 1) * s // 4 for s in (1, 2, 3)})
+    placed = with_global_position(customers.select("frequency", "email"), ["frequency", "email"], name="_pos")
+    found = {r["_pos"]: (r["frequency"], r["email"]) for r in placed.where(F.col("_pos").isin(places)).collect()}
+    return [found[(n - 1) * s // 4] for s in (1, 2, 3)]
 
 
 def score_customers(customers: DataFrame) -> DataFrame:
-    """Add r, f, m scores, the RFM code and the segment to a customer table."""
+    """Add r, f, m scores, the RFM code and the segment to a customer table.
+
+    The frequency score follows the rank, but only its three cuts are looked up (on
+    two columns); every customer is then compared with them where it lies.
+    """
     rec, k, m_edges, n = score_edges(customers)
-    ranked = rank_by_frequency(customers)
+    f_score = F.lit(1)
+    for frequency, email in (frequency_cuts(customers, n) if n else []):
+        beyond = (F.col("frequency") > frequency) | ((F.col("frequency") == frequency) & (F.col("email") > email))
+        f_score = f_score + beyond.cast("int")
     recency = F.col("recency").cast("double")
-    monetary = F.col("monetary").cast("double")
     r_score = (F.lit(4) - _count_below(rec, recency)).cast("int")
-    m_score = (F.lit(1) if k == 0 else
-               F.greatest(F.lit(1), _count_below(m_edges, monetary))).cast("int")
-    scored = ranked.withColumns({
+    scored = customers.withColumns({
         "r_score": r_score,
-        "f_score": frequency_score("rank", n),
-        "m_score": m_score,
+        "f_score": f_score.cast("int"),
+        "m_score": monetary_score(k, m_edges),
     })
     return scored.withColumns({
         "rfm_score": rfm_code("r_score", "f_score", "m_score"),
@@ -345,15 +347,14 @@ def customer_attributes(clean: DataFrame) -> DataFrame:
     return clean.groupBy("email").agg(*[_earliest(c).alias(c) for c in ATTRIBUTE_COLUMNS])
 
 
-def customer_profile(clean: DataFrame) -> DataFrame:
-    """The 23-column profile: RFM, scores, segment, churn, value, journey, attributes."""
-    scored = with_value(score_customers(customer_table(clean)))
-    return scored.join(product_sequences(clean), "email").select(*PROFILE_COLUMNS)
+def valued_customers(clean: DataFrame) -> DataFrame:
+    """Everything of the profile but the journey, which summaries do not read."""
+    return with_value(score_customers(customer_table(clean)))
 
 
-def write_customer_profile(profile: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the profile table at ``path`` with the 23 columns (CSV gets a header row)."""
-    write_table(profile.select(*PROFILE_COLUMNS), path, fmt)
+def customer_profile(clean: DataFrame) -> DataFrame:
+    """The 23-column profile: RFM, scores, segment, churn, value, journey, attributes."""
+    return valued_customers(clean).join(product_sequences(clean), "email").select(*PROFILE_COLUMNS)
 
 
 # ----------------------------------------------------------- summaries

@@ -120,10 +120,12 @@ def period_comparison(sales: DataFrame) -> DataFrame:
                           F.col("net_revenue").alias("prev_net_revenue"),
                           F.col("gross_margin").alias("prev_gross_margin"),
                           F.col("quantity_sold").alias("prev_quantity_sold"))
-    joined = monthly.join(prev, ["product_id", "currency", "month"], "left")
+    joined = monthly.alias("m").join(prev.alias("p"), (F.col("m.product_id") == F.col("p.product_id"))
+                                     & F.col("m.currency").eqNullSafe(F.col("p.currency"))
+                                     & (F.col("m.month") == F.col("p.month")), "left")
     zero = F.lit(0).cast(SUM)
     out = joined.select(
-        "product_id", "currency", "month", "net_revenue", "gross_margin", "quantity_sold",
+        "m.product_id", "m.currency", "m.month", "net_revenue", "gross_margin", "quantity_sold",
         F.coalesce("prev_net_revenue", zero).alias("prev_net_revenue"),
         F.coalesce("prev_gross_margin", zero).alias("prev_gross_margin"),
         F.coalesce("prev_quantity_sold", F.lit(0).cast("long")).alias("prev_quantity_sold"))
@@ -234,6 +236,25 @@ def launch_dashboard(sales: DataFrame, catalog: DataFrame) -> DataFrame:
                     *[f"net_{h}" for h in HORIZONS]))
 
 
+def choose_variants(catalog: DataFrame, product_ids: Sequence[str] = (), product_types: Sequence[str] = (),
+                    skus: Sequence[str] = ()) -> DataFrame:
+    """Catalog variants that are in every list given; an empty list restricts nothing."""
+    for column, chosen in (("product_id", product_ids), ("product_type", product_types), ("sku", skus)):
+        if chosen:
+            catalog = catalog.where(F.col(column).isin(list(chosen)))
+    return catalog
+
+
+def filtered_dashboard(sales: DataFrame, variants: DataFrame) -> DataFrame:
+    """The launch dashboard over chosen variants and their lines only.
+
+    Lines are dropped before anything is summed; their net and cost stay as they
+    were computed on whole orders.
+    """
+    chosen = variants.select("variant_id").distinct()
+    return launch_dashboard(sales.join(chosen, "variant_id", "left_semi"), variants)
+
+
 def segment_order_revenue(orders: DataFrame, profile: DataFrame) -> DataFrame:
     """Live shop revenue per CRM segment; guests and unmatched e-mails form the null segment."""
     live = orders.where(~F.col("cancelled")).select(

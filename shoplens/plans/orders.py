@@ -27,7 +27,6 @@ from shoplens.functions.columns import (
     to_whole_number,
     total_quantity,
 )
-from shoplens.operators.ordering import with_global_position
 from shoplens.plans.pages import latest_good_pages, order_header, order_nodes
 from shoplens.sources.schemas import DISCOUNT_NODE, LINE_ITEM_NODE
 
@@ -108,7 +107,7 @@ def order_discounts(orders: DataFrame) -> DataFrame:
             .select("order_id", F.col("position").cast("int"), kind.alias("kind"),
                     d["code"].alias("code"), to_currency(value["amount"]).alias("amount"),
                     value["currencyCode"].alias("currency"),
-                    value["percentage"].alias("percentage")))
+                    value["percentage"].try_cast("double").alias("percentage")))
 
 
 def order_line_items(orders: DataFrame) -> DataFrame:
@@ -215,10 +214,11 @@ def net_order_lines(orders: DataFrame, catalog: DataFrame, start: dt.datetime =
     """
     live = created_since(orders, start).where(F.col("cancelled_at").isNull())
     discounts = F.coalesce(F.col("node.discountApplications.edges"), F.array().cast(_DISCOUNT_EDGES))
-    pct = F.least(F.lit(100).cast("decimal(20,4)"), F.aggregate(
-        discounts, F.lit(0).cast("decimal(20,4)"),
-        lambda acc, d: (acc + F.coalesce(d["node"]["value"]["percentage"].cast("decimal(20,4)"),
-                                         F.lit(0).cast("decimal(20,4)"))).cast("decimal(20,4)")))
+    share_type = "decimal(20,10)"
+    pct = F.least(F.lit(100).cast(share_type), F.aggregate(
+        discounts, F.lit(0).cast(share_type),
+        lambda acc, d: (acc + F.coalesce(d["node"]["value"]["percentage"].try_cast(share_type),
+                                         F.lit(0).cast(share_type))).cast(share_type)))
     fixed = F.aggregate(
         discounts, _money(0),
         lambda acc, d: (acc + F.when(d["node"]["value"]["percentage"].isNull(),
@@ -245,7 +245,7 @@ def net_order_lines(orders: DataFrame, catalog: DataFrame, start: dt.datetime =
                    ((F.col("fixed") * F.col("gross")).cast("decimal(30,8)")
                     / F.col("order_gross").cast("decimal(20,4)")).cast(exact)
                    ).otherwise(F.lit(0).cast(exact))
-    pct_part = ((F.col("gross").cast("decimal(24,4)") * F.col("pct").cast("decimal(10,4)")).cast("decimal(34,8)")
+    pct_part = (F.col("gross").cast("decimal(18,4)") * F.col("pct").cast("decimal(13,10)")
                 * F.lit(0.01).cast("decimal(3,2)")).cast(exact)
     remaining = (F.col("gross").cast(exact) - pct_part - share).cast(exact)
     net = F.greatest(F.lit(0).cast(exact), remaining).cast(SUM)
@@ -261,15 +261,13 @@ def net_order_lines(orders: DataFrame, catalog: DataFrame, start: dt.datetime =
 def shop_payments(orders: DataFrame) -> DataFrame:
     """Live euro orders of known customers, shaped like payment rows.
 
-    ``row_id`` is the 1-based rank of the order id; the date is already a
-    wall time, and the e-mail is normalised as in the payment cleaning.
+    There is no ``row_id``; the date is already a wall time, and the e-mail is
+    normalised as in the payment cleaning.
     """
     live = orders.where(~F.col("cancelled") & (F.col("currency") == "EUR")
                         & F.col("customer_email").isNotNull())
-    ranked = with_global_position(live.select("id", "customer_email", "created_at", "total_amount"),
-                                  ["id"], name="_pos")
-    return ranked.select(
-        (F.col("_pos") + 1).alias("row_id"),
+    return live.select(
+        F.lit(None).cast("long").alias("row_id"),
         normalize_email("customer_email").alias("email"),
         F.col("created_at").alias("purchased_at"),
         F.col("total_amount").alias("amount"),

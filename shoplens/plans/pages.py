@@ -32,11 +32,14 @@ PAGE_KEY = ("extract_id", "page_no")
 def decode_pages(pages: DataFrame, source: str) -> DataFrame:
     """Parse every body; add ``doc``, ``connection`` (data.<source>) and ``good``.
 
-    ``good`` means the body parses and carries ``data.<source>``.
+    ``good`` means the body is JSON and carries ``data.<source>``.  A field of an
+    unexpected type is null, and the rest of its page stays.  The parsed body leaves a
+    generator, so filters and projections above read it instead of parsing again.
     """
     doc = F.from_json("body", _SCHEMAS[source], {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    out = pages.withColumn("doc", doc)
-    parsed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull()
+    out = pages.select("*", F.explode(F.array(doc)).alias("doc"))
+    whole = F.col(f"doc.{CORRUPT_FIELD}").isNull() | F.try_parse_json("body").isNotNull()
+    parsed = F.col("doc").isNotNull() & whole
     connection = F.col("doc.data").getField(source)
     return (out.withColumn("parsed", F.col("body").isNotNull() & parsed)
             .withColumn("connection", F.when(F.col("parsed"), connection))
@@ -62,11 +65,11 @@ def bad_responses(decoded: DataFrame, source: str) -> DataFrame:
     """
     page = Window.partitionBy(*PAGE_KEY)
     last_good = F.max(F.when(F.col("good"), F.col("fetched_at"))).over(page)
-    return (decoded.select(*PAGE_KEY, "fetched_at", "status_code", "body", "doc", "parsed", "good")
+    return (decoded.select(*PAGE_KEY, "fetched_at", "status_code", problem().alias("problem"), "good")
             .withColumn("last_good", last_good)
             .where(~F.col("good"))
             .select(F.lit(source).alias("source"), "extract_id", "page_no", "fetched_at",
-                    "status_code", problem().alias("problem"),
+                    "status_code", "problem",
                     F.coalesce(F.col("last_good") > F.col("fetched_at"), F.lit(False)).alias("refetched")))
 
 

@@ -24,8 +24,7 @@ def monetary_bins(customers: DataFrame) -> DataFrame:
     """
     spark = customers.sparkSession
     k, edges = cust.monetary_edges(customers)
-    scored = cust.score_customers(customers)
-    per_score = scored.groupBy(F.col("m_score").alias("bin")).agg(
+    per_score = customers.groupBy(cust.monetary_score(k, edges).alias("bin")).agg(
         F.count(F.lit(1)).alias("customers"))
     rows = [(i, float(e), k) for i, e in enumerate(edges)]
     frame = spark.createDataFrame(rows, "bin int, edge double, k int")
@@ -93,9 +92,9 @@ def segment_migration(tx: DataFrame, cutoff: dt.datetime = dt.datetime(2025, 1,
     """Segment at an earlier cut-off against segment on all rows, per customer pair."""
     normalised = cust.normalize_payments(tx)
     before = normalised.where(F.col("purchased_at") < wall_time(cutoff))
-    earlier = cust.customer_profile(cust.trim_outliers(
+    earlier = cust.rfm_scores(cust.trim_outliers(
         cust.drop_incomplete(before), cust.payment_quantile(cust.drop_incomplete(before))[0]))
-    later = cust.customer_profile(cust.clean_payments(tx))
+    later = cust.rfm_scores(cust.clean_payments(tx))
     pairs = (earlier.select("email", F.col("rfm_segment").alias("segment_before"))
              .join(later.select("email", F.col("rfm_segment").alias("segment_after")),
                    "email", "full_outer"))

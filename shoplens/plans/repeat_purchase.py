@@ -25,7 +25,6 @@ from shoplens.session import materialize
 
 DAY_SECONDS = 86400.0
 HORIZON_DAYS = 180
-SERIES_TERMS = 200
 _HALF_LOG_TWO_PI = 0.5 * math.log(2 * math.pi)
 
 
@@ -79,7 +78,7 @@ def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
 PARAMS = ("r", "alpha", "a", "b")
 
 
-def fit_bgnbd(summaries: DataFrame, max_steps: int = 30, tolerance: float = 1e-3,
+def fit_bgnbd(summaries: DataFrame, max_steps: int = 100, tolerance: float = 1e-3,
               h: float = 0.05) -> tuple[float, float, float, float]:
     """Maximum-likelihood (r, alpha, a, b) by Newton steps on a fitted quadratic.
 
@@ -145,11 +144,13 @@ def fit_bgnbd(summaries: DataFrame, max_steps: int = 30, tolerance: float = 1e-3
         center, f = center + step, trial_f
         if np.linalg.norm(step) < tolerance:
             break
+    else:
+        raise RuntimeError(f"the fit has not converged after {max_steps} steps")
     return tuple(float(math.exp(v)) for v in center)
 
 
-def _hyp2f1(a1: Column, b1: Column, c1: Column, z: Column, terms: int = SERIES_TERMS) -> Column:
-    """Gauss hypergeometric 2F1(a1, b1; c1; z) for 0 <= z < 1 by its power series."""
+def _hyp2f1(a1: Column, b1: Column, c1: Column, z: Column, terms: int) -> Column:
+    """Gauss hypergeometric 2F1(a1, b1; c1; z) for abs(z) < 1 by the first ``terms`` of its power series."""
     ks = F.sequence(F.lit(0), F.lit(terms - 1))
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
 
@@ -173,21 +174,20 @@ def predict(summaries: DataFrame, params: tuple[float, float, float, float],
     where |w| is not below 0.9.
     """
     r, alpha, a, b = params
+    a = a if abs(a - 1.0) > 1e-6 else 1.0 + 1e-6            # the formula has a limit at 1
     x, t_x, T = F.col("x"), F.col("t_x"), F.col("T")
     t = float(horizon_days)
+    # Terms shrink at least like the largest z of any customer; this many leave less than 1e-15.
+    terms = math.ceil(35.0 / -math.log(max(t / (alpha + t), 0.9))) + 50
     ratio = F.when(x > 0, F.lit(a) / F.greatest(x + b - 1.0, F.lit(1e-12))
                    * F.pow((T + alpha) / (t_x + alpha), x + r)).otherwise(F.lit(0.0))
     p_alive = 1.0 / (1.0 + ratio)
     z = F.lit(t) / (T + alpha + t)
     w = F.lit(-t) / (T + alpha)
-    plain = F.pow(1.0 - z, x + r) * _hyp2f1(x + r, x + b, x + a + b - 1.0, z)
-    pfaff = F.pow(1.0 - z, F.lit(r - b)) * _hyp2f1(F.lit(a + b - 1.0 - r), x + b, x + a + b - 1.0, w)
+    plain = F.pow(1.0 - z, x + r) * _hyp2f1(x + r, x + b, x + a + b - 1.0, z, terms)
+    pfaff = F.pow(1.0 - z, F.lit(r - b)) * _hyp2f1(F.lit(a + b - 1.0 - r), x + b, x + a + b - 1.0, w, terms)
     damped = F.when(F.abs(w) < 0.9, pfaff).otherwise(plain)
-    if a > 1.0:
-        lead = (x + a + b - 1.0) / (a - 1.0)
-        expected = lead * (1.0 - damped) / (1.0 + ratio)
-    else:
-        expected = F.lit(None).cast("double")
+    expected = (x + a + b - 1.0) / (a - 1.0) * (1.0 - damped) / (1.0 + ratio)
     return summaries.withColumns({"p_alive": p_alive, "expected_purchases": expected})
 
 

@@ -8,7 +8,9 @@ and tables are written under ``spark.shoplens.tables.dir`` (falling back to
 
 from __future__ import annotations
 
+import atexit
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -67,15 +70,40 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for intermediate tables that several later steps scan: the work
+    The table is removed when the program ends.  Used for intermediate tables that several later steps scan: the work
     before it runs once, later scans keep column pruning and predicate
     pushdown, and a lost executor never forces the upstream plan to rerun.
     """
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{unique_name(name)}"
-    df.write.mode("overwrite").parquet(path)
+    atexit.register(_remove, df.sparkSession, path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this program made, if its session still runs."""
+    if spark.sparkContext._jsc is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def new_version(root: str) -> str:
+    """A fresh folder for the next version of the table at ``root``; names sort by time."""
+    return f"{root}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version of a table, or None.
+
+    Spark marks a folder once all its files are in place, so a version that is being
+    written, or whose job failed, is never read.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/v-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    names = sorted(str(f.getPath().getParent().getName()) for f in found)
+    return f"{root}/{names[-1]}" if names else None
+
+
 def tables_root(spark: SparkSession) -> str:
     """Folder under which jobs write their output tables."""
     root = spark.conf.get(TABLES_DIR_CONF, None)

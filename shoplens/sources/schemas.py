@@ -62,7 +62,7 @@ DISCOUNT_NODE = T.StructType([
     T.StructField("value", T.StructType([
         T.StructField("amount", T.StringType()),
         T.StructField("currencyCode", T.StringType()),
-        T.StructField("percentage", T.DoubleType()),
+        T.StructField("percentage", T.StringType()),
     ])),
 ])
 

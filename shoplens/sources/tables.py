@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import reliable_checkpoint, table_path
+from shoplens.session import current_version, new_version
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 
 # Header names of the CRM's own export, mapped to the library's column names.
@@ -25,40 +25,40 @@ EXPORT_HEADERS = {
 }
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the session can run at once.
+# Text stays as it is: edge spaces, empty values beside nulls, quotes and line breaks.
+CSV_OPTIONS = {"header": True, "nullValue": "\\N", "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    A large input arrives as many files and is scanned in parallel anyway; a
-    small table stored as one row group would otherwise be parsed in a single
-    task.  The check reads only the planned partition count.  Hashing on a
-    key (rather than round-robin) needs no sort to stay deterministic on retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+
+def decimal_text(column: str) -> Column:
+    """Money as the export writes it (``1.234,50`` or ``12,50``; ``12.50`` too) as text with a decimal point."""
+    text = F.trim(column)
+    return F.when(text.contains(","), F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
+                  ).otherwise(text)
 
 
 def read_payments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan the payment export with its explicit schema.
 
     ``fmt="parquet"`` reads a table already under the library's column names.
-    ``fmt="csv"`` reads the CRM's own export (header row, German headers,
-    ``row_id`` column first) and maps the headers to ours.
+    ``fmt="csv"`` reads the CRM's own export (header row, German headers, decimal
+    commas) and maps the headers to ours.  A column that the export lacks is null;
+    without ``row_id``, equal dates are told apart by order id and then by value.
     """
     if fmt == "parquet":
-        return spread(spark.read.schema(PAYMENTS_SCHEMA).parquet(path), "row_id")
+        return spark.read.schema(PAYMENTS_SCHEMA).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        renamed = raw.withColumnsRenamed({k: v for k, v in EXPORT_HEADERS.items() if k in raw.columns})
-        return spread(renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PAYMENTS_SCHEMA]),
-                      "row_id")
+        raw = spark.read.options(**CSV_OPTIONS | {"nullValue": ""}).csv(path)
+        named = raw.withColumnsRenamed({k: v for k, v in EXPORT_HEADERS.items() if k in raw.columns})
+        text = {c: decimal_text(c) if c == "amount" else F.col(c) for c in named.columns}
+        return named.select(*[text.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name)
+                              for f in PAYMENTS_SCHEMA])
     raise ValueError(f"unsupported payment export format {fmt!r}")
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Scan a landing table of shop responses (one row per landed response)."""
-    return spread(spark.read.schema(PAGES_SCHEMA).parquet(path), "extract_id", "page_no")
+    return spark.read.schema(PAGES_SCHEMA).parquet(path)
 
 
 def union_pages(*frames: DataFrame) -> DataFrame:
@@ -77,26 +77,35 @@ def union_pages(*frames: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (CSV gets a header row)."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new folder ``path`` (CSV gets a header row)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
-def save_and_read(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the named output table with ``df`` and return the table as written."""
-    spark = df.sparkSession
-    path = table_path(spark, name)
+def save_and_read(df: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the next version of the table at ``root`` and return it as written.
+
+    Versions are never changed, so results read from an older one stay readable and
+    jobs may run at the same time; the newest complete version is the current one.
+    """
+    spark, path = df.sparkSession, new_version(root)
     write_table(df, path, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).schema(df.schema).csv(path)
+        return spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(path)
     return spark.read.format(fmt).load(path)
 
 
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of the Parquet table at ``root``, or None before its first."""
+    path = current_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
+
+
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or None when it has not been written yet."""
     try:
@@ -105,14 +114,3 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-
-
-def merge_by_key(new_state: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``new_state`` that was derived from it.
-
-    ``new_state`` usually reads the old table, so it is checkpointed first:
-    the overwrite then never deletes files the plan still has to read.
-    """
-    frozen = reliable_checkpoint(new_state)
-    write_table(frozen, path)
-    return frozen.sparkSession.read.parquet(path)

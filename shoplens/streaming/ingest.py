@@ -59,13 +59,14 @@ def run_stream(spark: SparkSession, landing_dir: str, file_glob: str, schema: T.
                files_per_batch: int | None = None, once: bool = True):
     """Start a file stream over ``landing_dir`` and hand each micro-batch to ``handle``.
 
+    ``file_glob`` names files in it, or folders of part files.
     ``once=True`` processes what has landed and stops (``availableNow``);
     otherwise the query keeps running and is returned.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(landing_dir).writeStream.foreachBatch(handle)
+    writer = (reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}").writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if once:
         query = writer.trigger(availableNow=True).start()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shoplens.plans import customers as cust
 from shoplens.sources.schemas import PAYMENTS_SCHEMA
 
@@ -81,7 +83,9 @@ def test_repeated_rows_count_each_time(spark):
 
 
 def test_frequency_score_small_cases(spark):
-    df = spark.range(6).selectExpr("id + 1 as rank")
-    scored = df.select(
-        cust.frequency_score("rank", 6).alias("f")).collect()
-    assert [r.f for r in scored] == [1, 1, 2, 3, 4, 4]
+    df = spark.range(6).selectExpr("concat('c', id) as email", "id + 1 as frequency", "1 as recency",
+                                   "cast(id as decimal(29,4)) as monetary")
+    assert [r.f_score for r in cust.score_customers(df).orderBy("email").collect()] == [1, 1, 2, 3, 4, 4]
+    ties = df.withColumn("frequency", F.lit(1).cast("long"))
+    assert [r.f_score for r in cust.score_customers(ties).orderBy("email").collect()] == [1, 1, 2, 3, 4, 4]
+    assert [r.f_score for r in cust.score_customers(df.limit(1)).collect()] == [1]
