@@ -77,6 +77,7 @@ def deficit_rounds(totals: list[int], weights: list[float], size: int) -> list[R
         runs.append(Run(window, windows, tuple((np.array(totals) - left).tolist()), tuple(quota.tolist())))
         left -= windows * quota
         owed = np.where(left > 0, np.clip(owed + windows * (ideal - quota), -size, size), 0)
+        owed -= np.where(left > 0, owed.sum() / max(1, (left > 0).sum()), 0)      # what an empty queue left unpaid
         window += windows
     return runs
 
@@ -162,9 +163,9 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
                     rows.append((doc.as_py(), start, length, zlib.crc32(data[4 * start:4 * (start + length)]), total,
                                  *divmod(place, mix.sequence), queue))
                 at[queue] = position + total
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                                              "offset", "queue"]).cast(schema)
+            columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)],
+                                             schema=schema)
 
     schema = pa.schema([(c.split()[0], pa.int32() if c.endswith("int") else pa.int64()) for c in PIECES.split(", ")])
     return placed.mapInArrow(run, PIECES)

@@ -94,6 +94,8 @@ def _repeated_lines(block: Block) -> np.ndarray:
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.union1d(block.offsets[:-1], breaks + 1)
     starts = starts[starts < len(block.data)]
+    if not len(starts):
+        return np.zeros(len(block), dtype=np.int64)
     text = np.searchsorted(block.offsets, starts, side="right") - 1
     stops = np.append(starts[1:], len(block.data))
     ends = stops - (block.data[stops - 1] == 0x0A)

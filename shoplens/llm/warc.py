@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     archive in it.  ``folder`` is any place that all executors reach.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    known = with_revisits(pages.where(F.col(id_col).isNotNull()), id_col, html_col)
+    known = with_revisits(pages.where(F.col(id_col).isNotNull()).select(id_col, url_col, html_col), id_col, html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
