@@ -23,7 +23,8 @@ _RECORDS = ("page_id long, record_type string, url string, payload_bytes long, p
             "refers_to long, intact boolean")
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder or file that Spark names, and its path there."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
@@ -76,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     known = with_revisits(pages.where(F.col(id_col).isNotNull()).select(id_col, url_col, html_col), id_col, html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = open_store(folder)
         out, name, count, size = None, "", 0, 0
 
         def closed() -> pa.RecordBatch:
@@ -151,7 +152,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p.as_py() for batch in batches for p in batch.column(0)):
-            store, name = _store(path)
+            store, name = open_store(path)
             rows = []
             with store.open_input_stream(name, compression=None) as stream:
                 for member in _members(stream):

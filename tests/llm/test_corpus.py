@@ -184,12 +184,12 @@ def test_good_text_is_told_from_noise(spark):
     assert all(r.kept for r in perplexity.classify_quality(table(spark, texts), trusted.limit(0)).collect())
 
 
-def test_perplexity_is_the_same_from_shards(spark):
+def test_perplexity_is_the_same_from_parts(spark):
     texts = [" ".join(prose(i % 40)[:60] + prose(1000 + i)[:60]) for i in range(120)] + [None, "", "one"]
     docs = table(spark, texts).union(table(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
     trusted = spark.createDataFrame([(i,) for i in range(80)], "doc_id long")
     found = [{r.doc_id: (r.n_words, round(math.log(r.perplexity), 4)) for r in perplexity.classify_quality(
-        docs, trusted, model=perplexity.LanguageModel(common=common)).collect()} for common in (1_000_000, 50, 0)]
+        docs, trusted, model=perplexity.LanguageModel(part=part, held=held)).collect()} for part, held in ((10**6, 10**6), (50, 10**6), (50, 0))]
     assert len(found[0]) == 124 and found[0][120][0] == 0 and found[0][None][0] == 2
     for other in found[1:]:
         assert other.keys() == found[0].keys()
