@@ -9,11 +9,13 @@ the session's table folder (see ``shoplens.session.tables_root``).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import approximate as approx
-from shoplens.plans import catalog, kpis, models, orders, pages, repeat_purchase
+from shoplens.functions.columns import wall_time
+from shoplens.plans import catalog, kpis, models, orders, pages, people, repeat_purchase
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
@@ -88,6 +90,17 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_and_read(cust.customer_profile(clean), table_path(spark, "customer_profile", data_dir))
 
 
+def crm_export_profile(spark: SparkSession, export_path: str) -> DataFrame:
+    """Profile customers straight from the CRM's own CSV export and save the profile table."""
+    clean = cust.clean_payments(read_payments(spark, export_path, "csv"))
+    return save_and_read(cust.customer_profile(clean), table_path(spark, "crm_export_profile", export_path))
+
+
+def next_product_offer(spark: SparkSession, data_dir: str, cutoff: dt.datetime = people.DEFAULT_CUTOFF) -> DataFrame:
+    """Three products to offer each customer next, learned from purchases before ``cutoff``."""
+    return people.next_product_offer(clean_payments(spark, data_dir), cutoff)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue, mean CLV, churn rate and share per RFM segment."""
     return cust.segment_summary(cust.valued_customers(clean_payments(spark, data_dir)))
@@ -277,7 +290,7 @@ def order_discount_rows_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines(spark: SparkSession, data_dir: str,
                 start: dt.datetime = orders.DEFAULT_START) -> DataFrame:
     """Flatten current orders since ``start``, join the catalog, save the table."""
-    current = orders.created_since(orders.page_current_orders(_decoded_orders(spark, data_dir)), start)
+    current = orders.created_since(_current_orders(spark, data_dir), start)
     return save_and_read(orders.order_lines(current, _catalog(spark, data_dir)), table_path(spark, "order_lines", data_dir))
 
 
@@ -288,7 +301,7 @@ def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, data_dir: str, keep_product_type: bool = False) -> DataFrame:
-    current = orders.page_current_orders(_decoded_orders(spark, data_dir))
+    current = _current_orders(spark, data_dir)
     return orders.net_order_lines(current, _catalog(spark, data_dir),
                                   keep_product_type=keep_product_type)
 
@@ -362,11 +375,22 @@ def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.launch_cohorts(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launched products bought in the same order, and how much more often than by chance."""
+    return kpis.bought_together(materialize(_sales(spark, data_dir).select("order_id", "product_id"), "baskets"))
+
+
+def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each new variant's stock will last at its recent pace of sales."""
+    now = wall_time(catalog.last_fetch(_decoded_products(spark, data_dir)))
+    return kpis.stock_cover(_sales(spark, data_dir), _catalog(spark, data_dir), now)
+
+
 def launch_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the catalog and order-line tables, then save the dashboard table."""
     built = product_catalog(spark, data_dir)
     # Order pages are decoded once; order lines and the sales table read the result.
-    current = materialize(orders.page_current_orders(_decoded_orders(spark, data_dir)), "current-orders")
+    current = materialize(_current_orders(spark, data_dir), "current-orders")
     save_and_read(orders.order_lines(orders.created_since(current), built), table_path(spark, "order_lines", data_dir))
     sales = orders.net_order_lines(current, built)
     return save_and_read(kpis.launch_dashboard(sales, built), table_path(spark, "launch_dashboard", data_dir))
@@ -395,6 +419,23 @@ def segment_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.segment_order_revenue(_current_orders(spark, data_dir), profile)
 
 
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person across CRM and shop, those that only one side knows too."""
+    return people.customer_360(cust.valued_customers(clean_payments(spark, data_dir)), _current_orders(spark, data_dir))
+
+
+def anonymized_payments(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Save payments and current orders with keys in the place of people; returns the payments.
+
+    The same ``secret`` gives the same keys in every run; without one, each run draws its own.
+    """
+    secret = secret or secrets.token_hex(32)
+    shop = _current_orders(spark, data_dir).select(*orders.LATEST_ORDER_COLUMNS)
+    save_and_read(people.anonymized(shop, secret, "customer_email"), table_path(spark, "anonymized_orders", data_dir))
+    return save_and_read(people.anonymized(_payments(spark, data_dir), secret),
+                         table_path(spark, "anonymized_payments", data_dir))
+
+
 # ------------------------------------------------------------ continuous jobs
 
 def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:

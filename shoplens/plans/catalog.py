@@ -75,6 +75,13 @@ def latest_run_variants(decoded: DataFrame) -> DataFrame:
     return run_states(decoded).join(F.broadcast(newest), "extract_id", "left_semi")
 
 
+def last_fetch(decoded: DataFrame) -> dt.datetime | None:
+    """When the newest run's latest good response arrived, as UTC wall time."""
+    newest = runs_by_recency(decoded).where("run_rank = 1").select("extract_id")
+    at = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    return decoded.where("good").join(F.broadcast(newest), "extract_id", "left_semi").agg(F.max(at)).first()[0]
+
+
 def published_in_year(catalog: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Keep variants of products published in ``as_of``'s calendar year; null drops."""
     start = dt.datetime(as_of.year, 1, 1)

@@ -187,21 +187,25 @@ def sell_through(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def launch_cohorts(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per launch month: products launched, products selling in 30 days, net in 90 days.
 
-    Currency rows count the month's products that sold in that currency; the
-    row with a null currency counts all of the month's products.
+    Currency rows count the month's products that sold in that currency.  Every month
+    has one row with a null currency: it counts all of the month's products, and its
+    other measures cover lines without a currency.
     """
     products = product_stock(catalog).select(
         "product_id", F.trunc(F.to_date("published_at"), "month").alias("launch_month"))
-    per_cur = (sales.join(products, "product_id")
-               .groupBy("launch_month", "currency").agg(
-                   F.count_distinct("product_id").alias("launched"),
-                   F.count_distinct(F.when(_within(30), F.col("product_id"))).alias("selling_30"),
-                   _dsum(F.when(_within(90), F.col("net"))).alias("net_90")))
-    all_rows = products.groupBy("launch_month").agg(
-        F.count(F.lit(1)).alias("launched")).select(
-        "launch_month", F.lit(None).cast("string").alias("currency"), "launched",
+    sold = (sales.join(products, "product_id")
+            .groupBy("launch_month", "currency").agg(
+                F.count_distinct("product_id").alias("launched"),
+                F.count_distinct(F.when(_within(30), F.col("product_id"))).alias("selling_30"),
+                _dsum(F.when(_within(90), F.col("net"))).alias("net_90")))
+    launched = products.groupBy("launch_month").agg(
+        F.lit(None).cast("string").alias("currency"), F.count(F.lit(1)).alias("launched"),
         F.lit(0).cast("long").alias("selling_30"), F.lit(0).cast(SUM).alias("net_90"))
-    return per_cur.select("launch_month", "currency", "launched", "selling_30", "net_90").unionByName(all_rows)
+    without = sold.where("currency is null").withColumn("launched", F.lit(0).cast("long"))
+    whole = launched.unionByName(without).groupBy("launch_month", "currency").agg(
+        F.sum("launched").alias("launched"), F.sum("selling_30").alias("selling_30"),
+        F.sum("net_90").cast(SUM).alias("net_90"))
+    return sold.where("currency is not null").unionByName(whole)
 
 
 def launch_dashboard(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -266,3 +270,44 @@ def segment_order_revenue(orders: DataFrame, profile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct(matched).alias("customers"),
         F.sum("total_amount").cast(SUM).alias("revenue"))
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with their lift over chance.
+
+    Orders are reduced to their distinct products first; an order holds at most as many as
+    it has lines, so pairs grow with the lines and not with the popularity of a product.
+    """
+    baskets = sales.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    each = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    first = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    later = F.expr("slice(products, at + 2, size(products))")
+    pairs = (first.select("product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    total = baskets.agg(F.count(F.lit(1)).alias("_all"))
+    lift = F.col("orders_together").cast("double") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (pairs.join(each.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(each.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .crossJoin(total)
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def stock_cover(sales: DataFrame, catalog: DataFrame, now: Column, days: int = 30) -> DataFrame:
+    """Days that each catalog variant's stock lasts at its pace of the last ``days`` days before ``now``.
+
+    A variant published later than that is judged by its own days on sale, one at least.
+    ``days_left`` is null where the stock is unknown or nothing sold.
+    """
+    age = F.timestamp_diff("DAY", F.col("published_at"), now)
+    variants = catalog.select("variant_id", "product_id", "sku", F.col("inventory_quantity").alias("stock"),
+                              F.greatest(F.lit(1), F.least(F.lit(days), age)).cast("int").alias("days_on_sale"))
+    recent = sales.where((F.col("created_at") < now) & (F.col("created_at") >= now - F.expr(f"interval {days} days")))
+    lines = recent.select("variant_id", "quantity", F.col("created_at").alias("sold_at"))
+    since = now - F.make_dt_interval(F.col("days_on_sale"))
+    sold = (lines.join(variants.select("variant_id", "days_on_sale"), "variant_id").where(F.col("sold_at") >= since)
+            .groupBy("variant_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("long").alias("q")))
+    units = F.coalesce("q", F.lit(0).cast("long"))
+    left = F.greatest(F.col("stock"), F.lit(0)).cast("double") * F.col("days_on_sale") / F.col("units_sold")
+    return (variants.join(sold, "variant_id", "left").withColumn("units_sold", units)
+            .select("variant_id", "product_id", "sku", "stock", "days_on_sale", "units_sold",
+                    F.when(F.col("stock").isNotNull() & (F.col("units_sold") != 0), left).alias("days_left")))

@@ -7,18 +7,17 @@ Independent single-node statements of what ``shoplens.plans.orders`` and
 from shoplens.plans.customers_sql import _SCORED
 from shoplens.plans.pages_sql import _LATEST_RUN_VARIANTS
 
-# Orders as the order-lines job sees them: per page its latest good response,
-# per order id its latest fetch, created since 2025-01-01, not cancelled.
+# Orders as the order-lines job sees them: per order id its latest fetch over all good
+# responses, created since 2025-01-01, not cancelled.
 _SALES = _LATEST_RUN_VARIANTS + r""",
 o_good AS (
-    SELECT extract_id, page_no, fetched_at, json_extract(body, '$.data.orders.edges') AS edges,
-           row_number() OVER (PARTITION BY extract_id, page_no ORDER BY fetched_at DESC) AS pk
+    SELECT extract_id, page_no, fetched_at, json_extract(body, '$.data.orders.edges') AS edges
     FROM order_pages
     WHERE CASE WHEN json_valid(body) THEN json_type(json_extract(body, '$.data.orders')) = 'OBJECT' END
 ),
 o_slots AS (
     SELECT fetched_at, edges, unnest(range(coalesce(json_array_length(edges), 0)::BIGINT)) AS pos
-    FROM o_good WHERE pk = 1
+    FROM o_good
 ),
 o_nodes AS (
     SELECT fetched_at, json_extract(edges, '$[' || pos || '].node') AS node FROM o_slots

@@ -27,7 +27,7 @@ from shoplens.functions.columns import (
     to_whole_number,
     total_quantity,
 )
-from shoplens.plans.pages import latest_good_pages, order_header, order_nodes
+from shoplens.plans.pages import order_header, order_nodes
 from shoplens.sources.schemas import DISCOUNT_NODE, LINE_ITEM_NODE
 
 DEFAULT_START = dt.datetime(2025, 1, 1)
@@ -82,15 +82,10 @@ def merge_orders(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 def latest_orders_from_pages(decoded: DataFrame) -> DataFrame:
-    """Current orders over every good response as landed."""
+    """Current orders over every good response; a re-fetched page that lacks an order does not remove it."""
     return current_orders(order_versions(order_nodes(decoded.where("good"))))
 
 
-def page_current_orders(decoded: DataFrame) -> DataFrame:
-    """Current orders over the latest good response of each page (the order-lines base)."""
-    return current_orders(order_versions(order_nodes(latest_good_pages(decoded))))
-
-
 def created_since(orders: DataFrame, start: dt.datetime = DEFAULT_START) -> DataFrame:
     return orders.where(F.col("created_at") >= wall_time(start))
 

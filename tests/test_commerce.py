@@ -102,7 +102,7 @@ def test_catalog_keeps_published_this_year(product_pages):
 
 
 def test_order_lines_shape(order_pages, product_pages):
-    current = orders.created_since(orders.page_current_orders(order_pages))
+    current = orders.created_since(orders.latest_orders_from_pages(order_pages))
     before = orders.discount_rows_check(current).agg({"rows": "sum"}).first()[0]
     assert before == 8
     lines = orders.order_lines(current, catalog.product_catalog(product_pages, AS_OF))
@@ -114,7 +114,7 @@ def test_order_lines_shape(order_pages, product_pages):
 
 def test_launch_measures(spark, order_pages, product_pages):
     cat = catalog.product_catalog(product_pages, AS_OF)
-    sales = orders.net_order_lines(orders.page_current_orders(order_pages), cat)
+    sales = orders.net_order_lines(orders.latest_orders_from_pages(order_pages), cat)
     margin = {r.product_id: r for r in kpis.gross_margin(sales).collect()}
     assert margin["P1"].net_revenue == Decimal("37.3750")
     assert margin["P1"].cogs == Decimal("18.0000")
@@ -141,7 +141,7 @@ def test_adding_a_discount_keeps_cost_and_units(spark, product_pages):
         o = [order("9", "2025-04-01T00:00:00Z", discounts, [line("TEA", 3, 5), line("MUG", 1, 10)])]
         dec = pages.decode_pages(landed(spark, [("x", 1, None, t, 200, body("orders", o, False, "c"))]),
                                  pages.ORDERS)
-        sales = orders.net_order_lines(orders.page_current_orders(dec), cat)
+        sales = orders.net_order_lines(orders.latest_orders_from_pages(dec), cat)
         c = sorted(tuple(r) for r in kpis.cost_of_goods_sold(sales).collect())
         q = sorted(tuple(r) for r in kpis.quantity_sold(sales).collect())
         n = sales.agg({"net": "sum"}).first()[0]

@@ -50,7 +50,7 @@ def test_percentages_keep_their_digits(spark):
     products = spark.createDataFrame([("v", "p", AT, Decimal("1"), "t", 1, "A")],
                                      "variant_id string, product_id string, published_at timestamp_ntz, "
                                      "cost_amount decimal(19,4), product_type string, inventory_quantity long, sku string")
-    current = orders.page_current_orders(landed(spark, body(order(33.333333))))
+    current = orders.latest_orders_from_pages(landed(spark, body(order(33.333333))))
     assert orders.net_order_lines(current, products).first()["net"] == Decimal("6666.6667")
 
 

@@ -40,7 +40,7 @@ def test_shop_rfm_scores_each_live_euro_customer_once(spark):
 def test_row_count_law_before_the_product_join(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     decoded = pages.decode_pages(read_pages(spark, os.path.join(data_dir, "order_pages.parquet")), pages.ORDERS)
-    current = orders.created_since(orders.page_current_orders(decoded))
+    current = orders.created_since(orders.latest_orders_from_pages(decoded))
     expected = orders.discount_rows_check(current).agg(F.sum("rows")).first()[0]
     exploded = (current.select("id", F.posexplode_outer("node.discountApplications.edges"))
                 .join(current.select("id", F.posexplode_outer("node.lineItems.edges").alias("lp", "lc")), "id"))
