@@ -70,9 +70,9 @@ def runs_by_recency(decoded: DataFrame) -> DataFrame:
 
 
 def latest_run_variants(decoded: DataFrame) -> DataFrame:
-    """All variants of the newest run, without the publication filter."""
+    """All variants of the newest run, without the publication filter; older runs are dropped before variants are listed."""
     newest = runs_by_recency(decoded).where("run_rank = 1").select("extract_id")
-    return run_states(decoded).join(F.broadcast(newest), "extract_id", "left_semi")
+    return run_states(decoded.join(F.broadcast(newest), "extract_id", "left_semi"))
 
 
 def last_fetch(decoded: DataFrame) -> dt.datetime | None:

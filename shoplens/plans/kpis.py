@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import normalize_email
+from shoplens.session import materialize
 
 SUM = T.DecimalType(38, 4)
 HORIZONS = (30, 60, 90)
@@ -155,7 +156,7 @@ def top_selling_skus(sales: DataFrame, catalog_skus: DataFrame, k: int = 20) ->
     per_sku = sales.groupBy("sku").agg(
         F.sum("total_quantity").cast("long").alias("quantity_sold"),
         F.sum("net").cast(SUM).alias("net_revenue"))
-    top = per_sku.orderBy(F.col("quantity_sold").desc_nulls_last(), F.col("sku").asc()).limit(k)
+    top = materialize(per_sku.orderBy(F.col("quantity_sold").desc_nulls_last(), F.col("sku").asc()).limit(k), "top-skus")
     w = Window.orderBy(F.col("quantity_sold").desc_nulls_last(), F.col("sku").asc())
     # Only the k chosen SKUs' stock is joined, so the small side is bounded by k.
     stock = (catalog_skus.select("sku", F.col("inventory_quantity").alias("stock"))
