@@ -184,6 +184,17 @@ def test_good_text_is_told_from_noise(spark):
     assert all(r.kept for r in perplexity.classify_quality(table(spark, texts), trusted.limit(0)).collect())
 
 
+def test_every_trusted_document_teaches(spark):
+    ids = spark.range(300_000).withColumnRenamed("id", "doc_id")
+    last = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(60).collect()]
+    rare = " ".join(prose(1, 40))
+    text = F.when(F.col("doc_id").isin(last), rare).when(F.col("doc_id") < 0, " ".join(prose(2, 40))).otherwise("a b c")
+    docs = ids.union(spark.createDataFrame([(-1,)], "doc_id long")).select("doc_id", text.alias("text"), F.lit("en").alias("lang"))
+    scores = {r.doc_id: r.perplexity for r in perplexity.classify_quality(docs, ids).where(
+        F.col("doc_id").isin([-1, *last])).collect()}
+    assert len(scores) == 61 and max(scores[i] for i in last) < scores[-1] / 10
+
+
 def test_perplexity_is_the_same_from_parts(spark):
     texts = [" ".join(prose(i % 40)[:60] + prose(1000 + i)[:60]) for i in range(120)] + [None, "", "one"]
     docs = table(spark, texts).union(table(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
