@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tokens import encode, vocabulary_folder
@@ -24,8 +24,9 @@ class Mixture:
 
     A window is ``window`` sequences of ``sequence`` tokens.  Each window takes its
     share from every source queue: ``targets`` (source to weight), or the sources' own
-    shares of all tokens where it is None.  The ``queues`` largest sources have a queue
-    each, and all others share one more.
+    shares of all tokens where it is None.  Sources named in ``targets`` and the ``queues``
+    largest others have a queue each.  All the rest share one more, in which each source
+    takes turns of up to a sequence, spread evenly over the queue.
     """
 
     sequence: int = 2048
@@ -115,6 +116,31 @@ def tokenized(docs: DataFrame, id_col: str, text_col: str, source: Column, folde
                        F.col(text_col).alias("text")).mapInArrow(run, "doc_id long, source string, ids binary")
 
 
+def _turns(docs: DataFrame, total: int, mix: Mixture) -> DataFrame:
+    """Places of documents in the queue that sources share: ``row`` and ``spots`` (``start``, ``at``, ``length``).
+
+    ``docs`` has ``row``, ``source`` and ``n`` (tokens), ``total`` in all.  A turn comes when its
+    source has paid the same share of its tokens as the queue, so at any point each source is
+    less than one turn from its quota.  A source's hash shifts its turns, or all
+    sources with a single document would meet in one place.
+    """
+    source, so_far = Window.partitionBy("source"), (Window.unboundedPreceding, Window.currentRow)
+    paid = docs.select("*", F.sum("n").over(source).alias("all"),
+                       (F.sum("n").over(source.orderBy("row").rowsBetween(*so_far)) - F.col("n")).alias("before"))
+    turns = paid.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(mix.sequence).cast("long"))
+                                       ).alias("start")).withColumn("length", F.least(F.col("n") - F.col("start"), F.lit(mix.sequence)))
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    due = (F.col("before") + F.col("start") + shift * F.col("length")) / F.col("all")
+    slices = min(4096, total // mix.sequence + 1)        # parts of the queue that are put in order on their own
+    turns = turns.select("row", "start", "length", due.alias("due"), F.floor(due * slices).alias("slice"))
+    sizes = turns.groupBy("slice").agg(F.sum("length").alias("size"))
+    ahead = sizes.select("slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("size")).alias("ahead"))
+    order = Window.partitionBy("slice").orderBy("due", "row", "start").rowsBetween(*so_far)
+    at = F.col("ahead") + F.sum("length").over(order) - F.col("length")
+    return turns.join(ahead, "slice").select("row", F.struct("start", at.alias("at"), "length").alias("spot")).groupBy(
+        "row").agg(F.collect_list("spot").alias("spots"))
+
+
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str | None = "source",
          mix: Mixture = Mixture(), folder: str | None = None) -> DataFrame:
     """Pack all documents into sequences; one row per piece of a document.
@@ -127,20 +153,23 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
     and rows without an id too.
 
     Each partition is tokenized once and checkpointed.  A table of tokens by partition
-    and queue (at most 64 numbers for each partition) says where a partition starts in
+    and queue (one number for each queue of a partition) says where a partition starts in
     every queue, and the rounds say which window takes which tokens.  Partitions then
     cut their documents on their own: deficits carry over windows and partitions, yet
-    no token is shuffled or sorted.
+    no token is sorted, and only those of sources without a queue of their own are shuffled.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit("")) if source_col else F.lit("")
     ids = reliable_checkpoint(tokenized(docs, id_col, text_col, source, vocabulary_folder(folder), mix))
     size = F.octet_length("ids") / 4
-    largest = ids.groupBy("source").agg(F.sum(size).alias("n")).orderBy(F.desc("n"), "source").limit(mix.queues)
+    targets = mix.targets or {}
+    largest = ids.groupBy("source").agg(F.sum(size).alias("n")).orderBy(
+        F.col("source").isin(list(targets)).desc(), F.desc("n"), "source").limit(mix.queues + len(targets))
     number = {row["source"]: i for i, row in enumerate(largest.collect())}
     rest = len(number)
     queue = F.coalesce(F.create_map(*[F.lit(x) for item in number.items() for x in item])[F.col("source")],
                        F.lit(rest)) if number else F.lit(rest)
-    placed = ids.select("doc_id", queue.cast("int").alias("queue"), "ids", F.spark_partition_id().alias("part"))
+    placed = ids.select("doc_id", queue.cast("int").alias("queue"), "ids", F.spark_partition_id().alias("part"),
+                        "source", F.monotonically_increasing_id().alias("row"))
     sizes = placed.groupBy("part", "queue").agg(F.sum(size).cast("long").alias("n")).collect()
 
     totals, starts = [0] * (rest + 1), {}
@@ -149,6 +178,12 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         totals[row["queue"]] += row["n"]
     weights = ([float(mix.targets.get(s, 0)) for s in number] + [0.0]) if mix.targets else totals
     runs = deficit_rounds(totals, weights, mix.window * mix.sequence)
+    columns = ["doc_id", "queue", "ids", "part", "spots"]
+    dealt = placed.withColumn("spots", F.lit(None).cast("array<struct<start:bigint,at:bigint,length:bigint>>")).select(columns)
+    if totals[rest]:
+        others = placed.where(F.col("queue") == rest)
+        turns = _turns(others.select("row", "source", size.cast("long").alias("n")), totals[rest], mix)
+        dealt = dealt.where(F.col("queue") != rest).union(others.join(turns, "row").select(columns))
     shared = docs.sparkSession.sparkContext.broadcast((starts, runs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,16 +191,20 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         at: dict[int, int] = {}
         for batch in batches:
             rows = []
-            for doc, queue, data, part in zip(*batch.columns, strict=True):
-                data, queue = data.as_buffer(), queue.as_py()
-                position, total = at.get(queue, begun[part.as_py(), queue]), data.size // 4
-                for start, length, place in _pieces(plan, queue, position, total, mix):
-                    rows.append((doc.as_py(), start, length, zlib.crc32(data[4 * start:4 * (start + length)]), total,
-                                 *divmod(place, mix.sequence), queue))
-                at[queue] = position + total
+            for doc, queue, data, part, spots in zip(*batch.columns, strict=True):
+                data, queue, spots = data.as_buffer(), queue.as_py(), spots.as_py()
+                total = data.size // 4
+                if spots is None:
+                    position = at.get(queue, begun[part.as_py(), queue])
+                    spots, at[queue] = [{"start": 0, "at": position, "length": total}], position + total
+                for spot in spots:
+                    for start, length, place in _pieces(plan, queue, spot["at"], spot["length"], mix):
+                        start += spot["start"]
+                        rows.append((doc.as_py(), start, length, zlib.crc32(data[4 * start:4 * (start + length)]), total,
+                                     *divmod(place, mix.sequence), queue))
             columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)],
                                              schema=schema)
 
     schema = pa.schema([(c.split()[0], pa.int32() if c.endswith("int") else pa.int64()) for c in PIECES.split(", ")])
-    return placed.mapInArrow(run, PIECES)
+    return dealt.mapInArrow(run, PIECES)

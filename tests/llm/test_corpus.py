@@ -150,6 +150,26 @@ def test_windows_hold_the_target_mixture():
     assert tuple(taken) == (700_000, 100_000, 200_001) and runs[0].quota == (500, 250, 250) and len(runs) < 12
 
 
+def test_sources_without_a_queue_keep_their_share(spark):
+    names = [f"site{i:02}" for i in range(12)]
+    docs = table(spark, [" ".join(prose(i, 60)) for i in range(240)], names).coalesce(1).sortWithinPartitions("source")
+    mix = packing.Mixture(sequence=64, window=32, queues=2)
+    rows = packing.pack(docs, mix=mix).collect()
+    sizes, half = defaultdict(int), defaultdict(int)
+    middle = max(r.sequence_id for r in rows) // 64 * 32
+    for r in rows:
+        sizes[r.doc_id % 12] += r.length
+        half[r.doc_id % 12] += r.length * (r.sequence_id < middle)
+    part = sum(half.values()) / sum(sizes.values())
+    assert len(sizes) == 12 and all(abs(half[s] - part * sizes[s]) < 3 * 64 for s in sizes)
+    places = sorted((r.sequence_id * 64 + r.offset, r.length) for r in rows)
+    assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:], strict=False))
+
+    aimed = packing.pack(docs, mix=packing.Mixture(sequence=64, window=32, queues=2, targets={"site07": 1.0})).collect()
+    last = max(r.sequence_id for r in aimed if r.doc_id % 12 == 7)
+    assert all(r.doc_id % 12 == 7 for r in aimed if r.sequence_id < last // 32 * 32)
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 80
     rows = [(5, "http://a/", page), (2, None, page), (9, "http://b/ c\r\nX: 1", page), (1, "u", "x"), (3, "u", "x"), (4, "u", None)]
