@@ -30,6 +30,7 @@ POLICY = (
 
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -43,6 +44,32 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.rlike(r"/\.{1,2}(?:/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The address, without query, that a link to ``target`` on the page ``base`` leads to.
+
+    ``target`` may be a whole URL, ``//host/path``, a path from the root or from the page's
+    folder, or only a query or fragment.  Null where it leads to no host (``mailto:``, say).
+    """
+    whole = target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://")
+    url = F.when(whole, target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+    place = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_replace(path_of(base), r"[^/]*$", "")
+    path = (F.when(place == "", path_of(base)).when(place.startswith("/"), place)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place)))
+    host = F.when(url.isNotNull(), host_of(url)).when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), host_of(base))
+    return F.when(host != "", F.concat(F.lit("http://"), host, _without_dots(
+        F.when(url.isNotNull(), path_of(url)).otherwise(path))))
+
+
 def _by_rule(host: Column, path: Column, policy: tuple[UrlRule, ...], value) -> Column:
     """``value`` of the longest rule that fits, or null."""
     longest = sorted(policy, key=lambda r: -len(r.host + r.path))
@@ -64,7 +91,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     The longest fitting rule decides.  A page without one takes the verdict of its
     aliases: pages that redirects (``redirects`` with columns ``source`` and ``target``),
     canonical links and page refreshes in the HTML, or the usual variants of an address
-    tie together, directly or through others.  One allowed alias allows the page;
+    tie together, directly or through others.  Targets may be relative to the page, or to
+    the ``<base>`` of its HTML.  One allowed alias allows the page;
     else one blocked alias blocks it; else ``default`` holds.  A null URL, or one
     without ``://``, has empty host and path, no rule and no alias.  Every row gives a row.
 
@@ -82,9 +110,13 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     if html_col:
         for pattern in (_CANONICAL, _REFRESH):
             target = F.regexp_extract(html_col, pattern, 1)
-            links.append(pages.select(F.col(url_col).alias("source"), target.alias("target")).where("target like '%://%'"))
+            found = pages.select(F.col(url_col).alias("source"), target.alias("target"),
+                                 F.regexp_extract(html_col, _BASE, 1).alias("base")).where("target <> ''")
+            base = F.when(F.col("base") == "", F.col("source")).otherwise(resolved(F.col("source"), F.col("base")))
+            found = found.select("source", "target", base.alias("base"))
+            links.append(found.select("source", resolved(F.col("base"), F.col("target")).alias("target")))
     if redirects is not None:
-        links.append(redirects.select("source", "target"))
+        links.append(redirects.select("source", resolved(F.col("source"), F.col("target")).alias("target")))
     edges = links[0]
     for link in links[1:]:
         edges = edges.union(link.select(*[F.when(host_of(F.col(c)) != "", F.concat(host_of(F.col(c)), path_of(F.col(c))))

@@ -256,6 +256,18 @@ def test_verdicts_reach_aliases(spark):
         6: ("example.com/en/", "block"), 7: ("net/es/", "block"), 8: (None, "allow"), 9: ("com/", "allow")}
 
 
+def test_relative_links_reach_aliases(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    links = [canonical.format("/es/a"), refresh.format("/es/a"), canonical.format("//shop.net/es/a"), canonical.format("../es/./a?q"),
+             '<base href="//shop.net/es/">' + refresh.format("a"), canonical.format("a"), canonical.format("mailto:a@shop.net/es/a")]
+    hosts = ["shop.net", "shop.net", "x.org", "shop.net", "y.org", "shop.net", "z.org"]
+    rows = [(i, f"http://{host}/old/{i}", link) for i, (host, link) in enumerate(zip(hosts, links, strict=True))]
+    rows += [(7, "http://shop.net/es/a", None), (8, "http://shop.net/moved", None)]
+    redirects = spark.createDataFrame([("http://shop.net/moved", "es/a")], "source string, target string")
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), redirects=redirects)
+    assert {r.page_id for r in found.collect() if r.verdict == "block"} == {0, 1, 2, 3, 4, 7, 8}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     item = " ".join(prose(900, 30))
     clean, folder = [" ".join(prose(i)) for i in range(100, 110)], tempfile.mkdtemp(prefix="run-", dir="/tmp")
