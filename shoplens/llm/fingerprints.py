@@ -35,7 +35,7 @@ def _uniform_pair(word: Column, salt: int) -> tuple[Column, Column]:
 
 
 def _draw(word: Column, weight: Column, slot: int) -> Column:
-    """The rank a at which a word of this weight enters a slot; the least one is drawn."""
+    """The rank a at which a word of this weight enters a slot, null without a weight; the least one is drawn."""
     v, w = _uniform_pair(word, 2 * slot)
     x, y = _uniform_pair(word, 2 * slot + 1)
     base = -F.ln(x * y) * v
@@ -57,7 +57,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text",
     words = texts.select(*[F.col(k).alias(n) for k, n in named.items()],
                          F.explode(F.split(F.coalesce(text_col, F.lit("")), SPACE)).alias("piece"))
     counts = words.groupBy(*named.values(), F.when(F.col("piece") != "", F.xxhash64("piece")).alias("word")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"))
+        F.count(F.lit(1)).cast("double").alias("n")).withColumn("n", F.when(F.col("word").isNotNull(), F.col("n")))
     drawn = counts.groupBy(*named.values()).agg(
         *[F.min(_draw(F.col("word"), F.col("n"), j)).alias(f"s{j}") for j in range(samples)])
     slots = [F.lpad(F.lower(F.hex(F.xxhash64(f"s{j}").bitwiseAND(0xFFFFFFFF))), 8, "0") for j in range(samples)]
@@ -70,6 +70,6 @@ def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
 
     Two empty fingerprints are alike, an empty one is unlike any other.
     """
-    same = sum(((F.substring(one, 8 * j + 1, 8) == F.substring(other, 8 * j + 1, 8)).cast("int")
-                for j in range(1, samples)), (F.substring(one, 1, 8) == F.substring(other, 1, 8)).cast("int"))
-    return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(same / F.lit(float(samples)))
+    same = F.filter(F.sequence(F.lit(0), F.lit(samples - 1)),
+                    lambda j: F.substring(one, 8 * j + 1, F.lit(8)) == F.substring(other, 8 * j + 1, F.lit(8)))
+    return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(F.size(same) / F.lit(float(samples)))
