@@ -6,7 +6,7 @@ inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 # spaces included.
 ACADEMY_GROUPS = ("Akademie1990", "AKADEMIE", "Akademie 3750")
 
-# Day-first text forms of the payment export, each with the shape of text it
-# applies to; a value is parsed only with the form whose shape it has.
-DAYFIRST_FORMATS = (
-    ("d.M.yyyy", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
-    ("d.M.yyyy H:mm", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}$"),
-    ("d.M.yyyy H:mm:ss", r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"),
-    ("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-)
+# Text forms of dates in the payment export: day first with dots or slashes, or year first.
+DATE_SHAPE = (r"^(?:[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}(?::[0-5][0-9])?)?"
+              r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+              r"|[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-5][0-9])?)$")
 
 # Segment labels in rule order (first match wins).
 SEGMENTS = (
@@ -70,31 +64,36 @@ def normalize_email(col: Column | str) -> Column:
     return F.lower(trim_unicode(col))
 
 
-def parse_dayfirst(col: Column | str, formats: Sequence[tuple[str, str]] = DAYFIRST_FORMATS) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_dayfirst(col: Column | str) -> Column:
     """Read day-first payment dates (``03.04.2024`` is 3 April) as ``timestamp_ntz``.
 
-    Each value is matched against the shapes of the fixed list of forms and
-    parsed with the one it has, so a value costs one parse attempt; impossible
-    dates such as ``31.02.2024`` and any other text give null.  The session
-    must run in UTC so that wall times pass through unchanged.
+    The numbers of a readable date are put together as a wall time, whatever the session's
+    zone; impossible dates such as ``31.02.2024`` and any other text give null.
     """
-    text = trim_unicode(col)
-    parsed = None
-    for fmt, shape in formats:
-        attempt = F.try_to_timestamp(text, F.lit(fmt))
-        parsed = (F.when(text.rlike(shape), attempt) if parsed is None
-                  else parsed.when(text.rlike(shape), attempt))
-    return parsed.cast("timestamp_ntz")
+    def wall(part: Column) -> Column:
+        number = [F.coalesce(F.get(part, F.lit(i)).cast("int"), F.lit(0)) for i in range(6)]
+        iso = F.length(part[0]) == 4
+        return F.try_make_timestamp_ntz(F.when(iso, number[0]).otherwise(number[2]), number[1],
+                                        F.when(iso, number[2]).otherwise(number[0]), *number[3:5],
+                                        number[5].cast("decimal(16,6)"))
+
+    return _with(trim_unicode(col), lambda text: F.when(text.rlike(DATE_SHAPE), _with(F.split(text, "[^0-9]"), wall)))
 
 
 def parse_api_timestamp(col: Column | str, tz: str = "UTC") -> Column:
     """ISO-8601 instant text (``Z`` or an offset) to the wall time in ``tz``.
 
-    The text is parsed as an instant first, so its offset is honoured; casting
-    ISO text straight to ``timestamp_ntz`` would drop it.
+    The wall time is counted from 1970 in UTC, so hours that the session's zone skips or
+    repeats stay apart.  Casting ISO text straight to ``timestamp_ntz`` would drop its offset.
     """
-    instant = F.try_to_timestamp(_c(col))
-    return F.convert_timezone(F.current_timezone(), F.lit(tz), instant.cast("timestamp_ntz"))
+    since = F.unix_micros(F.try_to_timestamp(_c(col))).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=since.cast("decimal(18,6)"))
+    return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def flag_product_group(col: Column | str, groups: Sequence[str] = ACADEMY_GROUPS) -> Column:

@@ -62,7 +62,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct global rank of every customer by order count, ties by e-mail."""
-    customers = cust.customer_table(clean_payments(spark, data_dir))
+    customers = cust.measured_customers(clean_payments(spark, data_dir))
     return cust.rank_by_frequency(customers.select("email", "frequency"))
 
 
@@ -118,7 +118,7 @@ def first_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monetary_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monetary bin edges behind the monetary score, with customers per bin."""
-    return reports.monetary_bins(cust.customer_table(clean_payments(spark, data_dir)))
+    return reports.monetary_bins(cust.measured_customers(clean_payments(spark, data_dir)))
 
 
 def email_variants(spark: SparkSession, data_dir: str) -> DataFrame:

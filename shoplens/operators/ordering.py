@@ -1,7 +1,7 @@
 """Global order without a single-partition window.
 
-``Window.orderBy`` with no partition key moves every row into one task.  These
-operators keep a total order distributed instead:
+``Window.orderBy`` with no partition key moves every row into one task.
+``with_global_position`` keeps a total order distributed instead:
 
 1. range-partition the rows on the order key and sort inside each partition;
 2. checkpoint that layout reliably, because range bounds are sampled and a
@@ -13,13 +13,18 @@ operators keep a total order distributed instead:
 
 Only per-partition summaries, bounded by the number of partitions, ever reach
 the driver or a broadcast.
+
+Where only a few places of the order are wanted (quantiles, score cuts), nothing is
+sorted.  Values are counted in coarse ranges, the range that holds a wanted place is
+counted again in finer ones, and so on until a range holds a single value.  Each step is
+one grouped count, combined before it is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from decimal import Decimal
+import os
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,103 +72,124 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str],
             .drop(_PID, "_local", "_offset"))
 
 
-def _to_float(value) -> float | None:
-    if value is None:
-        return None
-    if isinstance(value, Decimal):
-        return float(value)
-    return float(value)
+RANGES = 4096  # ranges that one step counts for each value sought
+LETTERS = 2    # characters by which one step tells texts apart
+
 
+def _holding(parts: Iterable[tuple[int, tuple]], places: Sequence[int]) -> dict[tuple, list[tuple[int, int]]]:
+    """The part that holds each place: ``parts`` are (size, part) in order.
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
-                    num_partitions: int | None = None) -> tuple[list[float | None], int]:
+    Gives (place, place within the part) for every part that holds any.
+    """
+    found: dict[tuple, list[tuple[int, int]]] = {}
+    left, before = sorted(places), 0
+    for size, part in parts:
+        while left and left[0] < before + size:
+            found.setdefault(part, []).append((left[0], left[0] - before))
+            left.pop(0)
+        before += size
+    if left:
+        raise ValueError(f"places {left} lie beyond the {before} values")
+    return found
+
+
+def values_at(df: DataFrame, measures: dict[str, Column | str], wanted: dict[str, Sequence[int]],
+              bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """The values at the wanted 0-based places of each measure's ascending non-null values.
+
+    ``bounds`` gives the least and greatest value of each measure.
+    """
+    names = list(measures)
+    values = [(F.col(c) if isinstance(c, str) else c).cast("double") for c in measures.values()]
+    found: dict[tuple[str, int], float] = {}
+    # (measure, least, greatest) of each open range, with (final place, place within the range)
+    open_ranges = {(i, *bounds[n]): [(p, p) for p in sorted(set(wanted[n]))] for i, n in enumerate(names) if wanted[n]}
+    while open_ranges:
+        cells = []
+        for g, (i, low, high) in enumerate(open_ranges):
+            if low == high:
+                found.update({(names[i], final): low for final, _ in open_ranges[(i, low, high)]})
+                continue
+            inside = (values[i] >= low) & (values[i] <= high)
+            step = F.floor((values[i] / 2 - low / 2) / (high / 2 - low / 2) * RANGES)
+            cells.append(F.when(inside, F.struct(F.lit(g).alias("g"), step.alias("step"), values[i].alias("v"))))
+        if not cells:
+            break
+        counts = (df.select(F.explode(F.array(*cells)).alias("c")).where("c is not null").groupBy("c.g", "c.step")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("c.v").alias("low"), F.max("c.v").alias("high")).collect())
+        narrower = {}
+        for g, ((i, low, high), places) in enumerate(open_ranges.items()):
+            if low == high:
+                continue
+            parts = sorted((r["step"], r["n"], r["low"], r["high"]) for r in counts if r["g"] == g)
+            final = {place: f for f, place in places}
+            for part, held in _holding([(n, (i, lo, hi)) for _, n, lo, hi in parts], list(final)).items():
+                narrower[part] = [(final[place], within) for place, within in held]
+        open_ranges = narrower
+    return found
+
+
+def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float]) -> tuple[list[float | None], int]:
     """Exact, linearly interpolated quantiles of one column; see ``exact_quantiles_by``."""
-    found, counts = exact_quantiles_by(df, {"v": (value, tuple(probs))}, num_partitions)
+    found, counts = exact_quantiles_by(df, {"v": (value, tuple(probs))})
     return found["v"], counts["v"]
 
 
-def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Sequence[float]]],
-                       num_partitions: int | None = None
+def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Sequence[float]]]
                        ) -> tuple[dict[str, list[float | None]], dict[str, int]]:
-    """Exact, linearly interpolated quantiles of several columns in one pass.
+    """Exact, linearly interpolated quantiles of several columns, and their numbers of non-null values.
 
     For each measure and ``p`` the result is ``v[lo] + (v[hi] - v[lo]) * frac``
     where ``v`` is the ascending list of the measure's non-null values with
-    repeats, ``pos = (n - 1) * p``, ``lo = floor(pos)``, ``hi = ceil(pos)``.
-
-    Rows are first reduced to (measure, value, count) triples with a map-side
-    combined aggregation, so a value that holds a third of all rows is one
-    triple.  The triples are range-partitioned; only the partitions holding a
-    wanted position are scanned with a running sum.  Returns the quantiles
-    and the number of non-null values per measure.
+    repeats, ``pos = (n - 1) * p``, ``lo = floor(pos)``, ``hi = ceil(pos)``.  A measure
+    without values has null quantiles.  ``df`` is scanned once for each narrowing step, so it
+    should be a stored table.
     """
-    names = list(measures)
-    cells = []
-    for i, name in enumerate(names):
-        col, _ = measures[name]
-        val = F.col(col) if isinstance(col, str) else col
-        cells.append(F.struct(F.lit(i).alias("_m"), val.cast("double").alias("_v")))
-    stacked = df.select(F.explode(F.array(*cells)).alias("_cell")).select("_cell._m", "_cell._v")
-    counts = (stacked.where(F.col("_v").isNotNull())
-              .groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    laid = range_layout(counts, ["_m", "_v"], num_partitions).withColumn(_PID, F.spark_partition_id())
-    stats = laid.groupBy(_PID, "_m").agg(F.sum("_c").alias("_n")).collect()
-    sizes: dict[int, dict[int, int]] = {i: {} for i in range(len(names))}
-    for r in stats:
-        sizes[int(r["_m"])][int(r[_PID])] = int(r["_n"])
-
-    def locate(m: int, k: int) -> tuple[int, int]:
-        running = 0
-        for pid in sorted(sizes[m]):
-            if running <= k < running + sizes[m][pid]:
-                return pid, k - running
-            running += sizes[m][pid]
-        raise ValueError(f"position {k} outside the values of measure {m}")
-
-    plans, targets = {}, set()
-    totals = {}
-    for i, name in enumerate(names):
-        n = sum(sizes[i].values())
-        totals[name] = n
-        if n == 0:
-            continue
-        wanted = []
-        for p in measures[name][1]:
-            pos = (n - 1) * float(p)
-            lo = int(math.floor(pos))
-            hi = min(int(math.ceil(pos)), n - 1)
-            wanted.append((lo, hi, pos - lo))
-            targets.update({(i, lo), (i, hi)})
-        plans[name] = wanted
-
-    at = {}
-    if targets:
-        located = {t: locate(*t) for t in targets}
-        pids = sorted({pid for pid, _ in located.values()})
-        upto = Window.partitionBy(_PID, "_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        scanned = laid.where(F.col(_PID).isin(pids)).withColumn("_cum", F.sum("_c").over(upto))
-        hit = None
-        for (m, _), (pid, r) in located.items():
-            cond = ((F.col(_PID) == pid) & (F.col("_m") == m)
-                    & (F.col("_cum") - F.col("_c") <= r) & (F.col("_cum") > r))
-            hit = cond if hit is None else (hit | cond)
-        found = scanned.where(hit).select(_PID, "_m", "_v", "_c", "_cum").collect()
-        for (m, k), (pid, r) in located.items():
-            for row in found:
-                if row[_PID] == pid and row["_m"] == m and row["_cum"] - row["_c"] <= r < row["_cum"]:
-                    at[(m, k)] = row["_v"]
-                    break
-            else:
-                raise ValueError(f"position {k} of measure {m} not found")
-
-    out = {}
-    for i, name in enumerate(names):
-        if name not in plans:
-            out[name] = [None for _ in measures[name][1]]
-            continue
-        values = []
-        for lo, hi, frac in plans[name]:
-            v_lo, v_hi = _to_float(at[(i, lo)]), _to_float(at[(i, hi)])
-            values.append(v_lo if v_lo == v_hi else v_lo + (v_hi - v_lo) * frac)
-        out[name] = values
+    columns = {name: F.col(c) if isinstance(c, str) else c for name, (c, _) in measures.items()}
+    aggs = [f(c.cast("double")) for c in columns.values() for f in (F.count, F.min, F.max)]
+    row = df.agg(*aggs).first()
+    totals, bounds = {}, {}
+    for i, name in enumerate(columns):
+        totals[name], *ends = row[3 * i:3 * i + 3]
+        bounds[name] = tuple(ends)
+    places = {name: [(totals[name] - 1) * float(p) for p in measures[name][1]] if totals[name] else [] for name in columns}
+    at = values_at(df, columns, {name: [k for x in ps for k in (math.floor(x), math.ceil(x))]
+                                 for name, ps in places.items()}, bounds)
+    out: dict[str, list[float | None]] = {}
+    for name, (_, probs) in measures.items():
+        pairs = [(at[name, math.floor(x)], at[name, math.ceil(x)], x - math.floor(x)) for x in places[name]]
+        out[name] = [lo if lo == hi else lo + (hi - lo) * frac for lo, hi, frac in pairs] or [None] * len(probs)
     return out, totals
+
+
+def rows_at(df: DataFrame, number: str, text: str, places: Sequence[int]) -> dict[int, tuple[int, str]]:
+    """(number, text) at the wanted 0-based places in the order of ``number``, then ``text`` (code points).
+
+    Rows are counted by number first.  Texts that share a number are then told apart by the
+    first characters in which they differ, a few at a time.  Neither column may be null.
+    """
+    sizes = df.groupBy(number).agg(F.count(F.lit(1)).alias("n"), F.min(text).alias("low"), F.max(text).alias("high"))
+    parts = [(r["n"], (r[number], r["low"], r["high"])) for r in sizes.orderBy(number).collect()]
+    groups, found = _holding(parts, sorted(set(places))), {}
+    while groups:
+        branches, pending = None, []
+        for (value, low, high), held in groups.items():
+            if low == high:
+                found.update({final: (value, low) for final, _ in held})
+                continue
+            shared = len(os.path.commonprefix([low, high]))
+            member = (F.col(number) == value) & (F.col(text) >= low) & (F.col(text) <= high)
+            cell = F.struct(F.lit(len(pending)).alias("g"), F.substring(text, shared + 1, LETTERS).alias("next"))
+            branches = F.when(member, cell) if branches is None else branches.when(member, cell)
+            pending.append((value, held))
+        groups = {}
+        if pending:
+            counts = (df.select(branches.alias("c"), text).where("c is not null").groupBy("c.g", "c.next").agg(
+                F.count(F.lit(1)).alias("n"), F.min(text).alias("low"), F.max(text).alias("high")).collect())
+            for g, (value, held) in enumerate(pending):
+                final = {place: f for f, place in held}
+                parts = [(r["n"], (value, r["low"], r["high"])) for r in sorted(
+                    (r for r in counts if r["g"] == g), key=lambda r: r["low"])]
+                for part, inner in _holding(parts, list(final)).items():
+                    groups[part] = [(final[place], within) for place, within in inner]
+    return found

@@ -31,7 +31,7 @@ from shoplens.functions.columns import (
     rfm_code,
     rfm_segment,
 )
-from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, with_global_position
+from shoplens.operators.ordering import exact_quantiles, exact_quantiles_by, rows_at, with_global_position
 from shoplens.session import materialize
 
 OUTLIER_QUANTILE = 0.99
@@ -98,11 +98,8 @@ def split_payments(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every row is parsed once and written once (raw and parsed columns side by
     side); both results are scans of that table.
     """
-    parsed_at = parse_dayfirst("purchased_at")
-    both = tx.select(*[F.col(c) for c in PAYMENT_COLUMNS],
-                     normalize_email("email").alias("_email"), parsed_at.alias("_at"),
-                     reject_reason(parsed_at).alias("reason"))
-    both = materialize(both, "parsed-payments")
+    both = tx.select(*PAYMENT_COLUMNS, normalize_email("email").alias("_email"), parse_dayfirst("purchased_at").alias("_at"))
+    both = materialize(both.withColumn("reason", reject_reason(F.col("_at"))), "parsed-payments")
     rejects = both.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     complete = (both.where(F.col("reason").isNull())
                 .withColumn("email", F.col("_email")).withColumn("purchased_at", F.col("_at"))
@@ -155,14 +152,17 @@ def _earliest(column: str) -> Column:
     return F.min(F.when(F.col(column).isNotNull(), key))["v"]
 
 
+def _measures() -> list[Column]:
+    """What the scores and the value of a customer are made from."""
+    return [F.max("purchased_at").alias("last_purchase_date"), F.count_distinct("order_id").alias("frequency"),
+            F.sum("amount").alias("monetary"), F.count(F.lit(1)).alias("rows")]
+
+
 def customer_aggregates(clean: DataFrame) -> DataFrame:
     """Every per-customer measure of the profile in one grouped aggregation."""
     return clean.groupBy("email").agg(
         F.min("purchased_at").alias("first_purchase_date"),
-        F.max("purchased_at").alias("last_purchase_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("amount").alias("monetary"),
-        F.count(F.lit(1)).alias("rows"),
+        *_measures(),
         _earliest("product_name").alias("first_product"),
         F.max(flag_product_group("product_group")).cast("int").alias("bought_akademie"),
         *[_earliest(c).alias(c) for c in ATTRIBUTE_COLUMNS],
@@ -211,9 +211,15 @@ def customer_table(clean: DataFrame) -> DataFrame:
     return with_recency(customers, snapshot_date(customers))
 
 
+def measured_customers(clean: DataFrame) -> DataFrame:
+    """``customer_table`` without names, first purchases and the like, for jobs that only score and value."""
+    customers = materialize(clean.groupBy("email").agg(*_measures()), "customers")
+    return with_recency(customers, snapshot_date(customers))
+
+
 def customer_rfm(clean: DataFrame) -> DataFrame:
     """Raw recency, frequency and monetary value per customer."""
-    return customer_table(clean).select("email", "snapshot", "recency", "frequency", "monetary")
+    return measured_customers(clean).select("email", "snapshot", "recency", "frequency", "monetary")
 
 
 # ------------------------------------------------------------------ scores
@@ -280,10 +286,9 @@ def rank_by_frequency(customers: DataFrame) -> DataFrame:
 
 def frequency_cuts(customers: DataFrame, n: int) -> list[tuple[int, str]]:
     """The last customer (frequency, email) of frequency scores 1, 2 and 3 in rank order."""
-    places = sorted({(n - 1) * s // 4 for s in (1, 2, 3)})
-    placed = with_global_position(customers.select("frequency", "email"), ["frequency", "email"], name="_pos")
-    found = {r["_pos"]: (r["frequency"], r["email"]) for r in placed.where(F.col("_pos").isin(places)).collect()}
-    return [found[(n - 1) * s // 4] for s in (1, 2, 3)]
+    places = [(n - 1) * s // 4 for s in (1, 2, 3)]
+    found = rows_at(customers, "frequency", "email", places)
+    return [found[place] for place in places]
 
 
 def score_customers(customers: DataFrame) -> DataFrame:
@@ -312,7 +317,7 @@ def score_customers(customers: DataFrame) -> DataFrame:
 
 def rfm_scores(clean: DataFrame) -> DataFrame:
     """Scores and segment per customer over clean payment rows."""
-    return score_customers(customer_table(clean)).select(
+    return score_customers(measured_customers(clean)).select(
         "email", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
         "rfm_score", "rfm_segment")
 
@@ -329,7 +334,7 @@ def with_value(customers: DataFrame) -> DataFrame:
 
 
 def customer_value(clean: DataFrame) -> DataFrame:
-    return with_value(customer_table(clean)).select(
+    return with_value(measured_customers(clean)).select(
         "email", "aov", "frequency_count", "churn_flag", "expected_lifespan_years", "clv")
 
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import normalize_email, wall_time
-from shoplens.operators.ordering import with_global_position
 from shoplens.plans import customers as cust
 
 
@@ -71,21 +70,22 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 def journey_transitions(clean: DataFrame) -> DataFrame:
     """Counts of product type -> next product type over customers' ordered rows.
 
-    Rows get a global position over (email, date, row_id) from a range
-    layout, and each row is joined to the row at the next position; a hot
-    customer is therefore split over many tasks instead of one window.
+    Steps within a day come from the rows of that customer and day; the last row of a day is
+    handed to the customer's next day.  A customer with very many rows is thus spread over
+    as many groups as there are days.
     """
-    steps = clean.select("email", "purchased_at", "row_id",
-                         F.coalesce("product_type", F.lit("")).alias("type"))
-    placed = with_global_position(steps, ["email", "purchased_at", "row_id"], name="pos")
-    prev = placed.select(F.col("pos").alias("p0"), F.col("email").alias("e0"),
-                         F.col("type").alias("from_type"))
-    nxt = placed.select((F.col("pos") - 1).alias("p0"), F.col("email").alias("e1"),
-                        F.col("type").alias("to_type"))
-    pairs = prev.join(nxt, "p0").where(F.col("e0") == F.col("e1"))
-    return pairs.groupBy("from_type", "to_type").agg(
-        F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct("e0").alias("customers"))
+    rows = clean.select("email", F.to_date("purchased_at").alias("day"), "purchased_at", "row_id",
+                        F.coalesce("product_type", F.lit("")).alias("to_type"))
+    within = Window.partitionBy("email", "day").orderBy("purchased_at", "row_id")
+    placed = rows.withColumns({"from_type": F.lag("to_type").over(within), "later": F.lead("to_type").over(within)})
+    days = placed.groupBy("email", "day").agg(
+        F.max(F.when(F.col("from_type").isNull(), F.col("to_type"))).alias("to_type"),
+        F.max(F.when(F.col("later").isNull(), F.col("to_type"))).alias("last"))
+    handed = days.withColumn("from_type", F.lag("last").over(Window.partitionBy("email").orderBy("day")))
+    columns = ["email", "from_type", "to_type"]
+    steps = placed.select(*columns).union(handed.select(*columns)).where("from_type is not null")
+    return (steps.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_type", "to_type").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("customers")))
 
 
 def segment_migration(tx: DataFrame, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:

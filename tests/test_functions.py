@@ -101,3 +101,16 @@ def test_value_functions(spark):
     assert [(r.c, r.life) for r in out] == [(0, 1.5), (1, 0.5)]
     clv = df.select(C.clv("aov", "freq", F.lit(1.5))).collect()
     assert [r[0] for r in clv] == [540.0, 75.0]
+
+
+def test_wall_times_do_not_follow_the_session_zone(spark):
+    dates = spark.createDataFrame([("31.03.2024 02:30", "2024-10-27T00:30:00Z"), ("27.10.2024 02:30", "2024-10-27T01:30:00Z")],
+                                  "d string, i string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        rows = dates.select(C.parse_dayfirst("d").cast("string"), C.parse_api_timestamp("i").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in rows] == [("2024-03-31 02:30:00", "2024-10-27 00:30:00"),
+                                        ("2024-10-27 02:30:00", "2024-10-27 01:30:00")]
