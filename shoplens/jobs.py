@@ -21,8 +21,8 @@ from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.streaming import ingest as stream
+from shoplens.sources.keyed import merge_keyed, read_keyed
 from shoplens.sources.tables import (
-    read_current,
     read_pages,
     read_payments,
     save_and_read,
@@ -225,10 +225,8 @@ def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every fetched variant into the current-catalog table by variant_id."""
-    path = table_path(spark, "catalog_current", data_dir)
-    merged = catalog.upsert_catalog(read_current(spark, path),
-                                    catalog.catalog_snapshot(_decoded_products(spark, data_dir)))
-    return save_and_read(merged, path)
+    return merge_keyed(table_path(spark, "catalog_current", data_dir),
+                       catalog.catalog_snapshot(_decoded_products(spark, data_dir)), "variant_id", catalog.upsert_catalog)
 
 
 def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +236,8 @@ def inventory_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched prices into the validity-interval history table."""
-    path = table_path(spark, "variant_price_history", data_dir)
-    merged = catalog.merge_price_history(read_current(spark, path),
-                                         _decoded_products(spark, data_dir))
-    return save_and_read(merged, path)
+    return merge_keyed(table_path(spark, "variant_price_history", data_dir),
+                       catalog.price_states(_decoded_products(spark, data_dir)), "variant_id", catalog.merge_price_history)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,9 +263,9 @@ def _current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the decoded orders into the orders table by id and return it."""
-    path = table_path(spark, "orders_current", data_dir)
-    merged = orders.merge_orders(read_current(spark, path), _current_orders(spark, data_dir))
-    return save_and_read(merged, path).select(*orders.LATEST_ORDER_COLUMNS)
+    current = merge_keyed(table_path(spark, "orders_current", data_dir), _current_orders(spark, data_dir), "id",
+                          orders.merge_orders)
+    return current.select(*orders.LATEST_ORDER_COLUMNS)
 
 
 def order_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,8 +438,8 @@ def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
     return table_path(spark, name, data_dir)
 
 
-def _current_or_empty(spark: SparkSession, root: str, columns: list[str], schema: str) -> DataFrame:
-    current = stream.read_version_before(spark, root)
+def _current_or_empty(spark: SparkSession, root: str, columns: list[str], schema: str, keyed: bool = False) -> DataFrame:
+    current = read_keyed(spark, root) if keyed else stream.read_version_before(spark, root)
     if current is None:
         return spark.createDataFrame([], schema)
     return current.select(*columns)
@@ -459,7 +455,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_or_empty(spark, f"{root}/state", cols,
                              "id string, created_at timestamp_ntz, cancelled_at timestamp_ntz, "
                              "total_amount decimal(19,4), currency string, customer_email string, "
-                             "fetched_at timestamp")
+                             "fetched_at timestamp", keyed=True)
 
 
 def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,7 +477,7 @@ def product_stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_or_empty(spark, f"{root}/state",
                              ["variant_id", "product_id", "sku", "price", "inventory_quantity", "last_seen"],
                              "variant_id string, product_id string, sku string, price decimal(19,4), "
-                             "inventory_quantity bigint, last_seen timestamp")
+                             "inventory_quantity bigint, last_seen timestamp", keyed=True)
 
 
 def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:

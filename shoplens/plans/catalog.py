@@ -175,13 +175,17 @@ def price_versions(states: DataFrame) -> DataFrame:
                     *PRICE_FIELDS, F.col("valid_to").isNull().alias("is_current")))
 
 
-def merge_price_history(current: DataFrame | None, decoded: DataFrame) -> DataFrame:
-    """Merge new fetches into a price history; re-merging the same fetches is a no-op."""
-    fresh = run_states(decoded).select("variant_id", "fetched_at", *PRICE_FIELDS)
+def price_states(decoded: DataFrame) -> DataFrame:
+    """The prices and cost of every variant at every fetch."""
+    return run_states(decoded).select("variant_id", "fetched_at", *PRICE_FIELDS)
+
+
+def merge_price_history(current: DataFrame | None, states: DataFrame) -> DataFrame:
+    """Merge ``price_states`` into a price history; re-merging the same fetches is a no-op."""
     if current is not None:
         known = current.select("variant_id", F.col("valid_from").alias("fetched_at"), *PRICE_FIELDS)
-        fresh = fresh.unionByName(known).distinct()
-    return price_versions(fresh)
+        states = states.unionByName(known).distinct()
+    return price_versions(states)
 
 
 def catalog_changes(decoded: DataFrame) -> DataFrame:

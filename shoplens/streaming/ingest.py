@@ -1,7 +1,9 @@
 """Continuous jobs over landing folders, with Structured Streaming.
 
 Each job reads a landing folder as a file stream and handles every
-micro-batch in ``foreachBatch``:
+micro-batch in ``foreachBatch``.  Orders and catalog are tables by key: a batch
+writes only the partitions it changes, and merging it again changes nothing
+(see ``shoplens.sources.keyed``).  For the other tables:
 
 * the state the batch builds on is the newest state version written by an
   earlier batch (``batch < id``);
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 
 from shoplens.plans import catalog, orders, pages
 from shoplens.plans import customers as cust
+from shoplens.sources.keyed import merge_keyed
 from shoplens.sources.tables import read_table_or_none
 
 BATCH = "batch"
@@ -82,14 +85,10 @@ def order_batch_handler(state_root: str, quarantine_root: str,
     """Merge a batch of landed order pages into the current-orders state."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = pages.decode_pages(batch, pages.ORDERS)
         write_version(pages.bad_responses(decoded, pages.ORDERS), quarantine_root, batch_id)
-        before = read_version_before(spark, state_root, batch_id)
-        merged = orders.merge_orders(before, orders.latest_orders_from_pages(decoded))
-        write_version(merged, state_root, batch_id)
+        current = merge_keyed(state_root, orders.latest_orders_from_pages(decoded), "id", orders.merge_orders)
         if daily_root is not None:
-            current = spark.read.parquet(f"{state_root}/{BATCH}={batch_id}")
             write_version(daily_revenue(current), daily_root, batch_id)
 
     return handle
@@ -109,11 +108,8 @@ def product_batch_handler(state_root: str) -> Callable[[DataFrame, int], None]:
     """Upsert a batch of landed product pages into the current catalog by variant."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = pages.decode_pages(batch, pages.PRODUCTS)
-        before = read_version_before(spark, state_root, batch_id)
-        write_version(catalog.upsert_catalog(before, catalog.catalog_snapshot(decoded)),
-                      state_root, batch_id)
+        snapshot = catalog.catalog_snapshot(pages.decode_pages(batch, pages.PRODUCTS))
+        merge_keyed(state_root, snapshot, "variant_id", catalog.upsert_catalog)
 
     return handle
 

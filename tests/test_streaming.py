@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import catalog, orders, pages
 from shoplens.plans import customers as cust
+from shoplens.sources.keyed import read_keyed
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.sources.tables import read_pages, read_payments
 from shoplens.streaming import ingest as stream
@@ -44,7 +45,7 @@ def test_order_ingest_survives_a_restart(spark):
     # A second pass over the same landing changes nothing.
     stream.run_stream(spark, os.path.join(landing, "a"), "*.parquet", PAGES_SCHEMA, handler, ck)
 
-    got = stream.read_version_before(spark, state)
+    got = read_keyed(spark, state)
     expected = orders.latest_orders_from_pages(pages.decode_pages(source, pages.ORDERS))
     cols = list(orders.LATEST_ORDER_COLUMNS)
     assert rows_of(got.select(*cols)) == rows_of(expected.select(*cols))
@@ -70,7 +71,7 @@ def test_catalog_stream_matches_upsert(spark):
     stream.run_stream(spark, os.path.join(scratch, "landing"), "*.parquet", PAGES_SCHEMA,
                       stream.product_batch_handler(os.path.join(scratch, "state")),
                       os.path.join(scratch, "ck"), files_per_batch=1)
-    got = stream.read_version_before(spark, os.path.join(scratch, "state"))
+    got = read_keyed(spark, os.path.join(scratch, "state"))
     expected = catalog.upsert_catalog(None, catalog.catalog_snapshot(pages.decode_pages(source, pages.PRODUCTS)))
     assert rows_of(got) == rows_of(expected)
 
