@@ -85,14 +85,21 @@ def parse_dayfirst(col: Column | str) -> Column:
     return _with(trim_unicode(col), lambda text: F.when(text.rlike(DATE_SHAPE), _with(F.split(text, "[^0-9]"), wall)))
 
 
+def utc_time(instant: Column | str) -> Column:
+    """The UTC wall time of an instant.
+
+    It is counted from 1970, so hours that the session's zone skips or repeats stay apart.
+    """
+    since = F.unix_micros(_c(instant)).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=since.cast("decimal(18,6)"))
+
+
 def parse_api_timestamp(col: Column | str, tz: str = "UTC") -> Column:
     """ISO-8601 instant text (``Z`` or an offset) to the wall time in ``tz``.
 
-    The wall time is counted from 1970 in UTC, so hours that the session's zone skips or
-    repeats stay apart.  Casting ISO text straight to ``timestamp_ntz`` would drop its offset.
+    Casting ISO text straight to ``timestamp_ntz`` would drop its offset.
     """
-    since = F.unix_micros(F.try_to_timestamp(_c(col))).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")
-    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=since.cast("decimal(18,6)"))
+    utc = utc_time(F.try_to_timestamp(_c(col)))
     return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 

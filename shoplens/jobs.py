@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import approximate as approx
 from shoplens.functions.columns import wall_time
-from shoplens.plans import catalog, kpis, models, orders, pages, people, repeat_purchase
+from shoplens.plans import catalog, kpis, margins, models, orders, pages, people, periods, repeat_purchase
 from shoplens.plans import customers as cust
 from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
@@ -141,6 +141,11 @@ def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.journey_transitions(clean_payments(spark, data_dir))
 
 
+def purchase_paths(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Purchase paths that at least ``min_share`` of all customers follow, of any length."""
+    return reports.purchase_paths(clean_payments(spark, data_dir), min_share)
+
+
 def segment_migration(spark: SparkSession, data_dir: str,
                       cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Segments at an earlier cut-off against segments on all payment rows."""
@@ -166,9 +171,10 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ landed pages
 
-def _decoded(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def _decoded(spark: SparkSession, data_dir: str, source: str, shop: str = "") -> DataFrame:
+    """Decoded responses; ``shop`` is the prefix of a second shop's tables."""
     name = "order_pages" if source == pages.ORDERS else "product_pages"
-    return pages.decode_pages(read_pages(spark, f"{data_dir.rstrip('/')}/{name}.parquet"), source)
+    return pages.decode_pages(read_pages(spark, f"{data_dir.rstrip('/')}/{shop}{name}.parquet"), source)
 
 
 def _decoded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +356,24 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.period_comparison(_sales(spark, data_dir))
 
 
+def performance_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch measures by week, month and quarter for the shop, each product type and each product."""
+    return periods.performance_over_time(materialize(_sales(spark, data_dir, keep_product_type=True), "sales"))
+
+
+def inventory_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stock on hand is worth at cost, for the shop, each vendor, product type and product."""
+    return catalog.inventory_value(_catalog(spark, data_dir))
+
+
+def margin_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each launched product's margin with every sale at the unit cost of its time, beside today's cost."""
+    fetched = _decoded(spark, data_dir, pages.PRODUCTS, "launch_")
+    current = orders.latest_orders_from_pages(_decoded(spark, data_dir, pages.ORDERS, "launch_"))
+    sales = materialize(orders.net_order_lines(current, catalog.product_catalog(fetched)), "launch-sales")
+    return margins.margin_at_sale(sales, catalog.price_versions(catalog.price_states(fetched)))
+
+
 def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per discount code and currency: orders, uses by kind and fixed amount given."""
     current = orders.created_since(_current_orders(spark, data_dir))

@@ -8,11 +8,13 @@ were fetched again and pages that landed twice count once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import decimal_comma, to_currency, to_whole_number, wall_time
+from shoplens.plans.periods import at_levels
 from shoplens.plans.pages import latest_good_pages, product_header, product_nodes
 
 CATALOG_COLUMNS = (
@@ -222,9 +224,24 @@ def duplicate_skus(all_variants: DataFrame) -> DataFrame:
         .where(F.col("variants") >= 2))
 
 
-def inventory_by_product(catalog: DataFrame) -> DataFrame:
-    """Stock on hand per product: each variant once, nulls ignored, negatives kept."""
-    return catalog.groupBy("product_id").agg(
+def inventory_by_product(catalog: DataFrame, by: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Stock on hand per group: each variant once, nulls ignored, negatives kept."""
+    return catalog.groupBy(*by).agg(
         F.sum("inventory_quantity").cast("long").alias("inventory_quantity"),
         F.count(F.lit(1)).alias("variants"),
         F.count_if(F.col("inventory_quantity") < 0).alias("negative_variants"))
+
+
+STOCK_LEVELS = {"shop": None, "vendor": "vendor", "type": "product_type", "product": "product_id"}
+
+
+def inventory_value(catalog: DataFrame) -> DataFrame:
+    """Stock on hand and its value at cost for the shop, each vendor, product type and product.
+
+    Variants without a cost have no currency either and so rows of their own, worth 0.
+    """
+    rows = catalog.withColumn("at", F.explode(at_levels(STOCK_LEVELS)))
+    value = (F.col("inventory_quantity").cast("decimal(18,0)") * F.col("cost_amount")).cast("decimal(38,4)")
+    return rows.groupBy("at.level", "at.name", "cost_currency").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("inventory_quantity").cast("long").alias("inventory_quantity"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,4)").alias("stock_value"))

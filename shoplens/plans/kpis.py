@@ -105,35 +105,32 @@ def kpis_by_product_type(sales_with_type: DataFrame,
                 "quantity_sold", "products"))
 
 
-def period_comparison(sales: DataFrame) -> DataFrame:
-    """Monthly net, margin and units per product beside the previous calendar month.
+PERIOD_STEPS = {"week": "interval 7 days", "month": "interval 1 month", "quarter": "interval 3 months"}
 
-    The previous month is joined on its calendar key, so a month without
-    lines counts as 0 instead of falling back to the last month with lines.
+
+def period_comparison(sales: DataFrame, by: Sequence[str] = ("product_id", "currency"), grain: str = "month") -> DataFrame:
+    """Net, margin and units per group and calendar period beside the period just before.
+
+    ``grain`` is ``week`` (from Monday), ``month`` or ``quarter`` and names the column of the
+    period's first day.  The period before is joined on its calendar key, so one without
+    lines counts as 0 instead of falling back to the last one with lines.
     """
-    month = F.trunc(F.to_date("created_at"), "month")
-    monthly = (sales.groupBy("product_id", "currency", month.alias("month")).agg(
+    measures = ["net_revenue", "gross_margin", "quantity_sold"]
+    period = F.date_trunc(grain, "created_at").cast("date")
+    sums = sales.groupBy(*by, period.alias(grain)).agg(
         _dsum("net").alias("net_revenue"),
         (_dsum("net") - _dsum("cost")).cast(SUM).alias("gross_margin"),
-        F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("long").alias("quantity_sold")))
-    prev = monthly.select("product_id", "currency",
-                          F.add_months("month", 1).alias("month"),
-                          F.col("net_revenue").alias("prev_net_revenue"),
-                          F.col("gross_margin").alias("prev_gross_margin"),
-                          F.col("quantity_sold").alias("prev_quantity_sold"))
-    joined = monthly.alias("m").join(prev.alias("p"), (F.col("m.product_id") == F.col("p.product_id"))
-                                     & F.col("m.currency").eqNullSafe(F.col("p.currency"))
-                                     & (F.col("m.month") == F.col("p.month")), "left")
-    zero = F.lit(0).cast(SUM)
-    out = joined.select(
-        "m.product_id", "m.currency", "m.month", "net_revenue", "gross_margin", "quantity_sold",
-        F.coalesce("prev_net_revenue", zero).alias("prev_net_revenue"),
-        F.coalesce("prev_gross_margin", zero).alias("prev_gross_margin"),
-        F.coalesce("prev_quantity_sold", F.lit(0).cast("long")).alias("prev_quantity_sold"))
-    pct = F.when(F.col("prev_net_revenue") != 0,
-                 (F.col("net_revenue") - F.col("prev_net_revenue")).cast("double")
-                 / F.col("prev_net_revenue").cast("double"))
-    return out.withColumn("net_change_pct", pct)
+        F.coalesce(F.sum("total_quantity"), F.lit(0)).cast("long").alias("quantity_sold"))
+    before = sums.select(*by, (F.col(grain) + F.expr(PERIOD_STEPS[grain])).cast("date").alias(grain),
+                         *[F.col(m).alias(f"prev_{m}") for m in measures])
+    same = F.lit(True)
+    for column in (*by, grain):
+        same = same & F.col(f"m.{column}").eqNullSafe(F.col(f"p.{column}"))
+    out = sums.alias("m").join(before.alias("p"), same, "left").select(
+        *[f"m.{c}" for c in (*by, grain)], *measures,
+        *[F.coalesce(f"prev_{m}", F.lit(0).cast(sums.schema[m].dataType)).alias(f"prev_{m}") for m in measures])
+    change = (F.col("net_revenue") - F.col("prev_net_revenue")).cast("double") / F.col("prev_net_revenue").cast("double")
+    return out.withColumn("net_change_pct", F.when(F.col("prev_net_revenue") != 0, change))
 
 
 def discount_code_performance(orders: DataFrame, discounts: DataFrame) -> DataFrame:

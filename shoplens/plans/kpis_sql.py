@@ -5,7 +5,7 @@ Independent single-node statements of what ``shoplens.plans.orders`` and
 """
 
 from shoplens.plans.customers_sql import _SCORED
-from shoplens.plans.pages_sql import _LATEST_RUN_VARIANTS
+from shoplens.plans.pages_sql import _LATEST_RUN_VARIANTS, VARIANT_PRICE_HISTORY_SQL
 
 # Orders as the order-lines job sees them: per order id its latest fetch over all good
 # responses, created since 2025-01-01, not cancelled.
@@ -379,3 +379,65 @@ SELECT p.rfm_segment, o.currency, count(*)::BIGINT AS orders,
 FROM s_orders o LEFT JOIN profile p ON p.email = o.email
 GROUP BY p.rfm_segment, o.currency
 """
+
+PERFORMANCE_OVER_TIME_SQL = _SALES + """
+, levels AS (
+    SELECT 'shop' AS level, NULL::VARCHAR AS name, * FROM sales
+    UNION ALL SELECT 'type', product_type, * FROM sales
+    UNION ALL SELECT 'product', product_id, * FROM sales
+),
+grains AS (SELECT unnest(['week', 'month', 'quarter']) AS grain),
+sums AS (
+    SELECT level, name, currency, grain, date_trunc(grain, created_at)::DATE AS period,
+           sum(net) AS net, sum(cost) AS cost, sum(total_quantity) AS quantity
+    FROM levels, grains GROUP BY ALL
+),
+spans AS (
+    SELECT level, name, currency, s.grain, min(period) AS first, any_value(l.last) AS last
+    FROM sums s JOIN (SELECT grain, max(period) AS last FROM sums GROUP BY grain) l ON l.grain = s.grain GROUP BY ALL
+),
+days AS (SELECT level, name, currency, grain, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM spans),
+periods AS (SELECT DISTINCT level, name, currency, grain, day AS period FROM days WHERE date_trunc(grain, day) = day),
+filled AS (
+    SELECT p.*, coalesce(net, 0)::DECIMAL(38, 4) AS net_revenue,
+           (coalesce(net, 0) - coalesce(cost, 0))::DECIMAL(38, 4) AS gross_margin, coalesce(quantity, 0)::BIGINT AS quantity_sold
+    FROM periods p LEFT JOIN sums s ON s.level = p.level AND s.name IS NOT DISTINCT FROM p.name
+     AND s.currency IS NOT DISTINCT FROM p.currency AND s.grain = p.grain AND s.period = p.period
+),
+compared AS (
+    SELECT *, coalesce(lag(net_revenue) OVER (PARTITION BY level, name, currency, grain ORDER BY period), 0)::DECIMAL(38, 4)
+              AS prev_net_revenue
+    FROM filled
+)
+SELECT level, name, currency, grain, period, net_revenue, gross_margin, quantity_sold, prev_net_revenue,
+       CASE WHEN prev_net_revenue <> 0 THEN (net_revenue - prev_net_revenue)::DOUBLE / prev_net_revenue::DOUBLE END AS net_change_pct
+FROM compared
+"""
+
+INVENTORY_VALUE_SQL = _LATEST_RUN_VARIANTS + """
+, levels AS (
+    SELECT 'shop' AS level, NULL::VARCHAR AS name, * FROM catalog
+    UNION ALL SELECT 'vendor', vendor, * FROM catalog
+    UNION ALL SELECT 'type', product_type, * FROM catalog
+    UNION ALL SELECT 'product', product_id, * FROM catalog
+)
+SELECT level, name, cost_currency, count(*)::BIGINT AS variants, sum(inventory_quantity)::BIGINT AS inventory_quantity,
+       coalesce(sum(inventory_quantity * cost_amount), 0)::DECIMAL(38, 4) AS stock_value
+FROM levels GROUP BY ALL
+"""
+
+# The second shop's lines, each with the last cost version that had started by then.
+MARGIN_AT_SALE_SQL = ("WITH history AS (" + VARIANT_PRICE_HISTORY_SQL + "), lines AS (" + NET_ORDER_LINES_SQL + """),
+firsts AS (SELECT variant_id, arg_min(struct_pack(c := cost_amount), valid_from) AS v FROM history GROUP BY variant_id),
+costed AS (
+    SELECT l.*, CASE WHEN h.variant_id IS NULL THEN f.v.c ELSE h.cost_amount END AS unit_cost
+    FROM lines l ASOF LEFT JOIN history h ON l.variant_id = h.variant_id AND l.created_at >= h.valid_from::TIMESTAMP
+    LEFT JOIN firsts f ON f.variant_id = l.variant_id
+)
+SELECT product_id, currency, coalesce(sum(net), 0)::DECIMAL(38, 4) AS net_revenue,
+       coalesce(sum(quantity * unit_cost), 0)::DECIMAL(38, 4) AS cogs_at_sale,
+       count(*) FILTER (WHERE unit_cost IS NULL)::BIGINT AS lines_without_cost,
+       (coalesce(sum(net), 0) - coalesce(sum(quantity * unit_cost), 0))::DECIMAL(38, 4) AS margin_at_sale,
+       coalesce(sum(cost), 0)::DECIMAL(38, 4) AS cogs_today
+FROM costed GROUP BY product_id, currency
+""").replace("order_pages", "launch_order_pages").replace("product_pages", "launch_product_pages")

@@ -7,12 +7,17 @@ twice), retention cohorts, journey transitions and segment migration.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import normalize_email, wall_time
 from shoplens.plans import customers as cust
+from shoplens.session import materialize
+
+LONGEST = 2**31 - 1   # no path is too long
 
 
 def monetary_bins(customers: DataFrame) -> DataFrame:
@@ -88,6 +93,28 @@ def journey_transitions(clean: DataFrame) -> DataFrame:
             .groupBy("from_type", "to_type").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("customers")))
 
 
+def purchase_paths(clean: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Paths of two or more product types that at least ``min_share`` of all customers follow.
+
+    A customer follows a path if its types occur in this order among their purchases,
+    whatever lies between them.  Paths are grown type by type with PrefixSpan, and only from
+    paths that are common enough themselves.
+    """
+    bought = F.when(F.col("product_type").isNotNull(), F.struct("purchased_at", "row_id", "product_type"))
+    journeys = materialize(clean.groupBy("email").agg(F.array_sort(F.collect_list(bought)).alias("steps")).select(
+        F.transform("steps", lambda s: F.array(s["product_type"])).alias("sequence")), "journeys")
+    total = journeys.count()
+    least = math.ceil(round(min_share * total, 6))                # customers
+    schema = "path array<string>, customers long, share double"
+    if not total:
+        return clean.sparkSession.createDataFrame([], schema)
+    # Half a customer below the limit, so that rounding can't lose a path that just reaches it.
+    search = PrefixSpan(minSupport=max(0.0, (least - 0.5) / total), maxPatternLength=LONGEST, sequenceCol="sequence")
+    found = search.findFrequentSequentialPatterns(journeys).where((F.size("sequence") > 1) & (F.col("freq") >= least))
+    return found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("customers"),
+                        (F.col("freq") / F.lit(total)).alias("share"))
+
+
 def segment_migration(tx: DataFrame, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     """Segment at an earlier cut-off against segment on all rows, per customer pair."""
     normalised = cust.normalize_payments(tx)

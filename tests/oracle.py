@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("payments", "order_pages", "product_pages")
+TABLES = ("payments", "order_pages", "product_pages", "launch_order_pages", "launch_product_pages")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -49,6 +49,9 @@ CASES = {
     "quantity_sold": KS.QUANTITY_SOLD_SQL,
     "launch_performance": KS.LAUNCH_PERFORMANCE_SQL,
     "kpis_by_product_type": KS.KPIS_BY_PRODUCT_TYPE_SQL,
+    "performance_over_time": KS.PERFORMANCE_OVER_TIME_SQL,
+    "inventory_value": KS.INVENTORY_VALUE_SQL,
+    "margin_at_sale": KS.MARGIN_AT_SALE_SQL,
     "order_lines": KS.ORDER_LINES_SQL,
     "period_comparison": KS.PERIOD_COMPARISON_SQL,
     "bad_page_responses": PS.BAD_PAGE_RESPONSES_SQL,
