@@ -21,6 +21,7 @@ from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.streaming import ingest as stream
+from shoplens.streaming.profiles import payment_batch_handler
 from shoplens.sources.keyed import merge_keyed, read_keyed
 from shoplens.sources.tables import (
     read_pages,
@@ -508,7 +509,7 @@ def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep customer profiles current as payment lines arrive."""
     root = _stream_root(spark, "payment_stream_profile", data_dir)
     stream.run_stream(spark, data_dir, "payments.parquet*", PAYMENTS_SCHEMA,
-                      stream.payment_batch_handler(f"{root}/rows", f"{root}/quarantine", f"{root}/profile"),
+                      payment_batch_handler(f"{root}/state", f"{root}/quarantine", f"{root}/profile"),
                       f"{root}/_checkpoint")
     return _current_or_empty(spark, f"{root}/profile",
                              ["email", "recency", "frequency", "monetary", "rfm_segment", "churn_flag", "clv"],

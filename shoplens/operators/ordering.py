@@ -94,10 +94,11 @@ def _holding(parts: Iterable[tuple[int, tuple]], places: Sequence[int]) -> dict[
 
 
 def values_at(df: DataFrame, measures: dict[str, Column | str], wanted: dict[str, Sequence[int]],
-              bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+              bounds: dict[str, tuple[float, float]], weight: Column) -> dict[tuple[str, int], float]:
     """The values at the wanted 0-based places of each measure's ascending non-null values.
 
-    ``bounds`` gives the least and greatest value of each measure.
+    ``bounds`` gives the least and greatest value of each measure, ``weight`` how often a row's
+    values count.
     """
     names = list(measures)
     values = [(F.col(c) if isinstance(c, str) else c).cast("double") for c in measures.values()]
@@ -115,8 +116,8 @@ def values_at(df: DataFrame, measures: dict[str, Column | str], wanted: dict[str
             cells.append(F.when(inside, F.struct(F.lit(g).alias("g"), step.alias("step"), values[i].alias("v"))))
         if not cells:
             break
-        counts = (df.select(F.explode(F.array(*cells)).alias("c")).where("c is not null").groupBy("c.g", "c.step")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("c.v").alias("low"), F.max("c.v").alias("high")).collect())
+        counts = (df.select(F.explode(F.array(*cells)).alias("c"), weight.alias("w")).where("c is not null")
+                  .groupBy("c.g", "c.step").agg(F.sum("w").alias("n"), F.min("c.v").alias("low"), F.max("c.v").alias("high")).collect())
         narrower = {}
         for g, ((i, low, high), places) in enumerate(open_ranges.items()):
             if low == high:
@@ -129,24 +130,28 @@ def values_at(df: DataFrame, measures: dict[str, Column | str], wanted: dict[str
     return found
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float]) -> tuple[list[float | None], int]:
+def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float], weight: str | None = None
+                    ) -> tuple[list[float | None], int]:
     """Exact, linearly interpolated quantiles of one column; see ``exact_quantiles_by``."""
-    found, counts = exact_quantiles_by(df, {"v": (value, tuple(probs))})
+    found, counts = exact_quantiles_by(df, {"v": (value, tuple(probs))}, weight)
     return found["v"], counts["v"]
 
 
-def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Sequence[float]]]
+def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Sequence[float]]], weight: str | None = None
                        ) -> tuple[dict[str, list[float | None]], dict[str, int]]:
     """Exact, linearly interpolated quantiles of several columns, and their numbers of non-null values.
 
     For each measure and ``p`` the result is ``v[lo] + (v[hi] - v[lo]) * frac``
     where ``v`` is the ascending list of the measure's non-null values with
     repeats, ``pos = (n - 1) * p``, ``lo = floor(pos)``, ``hi = ceil(pos)``.  A measure
-    without values has null quantiles.  ``df`` is scanned once for each narrowing step, so it
+    without values has null quantiles.  ``weight`` names a column of whole numbers that says
+    how often each row counts (default: once).  ``df`` is scanned once for each narrowing step, so it
     should be a stored table.
     """
     columns = {name: F.col(c) if isinstance(c, str) else c for name, (c, _) in measures.items()}
-    aggs = [f(c.cast("double")) for c in columns.values() for f in (F.count, F.min, F.max)]
+    times = F.lit(1) if weight is None else F.col(weight)
+    aggs = [a for c in columns.values() for a in (F.coalesce(F.sum(F.when(c.isNotNull(), times)), F.lit(0)),
+                                                  F.min(c.cast("double")), F.max(c.cast("double")))]
     row = df.agg(*aggs).first()
     totals, bounds = {}, {}
     for i, name in enumerate(columns):
@@ -154,7 +159,7 @@ def exact_quantiles_by(df: DataFrame, measures: dict[str, tuple[Column | str, Se
         bounds[name] = tuple(ends)
     places = {name: [(totals[name] - 1) * float(p) for p in measures[name][1]] if totals[name] else [] for name in columns}
     at = values_at(df, columns, {name: [k for x in ps for k in (math.floor(x), math.ceil(x))]
-                                 for name, ps in places.items()}, bounds)
+                                 for name, ps in places.items()}, bounds, times)
     out: dict[str, list[float | None]] = {}
     for name, (_, probs) in measures.items():
         pairs = [(at[name, math.floor(x)], at[name, math.ceil(x)], x - math.floor(x)) for x in places[name]]

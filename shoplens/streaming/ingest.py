@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.plans import catalog, orders, pages
-from shoplens.plans import customers as cust
 from shoplens.sources.keyed import merge_keyed
 from shoplens.sources.tables import read_table_or_none
 
@@ -45,14 +44,6 @@ def read_version_before(spark: SparkSession, root: str, batch_id: int | None = N
     return versions.where(F.col(BATCH) == newest).drop(BATCH)
 
 
-def read_versions_upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """All per-batch parts up to and including ``batch_id`` (an append-only log)."""
-    parts = read_table_or_none(spark, root)
-    if parts is None:
-        return None
-    return parts.where(F.col(BATCH) <= batch_id).drop(BATCH)
-
-
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
@@ -112,25 +103,3 @@ def product_batch_handler(state_root: str) -> Callable[[DataFrame, int], None]:
         merge_keyed(state_root, snapshot, "variant_id", catalog.upsert_catalog)
 
     return handle
-
-
-# ---------------------------------------------------------------- payments
-
-def payment_batch_handler(rows_root: str, quarantine_root: str,
-                          profile_root: str) -> Callable[[DataFrame, int], None]:
-    """Log a batch of payment lines and rebuild the profiles over all lines seen.
-
-    The outlier cut, the snapshot date and the score edges are table-wide, so
-    a new line can change any profile; the profile is recomputed over the
-    whole log and written as a new version.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_version(batch, rows_root, batch_id)
-        write_version(cust.payment_rejects(batch), quarantine_root, batch_id)
-        seen = read_versions_upto(spark, rows_root, batch_id)
-        write_version(cust.customer_profile(cust.clean_payments(seen)), profile_root, batch_id)
-
-    return handle
-

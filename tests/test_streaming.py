@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shoplens.sources.keyed import read_keyed
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.sources.tables import read_pages, read_payments
 from shoplens.streaming import ingest as stream
+from shoplens.streaming.profiles import add_payments, payment_batch_handler
 from tests.conftest import data_root
 
 
@@ -81,10 +84,30 @@ def test_payment_stream_equals_batch_profile(spark):
     source = read_payments(spark, os.path.join(data_root(), "sf0.001", "payments.parquet"))
     land(source, os.path.join(scratch, "landing"), 3, "row_id")
     stream.run_stream(spark, os.path.join(scratch, "landing"), "*.parquet", PAYMENTS_SCHEMA,
-                      stream.payment_batch_handler(os.path.join(scratch, "rows"), os.path.join(scratch, "q"),
+                      payment_batch_handler(os.path.join(scratch, "rows"), os.path.join(scratch, "q"),
                                                    os.path.join(scratch, "profile")),
                       os.path.join(scratch, "ck"), files_per_batch=1)
     got = stream.read_version_before(spark, os.path.join(scratch, "profile"))
     expected = cust.customer_profile(cust.clean_payments(source))
     cols = ["email", "recency", "frequency", "monetary", "rfm_segment", "churn_flag", "clv"]
     assert rows_of(got.select(*cols)) == rows_of(expected.select(*cols))
+
+
+def test_the_moving_cut_gains_and_loses_lines(spark):
+    """Made-up lines: the cut first rises over large payments, then falls below the level that keeps sums."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    amounts = [[10 + i for i in range(60)] + [5000], [4000 + i for i in range(20)], [1] * 9000 + [20, 20], [7]]
+    rows, seen = [], 0
+    for batch_id, batch in enumerate(amounts):
+        new = [(f"c{(seen + i) % 23}", f"o{(seen + i) // 2}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=seen + i), Decimal(a))
+               for i, a in enumerate(batch)]
+        rows, seen = rows + new, seen + len(new)
+        make = lambda part: spark.createDataFrame(part, "email string, order_id string, purchased_at timestamp_ntz, amount decimal(19,4)")
+        for _ in range(2 if batch_id == 1 else 1):                   # a batch repeated after a stop counts once
+            found = add_payments(spark, root, make(new), batch_id)
+        lines = make(rows)
+        clean = cust.trim_outliers(lines, cust.payment_quantile(lines)[0])
+        known = cust.measured_customers(clean).select("email", "last_purchase_date", "frequency", "monetary", "rows")
+        assert rows_of(found) == rows_of(known)
+    levels = [r.since for r in spark.read.parquet(f"{root}/level").orderBy("batch").collect()]
+    assert levels == [0, 0, 2, 2]
