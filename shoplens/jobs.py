@@ -21,6 +21,7 @@ from shoplens.plans import payment_reports as reports
 from shoplens.session import materialize, table_path
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.streaming import ingest as stream
+from shoplens.streaming.alerts import ALERT_SCHEMA, alert_batch_handler, alerts
 from shoplens.streaming.profiles import payment_batch_handler
 from shoplens.sources.keyed import merge_keyed, read_keyed
 from shoplens.sources.tables import (
@@ -517,6 +518,15 @@ def payment_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                              "rfm_segment string, churn_flag int, clv double")
 
 
+def churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each customer once when they have bought nothing for 90 days, and when they return."""
+    root = _stream_root(spark, "churn_alerts", data_dir)
+    stream.run_stream(spark, data_dir, "payments.parquet*", PAYMENTS_SCHEMA,
+                      alert_batch_handler(f"{root}/days", f"{root}/alerts"), f"{root}/_checkpoint")
+    current = read_keyed(spark, f"{root}/alerts")
+    return spark.createDataFrame([], ALERT_SCHEMA) if current is None else alerts(current)
+
+
 # ------------------------------------------------------------ models
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,3 +257,14 @@ SELECT email, recency, frequency::BIGINT AS frequency, monetary, rfm_segment,
        churn_flag::INTEGER AS churn_flag, clv
 FROM profile
 """
+
+CHURN_ALERTS_SQL = _CLEAN + """,
+bought AS (SELECT DISTINCT email, purchased_at FROM complete),
+followed AS (
+    SELECT email, purchased_at, lead(purchased_at) OVER (PARTITION BY email ORDER BY purchased_at) AS next FROM bought
+)
+SELECT email, purchased_at AS silent_since, purchased_at + INTERVAL 90 DAY AS alert_at, next AS returned_at
+FROM followed
+WHERE purchased_at + INTERVAL 90 DAY <= (SELECT max(purchased_at) FROM bought)
+  AND (next IS NULL OR next > purchased_at + INTERVAL 90 DAY)
+"""

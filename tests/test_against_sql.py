@@ -28,6 +28,7 @@ CASES = {
     "customer_journey": CS.CUSTOMER_JOURNEY_SQL,
     "customer_attributes": CS.CUSTOMER_ATTRIBUTES_SQL,
     "customer_profile": CS.CUSTOMER_PROFILE_SQL,
+    "churn_alerts": CS.CHURN_ALERTS_SQL,
     "segment_summary": CS.SEGMENT_SUMMARY_SQL,
     "email_variants": CS.EMAIL_VARIANTS_SQL,
     "payment_duplicates": CS.PAYMENT_DUPLICATES_SQL,

@@ -15,6 +15,7 @@ from shoplens.sources.keyed import read_keyed
 from shoplens.sources.schemas import PAGES_SCHEMA, PAYMENTS_SCHEMA
 from shoplens.sources.tables import read_pages, read_payments
 from shoplens.streaming import ingest as stream
+from shoplens.streaming.alerts import alert_batch_handler, alerts
 from shoplens.streaming.profiles import add_payments, payment_batch_handler
 from tests.conftest import data_root
 
@@ -111,3 +112,23 @@ def test_the_moving_cut_gains_and_loses_lines(spark):
         assert rows_of(found) == rows_of(known)
     levels = [r.since for r in spark.read.parquet(f"{root}/level").orderBy("batch").collect()]
     assert levels == [0, 0, 2, 2]
+
+
+def test_late_lines_change_and_withdraw_alerts(spark):
+    """Made-up buyers: one returns late, one turns out to have bought in between."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handle = alert_batch_handler(f"{root}/days", f"{root}/alerts")
+
+    def after(batch_id, *lines):
+        rows = [(i, email, day, Decimal(5)) for i, (email, day) in enumerate(lines)]
+        batch = spark.createDataFrame(rows, "row_id long, email string, purchased_at string, amount decimal(19,4)")
+        for _ in range(2):                                           # repeated after a stop
+            handle(batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in PAYMENTS_SCHEMA]), batch_id)
+        return {(r.email, str(r.silent_since.date()), r.returned_at and str(r.returned_at.date()))
+                for r in alerts(read_keyed(spark, f"{root}/alerts")).collect()}
+
+    assert after(0, ("a", "01.01.2024"), ("b", "01.01.2024"), ("c", "30.03.2024")) == set()     # 89 days
+    assert after(1, ("C ", "31.03.2024")) == {("a", "2024-01-01", None), ("b", "2024-01-01", None)}
+    assert after(2, ("a", "01.05.2024")) == {("a", "2024-01-01", "2024-05-01"), ("b", "2024-01-01", None)}
+    assert after(3, ("a", "15.02.2024"), ("b", "31.03.2024")) == set()
