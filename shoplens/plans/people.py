@@ -32,21 +32,27 @@ def customer_360(profile: DataFrame, orders: DataFrame) -> DataFrame:
         F.greatest("last_purchase_date", "last_order").alias("last_activity"))
 
 
-def customer_key(email: Column | str, secret: str) -> Column:
-    """A key for a normalised e-mail that only holders of ``secret`` can compute (HMAC-SHA-256, in hex)."""
-    pad = secret.encode("utf-8").ljust(64, b"\0")
-    if len(pad) > 64:
+def _pads(secret: str) -> tuple[bytes, bytes]:
+    """The inner and outer key blocks of HMAC-SHA-256."""
+    key = secret.encode("utf-8").ljust(64, b"\0")
+    if len(key) > 64:
         raise ValueError("the secret may have 64 bytes at most")
-    inner, outer = (F.lit(bytes(b ^ mask for b in pad)) for mask in (0x36, 0x5C))
-    text = F.encode(normalize_email(email), "UTF-8")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text), 256))), 256)
+    return bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
 
 
 def anonymized(rows: DataFrame, secret: str, email: str = "email",
                names: tuple[str, ...] = ("last_name", "first_name")) -> DataFrame:
-    """All rows with ``customer_key`` in the place of the e-mail, and without names."""
-    return rows.select(*[customer_key(email, secret).alias("customer_key") if c == email else c
-                         for c in rows.columns if c not in names])
+    """All rows with a ``customer_key`` in the place of the e-mail, and without names.
+
+    The key is the HMAC-SHA-256 of the normalised e-mail in hex, which only holders of
+    ``secret`` can compute.  The key blocks come from a table of one row: as literals they
+    would stand in query plans and event logs.
+    """
+    pads = rows.sparkSession.createDataFrame([_pads(secret)], "_inner binary, _outer binary")
+    text = F.encode(normalize_email(email), "UTF-8")
+    key = F.sha2(F.concat("_outer", F.unhex(F.sha2(F.concat("_inner", text), 256))), 256)
+    return rows.crossJoin(F.broadcast(pads)).select(*[key.alias("customer_key") if c == email else c
+                                                      for c in rows.columns if c not in names])
 
 
 def next_product_offer(clean: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, offers: int = 3,

@@ -81,3 +81,21 @@ def test_repeat_purchase_model_forecasts_held_out_orders(spark):
     assert both.expected_purchases.rank().corr(both.actual.rank()) >= 0.3
     total_pred, total_actual = both.expected_purchases.sum(), both.actual.sum()
     assert abs(total_pred - total_actual) <= 0.25 * total_actual
+
+
+def test_nothing_to_learn_from(spark):
+    from pyspark.sql import functions as F
+
+    columns = ("email string, purchased_at timestamp_ntz, row_id long, amount decimal(19,4), order_id string, product_name string, "
+               "product_type string, product_group string, last_name string, first_name string, country string, payment_status string")
+    clean = spark.createDataFrame([], columns)
+    for job, names in ((models.churn_model, ["email", "probability", "churned"]), (models.clv_forecast, ["email", "predicted", "actual"])):
+        found = job(clean)
+        assert found.columns == names and found.count() == 0
+    assert models.rfm_kmeans_segments(cust.customer_rfm(clean)).count() == 0
+
+    sold = spark.range(4).selectExpr("'young' product_id", "string(id) order_id", "3L total_quantity",
+                                     "timestamp_ntz'2025-03-01' + id * interval 12 days created_at", "timestamp_ntz'2025-03-01' published_at")
+    catalog = sold.select("product_id", "published_at").distinct()
+    assert [tuple(r)[2:] for r in models.launch_demand_forecast(sold, catalog).collect()] == [(9, 9.0, None)]
+    assert models.launch_demand_forecast(sold.where(F.lit(False)), catalog).count() == 0

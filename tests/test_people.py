@@ -46,7 +46,9 @@ def test_keys_follow_the_normalised_address_and_the_secret(spark):
     assert keys[1] == keys[2] == hmac.new(secret.encode(), "ä@x".encode(), hashlib.sha256).hexdigest()
     assert keys[4] is None and len({keys[1], keys[3], people.anonymized(rows, "other").first()[1]}) == 3
     with pytest.raises(ValueError):
-        people.customer_key("email", "x" * 65)
+        people.anonymized(rows, "x" * 65)
+    plan, block = found._jdf.queryExecution().toString().lower(), bytes(b ^ 0x36 for b in secret.encode())
+    assert secret not in plan and block.hex() not in plan and "customer_key" in plan
 
 
 def test_offers_follow_what_others_bought_next(spark):
