@@ -1,4 +1,4 @@
-"""The trie of shared openings against one built turn by turn."""
+"""The trie of shared openings against one built turn by turn; all conversations are made up for the tests."""
 
 from __future__ import annotations
 
