@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import math
 import os
@@ -10,7 +11,7 @@ import random
 import re
 import tempfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -215,16 +216,52 @@ def test_every_trusted_document_teaches(spark):
     assert len(scores) == 61 and max(scores[i] for i in last) < scores[-1] / 10
 
 
-def test_perplexity_is_the_same_from_parts(spark):
-    texts = [" ".join(prose(i % 40)[:60] + prose(1000 + i)[:60]) for i in range(120)] + [None, "", "one"]
-    docs = table(spark, texts).union(table(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
-    trusted = spark.createDataFrame([(i,) for i in range(80)], "doc_id long")
-    found = [{r.doc_id: (r.n_words, round(math.log(r.perplexity), 4)) for r in perplexity.classify_quality(
-        docs, trusted, model=perplexity.LanguageModel(part=part, held=held)).collect()} for part, held in ((10**6, 10**6), (50, 10**6), (50, 0))]
-    assert len(found[0]) == 124 and found[0][120][0] == 0 and found[0][None][0] == 2
-    for other in found[1:]:
-        assert other.keys() == found[0].keys()
-        assert all(other[i][0] == n and abs(other[i][1] - x) < 1e-3 for i, (n, x) in found[0].items())
+def kneser_ney(taught):
+    """Perplexity of a text, straight from the formulas of the interpolated modified model of word pairs."""
+    def discounts(counts):
+        n = [list(counts).count(i) or 1 for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [min(max(i + 1 - (i + 2) * y * n[i + 1] / n[i], 0.05), i + 0.95) for i in range(3)]
+
+    def sequence(text):
+        return [*WORD.findall(text or ""), None]
+
+    pairs = Counter(pair for text in taught for pair in itertools.pairwise(sequence(text)))
+    before, after = Counter(w for _, w in pairs), defaultdict(dict)
+    for (v, w), count in pairs.items():
+        after[v][w] = count
+    low, high = discounts(before.values()), discounts(pairs.values())
+    spare = sum(min(n, low[min(n, 3) - 1]) for n in before.values()) / len(pairs) / (len(before) + 1)
+
+    def single(w):
+        return spare + (before[w] - low[min(before[w], 3) - 1] if before[w] else 0) / len(pairs)
+
+    def double(v, w):
+        if v not in after:
+            return single(w)
+        seen, every = after[v].get(w, 0), sum(after[v].values())
+        left = sum(high[min(n, 3) - 1] for n in after[v].values()) / every
+        return (seen - high[min(seen, 3) - 1] if seen else 0) / every + left * single(w)
+
+    def perplexity_of(text):
+        words = sequence(text)
+        logs = [math.log(single(words[0])), *(math.log(double(v, w)) for v, w in itertools.pairwise(words))]
+        return math.exp(-sum(logs) / len(words))
+
+    return perplexity_of
+
+
+@pytest.mark.parametrize("common", [10**6, 50, 0])
+def test_perplexity_follows_the_formulas(spark, common):
+    texts = [" ".join(prose(i % 40)[:60] + prose(1000 + i)[:60]) for i in range(120)] + [None, "", "one", "a0 " * 500]
+    docs = table(spark, texts + texts[:3]).union(table(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
+    weights, unknown = perplexity.train(docs.where("doc_id < 80"))
+    expected = kneser_ney(texts[:80])
+    found = perplexity.perplexities(docs, weights, unknown, common).collect()
+    assert len(found) == len(texts) + 4
+    for r in found:
+        text = "no id" if r.doc_id is None else (texts + texts[:3])[r.doc_id]
+        assert r.n_words == len(WORD.findall(text or "")) and r.perplexity == pytest.approx(expected(text), rel=1e-4)
 
 
 def test_layouts_become_the_same_turns(spark):
