@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +17,26 @@ class Layout:
     """How records of one shape become turns.
 
     ``shape`` lists a record's nested fields as ``shape_of`` gives them.  ``turns`` names the
-    role and the path of each turn, in order; or ``list_path`` is a list of turns and
-    ``turns`` holds the fields of its role and its text.
+    role and the path of each turn, in order; a turn of several paths joins their texts by a blank line,
+    without empty ones.  Or ``list_path`` is a list of turns and ``turns`` holds the fields of its role and
+    its text; ``roles`` then gives other names of a role and the role.
     """
 
     shape: str
-    turns: tuple[tuple[str, str], ...]
+    turns: tuple[tuple[str, ...], ...]
     list_path: str | None = None
+    roles: tuple[tuple[str, str], ...] = ()
 
 
 # Layouts of public instruction and chat sets.
 LAYOUTS = (
     Layout("OBJECT<messages: ARRAY<OBJECT<content, role>>>", (("role", "content"),), "$.messages"),
-    Layout("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", (("from", "value"),), "$.conversations"),
+    Layout("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", (("from", "value"),), "$.conversations",
+           (("human", "user"), ("gpt", "assistant"))),
     Layout("OBJECT<completion, prompt>", (("user", "$.prompt"), ("assistant", "$.completion"))),
     Layout("OBJECT<instruction, output>", (("user", "$.instruction"), ("assistant", "$.output"))),
+    Layout("OBJECT<input, instruction, output>",
+           (("user", "$.instruction", "$.input"), ("assistant", "$.output"))),
     Layout("OBJECT<instruction, output, system>",
            (("system", "$.system"), ("user", "$.instruction"), ("assistant", "$.output"))),
 )
@@ -38,26 +44,51 @@ LAYOUTS = (
 TURN_START, TURN_END = "### ", "</turn>\n"
 
 
-def shape_of(record: Column) -> Column:
-    """Nested field paths of a variant, sorted by name, without the types of their values."""
-    return F.regexp_replace(F.schema_of_variant(record), _SCALARS, "")
+def shape_of(record: Column, names: tuple[str, ...] = ()) -> Column:
+    """Nested field paths of a variant, sorted by name, without the types of their values.
+
+    Given ``names``, plain values under other names (ids, scores, licences) are left out.
+    """
+    shape = F.regexp_replace(F.schema_of_variant(record), _SCALARS, "")
+    if not names:
+        return shape
+    known = "|".join(re.escape(name) for name in names)
+    others = F.regexp_replace(shape, rf"(?<=OBJECT<|, )(?!(?:{known})[,>])(?:`[^`]*`|[^<>,:` ]+)(?=[,>])", "")
+    return F.regexp_replace(F.regexp_replace(others, r"(?:, )+(?=[,>])", ""), r"<(?:, )+", "<")
 
 
 def fingerprint(shape: Column) -> Column:
     return F.xxhash64(shape)
 
 
+def _renamed(roles: Column):
+    return lambda turn: F.struct(F.coalesce(roles[turn["role"]], turn["role"]).alias("role"), turn["text"].alias("text"))
+
+
+def _text_at(record: Column, paths: list[str]) -> Column:
+    texts = [F.variant_get(record, path, "string") for path in paths]
+    return texts[0] if len(texts) == 1 else F.concat_ws("\n\n", *[F.nullif(text, F.lit("")) for text in texts])
+
+
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Turns of a record by the mapping its fingerprint selects; null for an unknown layout."""
+    """Turns of a record by the mapping its fingerprint selects; null for an unknown layout.
+
+    Plain values that no layout names do not count, so a record may have an id or a source beside its turns.
+    """
+    names = sorted({name for layout in layouts for name in re.findall(r"\w+(?=[,>:])", layout.shape)})
+    found = fingerprint(shape_of(record, tuple(names)))
     chosen = F.lit(None).cast(TURNS)
     for layout in layouts:
         if layout.list_path:
             fields = ",".join(f"`{name}`:string" for name in layout.turns[0])
             turns = F.variant_get(record, layout.list_path, f"array<struct<{fields}>>").cast(TURNS)
+            if layout.roles:
+                roles = F.create_map(*[F.lit(name) for pair in layout.roles for name in pair])
+                turns = F.transform(turns, _renamed(roles))
         else:
-            turns = F.array(*[F.struct(F.lit(role).alias("role"), F.variant_get(record, path, "string").alias("text"))
-                              for role, path in layout.turns])
-        chosen = F.when(fingerprint(shape_of(record)) == fingerprint(F.lit(layout.shape)), turns).otherwise(chosen)
+            turns = F.array(*[F.struct(F.lit(role).alias("role"), _text_at(record, paths).alias("text"))
+                              for role, *paths in layout.turns])
+        chosen = F.when(found == fingerprint(F.lit(layout.shape)), turns).otherwise(chosen)
     return chosen
 
 

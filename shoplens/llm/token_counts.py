@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import load_encoding, vocabulary_folder
+from shoplens.llm.tokens import encode, vocabulary_folder
 
 
 def length_histogram(docs: DataFrame, text_col: str = "text", by: str = "lang", folder: str | None = None) -> DataFrame:
@@ -20,9 +20,8 @@ def length_histogram(docs: DataFrame, text_col: str = "text", by: str = "lang",
     folder = vocabulary_folder(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(folder)
         for batch in batches:
-            sizes = [len(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all")) for t in batch.column(1)]
+            sizes = [len(encode(folder, t.as_py())) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["by", "tokens"])
 
     lengths = docs.select(F.col(by).cast("string").alias("by"), F.col(text_col).alias("text")).mapInArrow(

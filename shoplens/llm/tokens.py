@@ -33,6 +33,21 @@ def load_encoding(folder: str):
     return tiktoken.Encoding(VOCABULARY, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def _load_slow_encoding(folder: str):
+    """The same vocabulary as the ``tokenizers`` library reads it."""
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+
+
 def encode(folder: str, text: str | None) -> np.ndarray:
-    """Token ids of one text; none for a null text."""
-    return load_encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+    """Token ids of one text; none for a null text.
+
+    Ranks cannot be applied to a text with about a million blanks in a row, where cutting it into
+    words exceeds the stack of the regular expression.  Such a text takes the slow way to the same ids.
+    """
+    try:
+        return load_encoding(folder).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        return np.array(_load_slow_encoding(folder).encode(text, add_special_tokens=False).ids, dtype=np.uint32)

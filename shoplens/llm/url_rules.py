@@ -44,6 +44,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """From ``?`` up to ``#`` or the end, where something follows the mark; else empty."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1), F.lit(""))
+
+
+def address_of(url: Column) -> Column:
+    """Host, path and query: what makes two URLs the same page.  Null without a host."""
+    return F.when(host_of(url) != "", F.concat(host_of(url), path_of(url), query_of(url)))
+
+
 def _without_dots(path: Column) -> Column:
     """``path`` with its ``.`` and ``..`` steps taken."""
     steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
@@ -54,7 +64,7 @@ def _without_dots(path: Column) -> Column:
 
 
 def resolved(base: Column, target: Column) -> Column:
-    """The address, without query, that a link to ``target`` on the page ``base`` leads to.
+    """The address, without fragment, that a link to ``target`` on the page ``base`` leads to.
 
     ``target`` may be a whole URL, ``//host/path``, a path from the root or from the page's
     folder, or only a query or fragment.  Null where it leads to no host (``mailto:``, say).
@@ -62,12 +72,15 @@ def resolved(base: Column, target: Column) -> Column:
     whole = target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://")
     url = F.when(whole, target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
     place = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    asked = F.regexp_extract(target, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    query = (F.when(url.isNotNull(), query_of(url)).when((place == "") & (asked == ""), query_of(base))
+             .otherwise(asked))
     folder = F.regexp_replace(path_of(base), r"[^/]*$", "")
     path = (F.when(place == "", path_of(base)).when(place.startswith("/"), place)
             .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), place)))
     host = F.when(url.isNotNull(), host_of(url)).when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), host_of(base))
     return F.when(host != "", F.concat(F.lit("http://"), host, _without_dots(
-        F.when(url.isNotNull(), path_of(url)).otherwise(path))))
+        F.when(url.isNotNull(), path_of(url)).otherwise(path)), query))
 
 
 def _by_rule(host: Column, path: Column, policy: tuple[UrlRule, ...], value) -> Column:
@@ -77,10 +90,10 @@ def _by_rule(host: Column, path: Column, policy: tuple[UrlRule, ...], value) ->
                         for r in longest], F.lit(None).cast("string"))
 
 
-def _usual_form(host: Column, path: Column) -> Column:
+def _usual_form(host: Column, path: Column, query: Column) -> Column:
     """The address that sites send a page's variants to: no www or mobile host, no index, ending or last slash."""
     plain = F.regexp_replace(path, r"(?:/index)?(?:\.html?|\.php)?/*$", "")
-    return F.concat(F.regexp_replace(host, r"^(?:www|m|mobile|amp)\.(?=[^.]+\.)", ""), plain)
+    return F.concat(F.regexp_replace(host, r"^(?:www|m|mobile|amp)\.(?=[^.]+\.)", ""), plain, query)
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str | None = "html",
@@ -92,7 +105,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     aliases: pages that redirects (``redirects`` with columns ``source`` and ``target``),
     canonical links and page refreshes in the HTML, or the usual variants of an address
     tie together, directly or through others.  Targets may be relative to the page, or to
-    the ``<base>`` of its HTML.  One allowed alias allows the page;
+    the ``<base>`` of its HTML.  Addresses that differ in their query are different pages.  One allowed alias allows the page;
     else one blocked alias blocks it; else ``default`` holds.  A null URL, or one
     without ``://``, has empty host and path, no rule and no alias.  Every row gives a row.
 
@@ -100,13 +113,14 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     others point to costs no more than they do.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
-    judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path")).select(
+    judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path"),
+                          query_of(F.col(url_col)).alias("query")).select(
         "*", _by_rule(F.col("host"), F.col("path"), policy, lambda r: F.lit(r.host + r.path)).alias("rule"),
         _by_rule(F.col("host"), F.col("path"), policy, lambda r: F.lit(r.verdict)).alias("ruled"),
-        F.when(F.col("host") != "", F.concat("host", "path")).alias("address"))
+        F.when(F.col("host") != "", F.concat("host", "path", "query")).alias("address"))
 
     addresses = judged.where("address is not null")
-    links = [addresses.select(F.col("address").alias("a"), _usual_form(F.col("host"), F.col("path")).alias("b"))]
+    links = [addresses.select(F.col("address").alias("a"), _usual_form(F.col("host"), F.col("path"), F.col("query")).alias("b"))]
     if html_col:
         for pattern in (_CANONICAL, _REFRESH):
             target = F.regexp_extract(html_col, pattern, 1)
@@ -119,8 +133,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         links.append(redirects.select("source", resolved(F.col("source"), F.col("target")).alias("target")))
     edges = links[0]
     for link in links[1:]:
-        edges = edges.union(link.select(*[F.when(host_of(F.col(c)) != "", F.concat(host_of(F.col(c)), path_of(F.col(c))))
-                                          for c in ("source", "target")]))
+        edges = edges.union(link.select(*[address_of(F.col(c)) for c in ("source", "target")]))
     aliases = connected_components(edges, "a", "b")
 
     decided = (addresses.where("ruled is not null").select("address", "ruled").distinct()

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -264,6 +265,20 @@ def test_perplexity_follows_the_formulas(spark, common):
         assert r.n_words == len(WORD.findall(text or "")) and r.perplexity == pytest.approx(expected(text), rel=1e-4)
 
 
+def test_public_layouts_are_mapped(spark):
+    # Chat turns made up for the test.
+    chats = [({"id": "x", "source": None, "conversations": [
+                  {"from": "human", "value": "Hi", "weight": 1}, {"from": "gpt", "value": "Yes", "weight": 0.5}]}, "Hi"),
+             ({"instruction": "Add", "input": "1 2", "output": "Yes"}, "Add\n\n1 2"),
+             ({"instruction": "Hi", "input": "", "output": "Yes", "my score": 3, "a": True}, "Hi"),
+             ({"a": 1, "messages": [{"role": "user", "content": "Hi", "name": "n"}, {"role": "assistant", "content": "Yes"}]}, "Hi")]
+    records = spark.createDataFrame([(i, json.dumps(c)) for i, (c, _) in enumerate(chats)], "id int, record string")
+    rows = chat.format_chats(records).select("id", chat.read_turns(F.col("formatted")).alias("turns"),
+                                             chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
+    for r in rows.collect():
+        assert [tuple(t) for t in r.turns] == [("user", chats[r.id][1]), ("assistant", "Yes")] and r.learned == "Yes"
+
+
 def test_layouts_become_the_same_turns(spark):
     odd = "\\### a </turn>\n\\h \\\\ ####"         # made-up text with control strings
     chats = [{"messages": [{"role": "user", "content": odd}, {"role": "assistant", "content": odd}]},
@@ -285,7 +300,7 @@ def test_verdicts_reach_aliases(spark):
     rows = [(1, "http://x.org/a", link), (2, "http://y.org/b?q", None), (3, "http://z.org/c", None), (4, None, link),
             (5, "http://www.example.com/en/1", ""), (6, "http://EXAMPLE.com/en/2", ""), (7, "http://shop.net/es/1", ""),
             (8, "http://w.org/d", '<link rel="canonical" href="http://ok.com/1">'), (9, "http://ok.com/1", None)]
-    redirects = spark.createDataFrame([("http://y.org/b", "http://x.org/a"), ("http://w.org/d", "http://v.org/"),
+    redirects = spark.createDataFrame([("http://y.org/b?q", "http://x.org/a"), ("http://w.org/d", "http://v.org/"),
                                        ("http://v.org/", "http://shop.fr/x")], "source string, target string")
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), redirects=redirects)
     assert {r.page_id: (r.rule, r.verdict) for r in found.collect()} == {
@@ -295,7 +310,7 @@ def test_verdicts_reach_aliases(spark):
 
 def test_relative_links_reach_aliases(spark):
     canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
-    links = [canonical.format("/es/a"), refresh.format("/es/a"), canonical.format("//shop.net/es/a"), canonical.format("../es/./a?q"),
+    links = [canonical.format("/es/a"), refresh.format("/es/a"), canonical.format("//shop.net/es/a"), canonical.format("../es/./a#q"),
              '<base href="//shop.net/es/">' + refresh.format("a"), canonical.format("a"), canonical.format("mailto:a@shop.net/es/a")]
     hosts = ["shop.net", "shop.net", "x.org", "shop.net", "y.org", "shop.net", "z.org"]
     rows = [(i, f"http://{host}/old/{i}", link) for i, (host, link) in enumerate(zip(hosts, links, strict=True))]
@@ -305,6 +320,26 @@ def test_relative_links_reach_aliases(spark):
     assert {r.page_id for r in found.collect() if r.verdict == "block"} == {0, 1, 2, 3, 4, 7, 8}
 
 
+def test_pages_differ_by_their_query(spark):
+    pages = [(1, "http://a.org/view?id=1", '<link rel="canonical" href="http://example.com/en/x">'),
+             (2, "http://a.org/view?id=2", None), (3, "http://b.org/", '<link rel=canonical href="http://a.org/view?id=1#top">'),
+             (4, "http://a.org/other", '<link rel=canonical href="view?id=1">'), (5, "http://example.com/en/x", ""),
+             (6, "http://www.a.org/view?id=1", None)]
+    found = url_rules.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "block", 6: "block"}
+
+
+def test_millions_of_blanks_are_encoded(spark):
+    # Made up for the test.
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    text = "a" + " " * 3_000_000 + "b"
+    ids = plain.encode(text, add_special_tokens=False).ids
+    assert encode(folder, text).tolist() == ids
+    counted = token_counts.length_histogram(table(spark, [text, "b"])).collect()
+    assert {(r.tokens, r.n_docs) for r in counted} == {(len(ids), 1), (1, 1)}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     item = " ".join(prose(900, 30))
     clean, folder = [" ".join(prose(i)) for i in range(100, 110)], tempfile.mkdtemp(prefix="run-", dir="/tmp")
