@@ -544,6 +544,11 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rfm_kmeans_segments(customer_rfm(spark, data_dir))
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per product type for the quarter after the cut-off, beside what came in."""
+    return models.revenue_forecast(clean_payments(spark, data_dir))
+
+
 def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 90-day units of each product from its first 30 days."""
     return models.launch_demand_forecast(_sales(spark, data_dir), _catalog(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from shoplens import jobs
 from shoplens.plans import customers as cust
@@ -42,6 +45,33 @@ def test_spend_forecast_beats_last_half_year(spark):
     assert both.predicted.rank().corr(actual.rank()) >= 0.2
 
 
+def test_revenue_is_forecast_from_earlier_weeks(spark):
+    start = dt.datetime(2025, 1, 1)
+    sales = [("rising", -week, 100 - week) for week in range(1, 27)] + [(None, -3, 26), ("ending", -26, 260), ("old", -80, 5)]
+    later = [("rising", 0, 90), ("rising", 0, -30), (None, 12, 7), ("rising", 13, 1000), ("new", 2, 50)]
+    rows = [(name, start + dt.timedelta(days=7 * week + 6), Decimal(amount)) for name, week, amount in sales + later]
+    clean = spark.createDataFrame(rows, "product_type string, purchased_at timestamp_ntz, amount decimal(19,4)")
+    found = {(r.product_type, (r.week_start - start.date()).days // 7): r for r in models.revenue_forecast(clean).collect()}
+    assert found.keys() == {(name, week) for name in ("rising", None, "ending", "old") for week in range(13)}
+    assert {key: r.actual for key, r in found.items() if r.actual} == {("rising", 0): 60, (None, 12): 7}
+    for week in range(13):
+        assert abs(found["rising", week].forecast - (86.5 + (week + 13.5) / 2)) < 1e-9
+        assert found["ending", week].forecast >= 0 and found["old", week].forecast == 0
+    assert models.revenue_forecast(clean.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_revenue_forecast_beats_the_last_quarter(spark, size):
+    data_dir = os.path.join(data_root(), size)
+    found = jobs.revenue_forecast(spark, data_dir).toPandas()
+    clean = jobs.clean_payments(spark, data_dir).select("product_type", "purchased_at", "amount").toPandas()
+    quarter = clean[(clean.purchased_at >= "2024-10-02") & (clean.purchased_at < "2025-01-01")]
+    plain = quarter.amount.astype(float).groupby(quarter.product_type.fillna("")).sum() / 13
+    expected = found.product_type.fillna("").map(plain).fillna(0.0)
+    actual = found.actual.astype(float)
+    assert (found.forecast - actual).abs().mean() <= (expected - actual).abs().mean()
+
+
 def test_kmeans_segments_cover_every_customer(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     rfm = jobs.customer_rfm(spark, data_dir)
