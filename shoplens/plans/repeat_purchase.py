@@ -9,14 +9,18 @@ Fitting is distributed: customers are first reduced to the sufficient
 statistics (x repeat purchases, t_x age at last purchase, T age at the end)
 with a count of customers per distinct triple; every step of the search then
 evaluates a batch of candidate parameter sets in one aggregation over that
-table.  Only the candidates' total log-likelihoods reach the driver.
+table.  The gamma functions depend on x alone, so they are worked out once for each
+distinct x.  Only the candidates' total log-likelihoods reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,37 +46,42 @@ def lgamma(z: Column) -> Column:
 
 
 def customer_summaries(clean: DataFrame) -> DataFrame:
-    """Per customer with orders: repeat purchases x, age at last purchase t_x, age T (days).
+    """Per customer with orders: repeat purchases x, age at last purchase t_x, age T (days) and ``avg_order_value``.
 
     A purchase is an order; ages count from the first purchase, and T ends at
-    the latest purchase of all customers.
+    the latest purchase of all customers.  Amounts without an order count in the value.
     """
-    orders = (clean.where(F.col("order_id").isNotNull())
-              .groupBy("email", "order_id").agg(F.min("purchased_at").alias("at")))
-    per = orders.groupBy("email").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"),
-                                      F.max("at").alias("last"))
+    orders = clean.groupBy("email", "order_id").agg(F.min("purchased_at").alias("at"), F.sum("amount").alias("amount"))
+    at = F.when(F.col("order_id").isNotNull(), F.col("at"))
+    per = materialize(orders.groupBy("email").agg(
+        F.count("order_id").alias("n"), F.min(at).alias("first"), F.max(at).alias("last"),
+        F.sum("amount").cast("double").alias("amount")).where("n > 0"), "bgnbd-orders")
     end = per.agg(F.max("last")).first()[0]
     return per.select(
         "email",
         (F.col("n") - 1).cast("double").alias("x"),
         _days(F.col("first"), F.col("last")).alias("t_x"),
-        _days(F.col("first"), wall_time(end)).alias("T"))
+        _days(F.col("first"), wall_time(end)).alias("T"),
+        (F.col("amount") / F.col("n")).alias("avg_order_value"))
 
 
 def _days(start: Column, end: Column) -> Column:
     return (F.unix_timestamp(end) - F.unix_timestamp(start)) / DAY_SECONDS
 
 
-def _log_likelihood(r: Column, alpha: Column, a: Column, b: Column) -> Column:
-    """Log-likelihood of one (x, t_x, T) triple; parameters may be columns."""
-    x, t_x, T = F.col("x"), F.col("t_x"), F.col("T")
-    head = (lgamma(x + r) - lgamma(r) + r * F.log(alpha)
+def _gamma_part(r: Column, alpha: Column, a: Column, b: Column) -> Column:
+    """The part of a customer's log-likelihood that only ``x`` decides."""
+    x = F.col("x")
+    return (lgamma(x + r) - lgamma(r) + r * F.log(alpha)
             + lgamma(a + b) + lgamma(x + b) - lgamma(b) - lgamma(x + a + b))
-    first = -(x + r) * F.log(T + alpha)
-    second = F.log(a) - F.log(F.greatest(x + b - 1.0, F.lit(1e-12))) - (x + r) * F.log(t_x + alpha)
-    top = F.when(x > 0, F.greatest(first, second)).otherwise(first)
-    tail = F.when(x > 0, top + F.log(F.exp(first - top) + F.exp(second - top))).otherwise(first)
-    return head + tail
+
+
+def _age_part(x: np.ndarray, t_x: np.ndarray, T: np.ndarray, params: tuple[float, ...]) -> np.ndarray:
+    """The part of each customer's log-likelihood that ages decide too."""
+    r, alpha, a, b = params
+    active = -(x + r) * np.log(T + alpha)
+    gone = math.log(a) - np.log(np.maximum(x + b - 1.0, 1e-12)) - (x + r) * np.log(t_x + alpha)
+    return np.where(x > 0, np.logaddexp(active, gone), active)
 
 
 PARAMS = ("r", "alpha", "a", "b")
@@ -87,20 +96,27 @@ def fit_bgnbd(summaries: DataFrame, max_steps: int = 100, tolerance: float = 1e-
     every axis, and one diagonal move per pair of axes.  These give the
     gradient and the full Hessian by finite differences; the step solves the
     Newton system (a 4 x 4 solve on the driver) inside a trust region that
-    shrinks when a step does not raise the likelihood.  The candidates are a
-    small table joined to the distinct-triple table on a constant key, so every
-    step runs the same compiled plan.
+    shrinks when a step does not raise the likelihood.
     """
     spark = summaries.sparkSession
-    triples = materialize(summaries.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")),
-                          "bgnbd-triples").withColumn("_k", F.lit(0))
-    ll = F.col("w") * _log_likelihood(*[F.col(p) for p in PARAMS])
+    triples = materialize(summaries.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("w")), "bgnbd-triples")
+    repeats = materialize(triples.groupBy("x").agg(F.sum("w").alias("w")), "bgnbd-repeats")
 
     def total(cands):
-        rows = [(i, 0, *[math.exp(v) for v in c]) for i, c in enumerate(cands)]
-        table = spark.createDataFrame(rows, "cid int, _k int, r double, alpha double, a double, b double")
-        sums = {r.cid: r.ll for r in triples.join(F.broadcast(table), "_k")
-                .groupBy("cid").agg(F.sum(ll).alias("ll")).collect()}
+        rows = [(i, *[math.exp(v) for v in c]) for i, c in enumerate(cands)]
+
+        def by_age(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(rows))
+            for batch in batches:
+                x, t_x, T, w = (c.to_numpy() for c in batch.columns)
+                sums += [w @ _age_part(x, t_x, T, params) for _, *params in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(sums)], ["cid", "ll"])
+
+        table = spark.createDataFrame(rows, "cid int, r double, alpha double, a double, b double")
+        by_repeats = repeats.crossJoin(F.broadcast(table)).select(
+            "cid", (F.col("w") * _gamma_part(*[F.col(p) for p in PARAMS])).alias("ll"))
+        parts = by_repeats.union(triples.mapInArrow(by_age, "cid int, ll double"))
+        sums = {r.cid: r.ll for r in parts.groupBy("cid").agg(F.sum("ll").alias("ll")).collect()}
         return [sums.get(i) if sums.get(i) is not None and not math.isnan(sums[i]) else -math.inf
                 for i in range(len(cands))]
 
@@ -149,17 +165,14 @@ def fit_bgnbd(summaries: DataFrame, max_steps: int = 100, tolerance: float = 1e-
     return tuple(float(math.exp(v)) for v in center)
 
 
-def _hyp2f1(a1: Column, b1: Column, c1: Column, z: Column, terms: int) -> Column:
+def _hyp2f1(a1: float, b1: float, c1: np.ndarray, z: np.ndarray, terms: int) -> np.ndarray:
     """Gauss hypergeometric 2F1(a1, b1; c1; z) for abs(z) < 1 by the first ``terms`` of its power series."""
-    ks = F.sequence(F.lit(0), F.lit(terms - 1))
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
-
-    def step(acc, k):
-        kd = k.cast("double")
-        term = acc["term"] * (a1 + kd) * (b1 + kd) / ((c1 + kd) * (kd + 1.0)) * z
-        return F.struct(term.alias("term"), (acc["sum"] + term).alias("sum"))
-
-    return F.aggregate(ks, start, step, lambda acc: acc["sum"])
+    term = np.ones(len(z))
+    total = term.copy()
+    for k in range(terms - 1):
+        term *= (a1 + k) * (b1 + k) / ((c1 + k) * (k + 1.0)) * z
+        total += term
+    return total
 
 
 def predict(summaries: DataFrame, params: tuple[float, float, float, float],
@@ -167,11 +180,9 @@ def predict(summaries: DataFrame, params: tuple[float, float, float, float],
     """Probability of being alive and expected purchases in the next ``horizon_days``.
 
     The expectation needs (1 - z)^(x + r) 2F1(x + r, x + b; x + a + b - 1; z)
-    with z = t / (T + alpha + t).  For long histories the series in z
-    converges slowly and the power underflows, so it is rewritten with Pfaff's
-    transformation as (1 - z)^(r - b) 2F1(a + b - 1 - r, x + b; x + a + b - 1; w),
-    w = z / (z - 1), whose first parameter is small; the plain series is used
-    where |w| is not below 0.9.
+    with z = t / (T + alpha + t).  For long histories the power underflows and the series overflows, so it
+    is rewritten with Euler's transformation as (1 - z)^(a - 1) 2F1(a + b - 1 - r, a - 1; x + a + b - 1; z),
+    where only the divisor grows with x.
     """
     r, alpha, a, b = params
     a = a if abs(a - 1.0) > 1e-6 else 1.0 + 1e-6            # the formula has a limit at 1
@@ -182,23 +193,22 @@ def predict(summaries: DataFrame, params: tuple[float, float, float, float],
     ratio = F.when(x > 0, F.lit(a) / F.greatest(x + b - 1.0, F.lit(1e-12))
                    * F.pow((T + alpha) / (t_x + alpha), x + r)).otherwise(F.lit(0.0))
     p_alive = 1.0 / (1.0 + ratio)
-    z = F.lit(t) / (T + alpha + t)
-    w = F.lit(-t) / (T + alpha)
-    plain = F.pow(1.0 - z, x + r) * _hyp2f1(x + r, x + b, x + a + b - 1.0, z, terms)
-    pfaff = F.pow(1.0 - z, F.lit(r - b)) * _hyp2f1(F.lit(a + b - 1.0 - r), x + b, x + a + b - 1.0, w, terms)
-    damped = F.when(F.abs(w) < 0.9, pfaff).otherwise(plain)
-    expected = (x + a + b - 1.0) / (a - 1.0) * (1.0 - damped) / (1.0 + ratio)
+
+    @F.pandas_udf("double")
+    def damped(x: pd.Series, T: pd.Series) -> pd.Series:
+        z = t / (T.to_numpy() + alpha + t)
+        series = _hyp2f1(a + b - 1.0 - r, a - 1.0, x.to_numpy() + a + b - 1.0, z, terms)
+        return pd.Series(np.power(1.0 - z, a - 1.0) * series)
+
+    expected = (x + a + b - 1.0) / (a - 1.0) * (1.0 - damped("x", "T")) / (1.0 + ratio)
     return summaries.withColumns({"p_alive": p_alive, "expected_purchases": expected})
 
 
 def probabilistic_clv(clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per customer: BG/NBD alive probability, expected purchases and value in the horizon."""
-    summaries = materialize(customer_summaries(clean), "bgnbd-customers")
+    summaries = customer_summaries(clean)
     params = fit_bgnbd(summaries)
-    value = clean.groupBy("email").agg(
-        (F.sum("amount").cast("double")
-         / F.greatest(F.count_distinct("order_id"), F.lit(1))).alias("avg_order_value"))
-    scored = predict(summaries, params, horizon_days).join(value, "email", "left")
+    scored = predict(summaries, params, horizon_days)
     r, alpha, a, b = params
     return scored.select(
         "email", F.col("x").cast("long").alias("repeat_purchases"),

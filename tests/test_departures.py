@@ -119,6 +119,12 @@ def test_forecast_with_dropout_parameter_below_one(spark):
     assert all(x > 0 and abs(x - y) < 0.02 * y for x, y in zip(below, above, strict=True))
 
 
+def test_forecast_for_a_very_long_history(spark):
+    summaries = spark.createDataFrame([("a", 33_000.0, 100.0, 100.5)], "email string, x double, t_x double, T double")
+    found = repeat_purchase.predict(summaries, (0.5, 20.0, 0.8, 2.5)).first()
+    assert 0 < found.p_alive <= 1 and 10_000 < found.expected_purchases / found.p_alive < 33_000 * 180 / 120
+
+
 def test_dashboard_filter_without_lists_is_the_dashboard(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     everything = jobs.launch_dashboard_filter(spark, data_dir, (), (), ())
