@@ -7,6 +7,8 @@ import io
 import os
 
 from shoplens import jobs
+from shoplens.plans import customers as cust
+from shoplens.sources.schemas import PAYMENTS_SCHEMA
 from tests.conftest import data_root
 
 
@@ -32,3 +34,13 @@ def test_order_header_scan_prunes_columns(spark):
     text = plan_text(df)
     assert "ReadSchema: struct<extract_id:string,page_no:int,body:string>" in text or \
         "ReadSchema: struct<extract_id:string,body:string" in text
+
+
+def simple_plan(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_orders_are_counted_without_names_and_products(spark):
+    steps = simple_plan(cust.customer_aggregates(cust.complete_payments(spark.createDataFrame([], PAYMENTS_SCHEMA)))).splitlines()
+    counting = [line for line in steps if "distinct order_id" in line]
+    assert counting and not any("product_name" in line for line in counting)
