@@ -48,8 +48,14 @@ def email_variants(tx: DataFrame) -> DataFrame:
 
 
 def payment_duplicates(tx: DataFrame) -> DataFrame:
-    """Export lines whose row_id occurs more than once, and whether the copies agree."""
-    whole = F.struct(*[F.col(c) for c in tx.columns])
+    """Export lines whose row_id occurs more than once, and whether the copies agree.
+
+    Copies are compared by a SHA-256 digest of all their columns, so the shuffle carries no whole lines.
+    """
+    values = [F.col(c).cast("string") for c in tx.columns]
+    # The length before each value keeps ("ab", "c") apart from ("a", "bc").
+    sized = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    whole = F.unhex(F.sha2(F.concat(*sized), 256))
     return (tx.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("copies"),
         (F.count_distinct(whole) == 1).alias("identical"),

@@ -8,6 +8,7 @@ import os
 
 from shoplens import jobs
 from shoplens.plans import customers as cust
+from shoplens.plans.payment_reports import payment_duplicates
 from shoplens.sources.schemas import PAYMENTS_SCHEMA
 from tests.conftest import data_root
 
@@ -40,6 +41,14 @@ def simple_plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
+def test_copies_are_compared_without_shuffling_whole_lines(spark):
+    rows = [(1, "ab", "c", 1), (1, "a", "bc", 1), (2, None, "x", 2), (2, None, "x", 2), (3, None, "", 3), (3, "", None, 3), (4, "a", "b", 4)]
+    lines = spark.createDataFrame(rows, "row_id long, email string, country string, amount int")
+    found = payment_duplicates(lines)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, False, 1), (2, 2, True, 2), (3, 2, False, 3)}
+    assert "struct(" not in simple_plan(found)
+
+
 def test_orders_are_counted_without_names_and_products(spark):
     steps = simple_plan(cust.customer_aggregates(cust.complete_payments(spark.createDataFrame([], PAYMENTS_SCHEMA)))).splitlines()
     counting = [line for line in steps if "distinct order_id" in line]
