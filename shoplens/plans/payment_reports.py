@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,21 +102,74 @@ def journey_transitions(clean: DataFrame) -> DataFrame:
             .groupBy("from_type", "to_type").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("customers")))
 
 
+def needed_steps(journey: list[str], longest: int) -> list[str]:
+    """``journey`` without steps that no path of up to ``longest`` steps needs.
+
+    Followed as early as possible, a path reaches a step after some least number of steps; followed backwards
+    from the end, it does too.  A step is needed only if both numbers fit into one path.  The way back counts
+    only the steps that are kept.
+    """
+    if len(journey) <= longest:
+        return journey
+
+    def least(since: dict[str, int], step: str) -> dict[str, int]:
+        """For each type, the least number from its last step on, once ``step`` is passed."""
+        here = since.get(step, 0) + 1
+        return {s: min(n, here) for s, n in since.items()} | {step: here}
+
+    since, ahead = {}, []
+    for step in journey:
+        since = least(since, step)
+        ahead.append(since[step])
+    since, kept = {}, []
+    for step, x in zip(reversed(journey), reversed(ahead)):
+        if x + since.get(step, 0) < longest + 1:
+            since = least(since, step)
+            kept.append(step)
+    return kept[::-1]
+
+
+def _cut_journeys(journeys: DataFrame, longest: int) -> DataFrame:
+    """``journeys`` with only the needed steps in the last column."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch.column(batch.num_columns - 1)
+            if (pc.max(pc.list_value_length(steps)).as_py() or 0) > longest:
+                cut = pa.array([needed_steps(s, longest) for s in steps.to_pylist()], steps.type)
+                batch = batch.set_column(batch.num_columns - 1, "steps", cut)
+            yield batch
+
+    return journeys.mapInArrow(run, journeys.schema)
+
+
 def purchase_paths(clean: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Paths of two or more product types that at least ``min_share`` of all customers follow.
 
     A customer follows a path if its types occur in this order among their purchases,
     whatever lies between them.  Paths are grown type by type with PrefixSpan, and only from
-    paths that are common enough themselves.
+    paths that are common enough themselves.  No such path is longer than the journeys of that many customers,
+    so a very long journey is first cut to the steps that paths of this length need, day by day and then as a whole.
     """
-    bought = F.when(F.col("product_type").isNotNull(), F.struct("purchased_at", "row_id", "product_type"))
-    journeys = materialize(clean.groupBy("email").agg(F.array_sort(F.collect_list(bought)).alias("steps")).select(
-        F.transform("steps", lambda s: F.array(s["product_type"])).alias("sequence")), "journeys")
-    total = journeys.count()
+    bought = materialize(clean.groupBy("email", "product_type").agg(F.count(F.lit(1)).alias("n")), "bought")
+    total = bought.agg(F.count_distinct("email")).first()[0]
     least = math.ceil(round(min_share * total, 6))                # customers
     schema = "path array<string>, customers long, share double"
     if not total:
         return clean.sparkSession.createDataFrame([], schema)
+    common = F.broadcast(bought.where("product_type is not null").groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least))
+    lengths = bought.join(common, "product_type").groupBy("email").agg(F.sum("n").alias("steps")).groupBy("steps").agg(
+        F.count(F.lit(1)).alias("customers"))
+    reached = F.sum("customers").over(Window.orderBy(F.desc("steps")))
+    longest = lengths.withColumn("reached", reached).where(F.col("reached") >= least).agg(F.max("steps")).first()[0] or 0
+
+    step = F.when(F.col("buyers").isNotNull(), F.struct("purchased_at", "row_id", "product_type"))
+    days = clean.join(common, "product_type", "left").groupBy("email", F.to_date("purchased_at").alias("day")).agg(
+        F.array_sort(F.collect_list(step))["product_type"].alias("steps"))
+    whole = _cut_journeys(days, longest).groupBy("email").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("day", "steps")))["steps"]).alias("steps"))
+    journeys = materialize(_cut_journeys(whole.select("steps"), longest).select(
+        F.transform("steps", lambda s: F.array(s)).alias("sequence")), "journeys")
     # Half a customer below the limit, so that rounding can't lose a path that just reaches it.
     search = PrefixSpan(minSupport=max(0.0, (least - 0.5) / total), maxPatternLength=LONGEST, sequenceCol="sequence")
     found = search.findFrequentSequentialPatterns(journeys).where((F.size("sequence") > 1) & (F.col("freq") >= least))

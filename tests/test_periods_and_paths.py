@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import catalog, kpis, margins
-from shoplens.plans.payment_reports import purchase_paths
+from shoplens.plans.payment_reports import needed_steps, purchase_paths
 from shoplens.plans.periods import performance_over_time
 
 SALES = ("product_id string, product_type string, variant_id string, currency string, created_at timestamp_ntz, quantity long, "
@@ -79,3 +79,18 @@ def test_purchase_paths_match_all_subsequences(spark):
     assert found == {path: (n, n / 44) for path, n in followed.items() if n >= 4}
     assert max(map(len, found)) == 14
     assert purchase_paths(clean.limit(0)).count() == 0
+
+
+def test_cut_journeys_keep_every_short_path():
+    def followed(journey, longest):
+        paths = {()}
+        for step in journey:
+            paths |= {(*path, step) for path in paths if len(path) < longest}
+        return paths
+
+    pick = random.Random(1)
+    for _ in range(500):
+        journey = pick.choices("abcde"[:pick.randrange(1, 6)], k=pick.randrange(15))
+        longest = pick.randrange(5)
+        assert followed(needed_steps(journey, longest), longest) == followed(journey, longest)
+    assert len(needed_steps(pick.choices("abcde", k=20_000), 20)) < 200
