@@ -7,29 +7,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import U64, Block, blocks, mix
+from shoplens.llm.words import U64, Block, blocks
+from shoplens.operators.ordering import exact_quantiles
 from shoplens.session import materialize, reliable_checkpoint
 
 _END = U64(1)          # stands for the end of a text, in place of a word
 _SHIFT = U64(32)
-_SLOTS = 1 << 26       # bits that tell most other documents from trusted ones: 8 MB
+_SLOTS = 1 << 26       # bits that rule out most documents and word pairs before a join: 8 MB
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Bounds of the model.
 
-    A tenth of the trusted documents, ``held_out`` at most, is held out and sets the
-    thresholds; all others teach it, with every word pair they have.  Tasks hold the weights of the
+    All trusted documents teach it, with every word pair they have, and all set the thresholds.  Tasks hold the weights of the
     ``common`` most frequent words and pairs (12 bytes each); all others are joined by key.  A document is kept up
-    to the ``quantile`` of the held-out perplexities of its language, times ``margin``.  Under ``min_words``
+    to the ``quantile`` of the trusted perplexities of its language, times ``margin``.  Under ``min_words``
     words, a text says too little to be judged, and it is kept.
     """
 
-    held_out: int = 25_000
     common: int = 1 << 18
     quantile: float = 0.99
     margin: float = 1.25
@@ -44,15 +43,17 @@ def _grams(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return words, ((words[:-1] << _SHIFT) | words[1:])[inside], text, text[:-1][inside]
 
 
-def _held_out(ids: DataFrame, most: int) -> DataFrame:
-    """A tenth of ``ids``, but no more than the first ``most`` in order of a hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = batch.column(0).to_numpy(zero_copy_only=False).astype(U64)
-            yield batch.filter(pa.array(mix(numbers) % U64(10) == 0))
+def _slots(rows: DataFrame, slot: Column) -> np.ndarray:
+    """Which of ``_SLOTS`` slots ``rows`` fill, one bit each."""
+    bits = np.zeros(_SLOTS // 8, dtype=np.uint8)
+    for at, part in rows.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15)).agg(
+            F.bitmap_construct_agg(F.col("slot") % 32768)).collect():
+        bits[4096 * at:4096 * (at + 1)] = np.frombuffer(part, dtype=np.uint8)
+    return bits
 
-    tenth = ids.distinct().mapInArrow(run, "doc_id long")
-    return ids.sparkSession.createDataFrame(tenth.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).toArrow())
+
+def _filled(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -62,17 +63,12 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     would drop; the more ids there are, the fewer it spares.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS))
-    bits = np.zeros(_SLOTS // 8, dtype=np.uint8)
-    for at, part in ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15)).agg(
-            F.bitmap_construct_agg(F.col("slot") % 32768)).collect():
-        bits[4096 * at:4096 * (at + 1)] = np.frombuffer(part, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    shared = docs.sparkSession.sparkContext.broadcast(_slots(ids, slot))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column(2).to_numpy(zero_copy_only=False)
-            likely = (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
-            yield batch.filter(pa.array(likely == 1)).select(["doc_id", "text"])
+            likely = _filled(shared.value, batch.column(2).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(likely)).select(["doc_id", "text"])
 
     named = docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
     return named.mapInArrow(run, "doc_id long, text string").join(ids, "doc_id", "left_semi")
@@ -150,16 +146,21 @@ def perplexities(docs: DataFrame, weights: DataFrame, unknown: float, common: in
     """Columns ``doc_id``, ``lang``, ``n_words`` and ``perplexity``, one row for each row of ``docs``.
 
     Tasks add up the ``common`` most frequent words and pairs of a text where it lies, so none of
-    the keys left for the join is frequent in the text that taught the model.  The join gives the mean weight of
+    the keys left for the join is frequent in the text that taught the model.  What the model does not know adds
+    nothing, and a bitmap of fixed size keeps most of it out of the join.  The join gives the mean weight of
     a text's other words and pairs.  Equal texts share that mean, so copies of a row need no keys of their own.
     """
     top = weights.orderBy(F.desc("seen"), "key").limit(common).select("key", "weight").toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast((top["key"].to_numpy(), top["weight"].to_numpy()))
+    slot = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 29)).bitwiseAND(F.lit(_SLOTS - 1))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (top["key"].to_numpy(), top["weight"].to_numpy(), _slots(weights, slot)))
 
     def look_up(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        keys, gains = shared.value
+        keys, gains, bits = shared.value
         words, pairs, of_word, of_pair = _grams(block)
-        grams, text = np.concatenate([words, pairs]).view(np.int64), np.concatenate([of_word, of_pair])
+        grams, text = np.concatenate([words, pairs]), np.concatenate([of_word, of_pair])
+        likely = _filled(bits, ((grams ^ (grams >> U64(29))) & U64(_SLOTS - 1)).view(np.int64))
+        grams, text = grams[likely].view(np.int64), text[likely]
         if not len(keys):
             return grams, text, np.zeros(len(grams), dtype=bool), np.zeros(len(grams))
         at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
@@ -202,21 +203,32 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
 
     Columns: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.  ``trusted`` has a
     column ``doc_id``.  Every row gives one row, those that repeat an id or
-    have none too; a null text counts as empty.  A language without held-out text takes the
+    have none too; a null text counts as empty.  A language without trusted text takes the
     threshold of all languages, and with no trusted text at all every document is kept.
+
+    Documents are dealt into two halves by their id.  The trusted ones of each half teach a model that scores the
+    other half, so no document is favoured by having taught its own model.
     """
     known = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).alias("text"))
-    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long"))
-    held = F.broadcast(_held_out(ids, model.held_out))
-    taught = _chosen(known, ids).join(held, "doc_id", "left_anti")
-    weights, unknown = train(taught)
-    scored = reliable_checkpoint(perplexities(known, weights, unknown, model.common))
-
-    samples = scored.join(held, "doc_id")
-    limit = F.percentile("perplexity", model.quantile) * model.margin
-    limits = samples.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own"))
-    overall = samples.agg(limit).first()[0]
+    ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    half = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(2)), F.lit(0))
+    parts = []
+    for own in (0, 1):
+        weights, unknown = train(_chosen(known.where(half != own), ids.where(half != own)))
+        parts.append(reliable_checkpoint(perplexities(known.where(half == own), weights, unknown, model.common)))
+    scored = parts[0].union(parts[1])
+
+    samples = materialize(scored.join(ids, "doc_id", "left_semi").select("lang", "perplexity"), "trusted-perplexities")
+    # The values beside the quantile's place, weighted by their nearness to it.
+    sizes = samples.groupBy("lang").agg(((F.count(F.lit(1)) - 1) * model.quantile).alias("place"))
+    order = Window.partitionBy("lang").orderBy("perplexity")
+    ranked = samples.withColumn("at", F.row_number().over(order) - 1).join(
+        F.broadcast(sizes.withColumnRenamed("lang", "_lang")), F.col("lang").eqNullSafe(F.col("_lang")))
+    near = F.greatest(F.lit(0.0), 1 - F.abs(F.col("at") - F.col("place")))
+    limits = ranked.groupBy("_lang").agg((F.sum(near * F.col("perplexity")) * model.margin).alias("own"))
+    (overall,), _ = exact_quantiles(samples, "perplexity", [model.quantile])
+    overall = None if overall is None else overall * model.margin
     found = scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(
         "threshold", F.coalesce("own", F.lit(overall).cast("double")))
     return found.select("doc_id", "lang", "n_words", "perplexity", "threshold",

@@ -217,6 +217,15 @@ def test_every_trusted_document_teaches(spark):
     assert len(scores) == 61 and max(scores[i] for i in last) < scores[-1] / 10
 
 
+def test_every_trusted_document_sets_the_threshold_of_its_language(spark):
+    texts = [" ".join(prose(i % 50)[:40] + prose(i)[:20]) for i in range(120)]
+    docs = table(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 7, "de").otherwise("en"))
+    found = perplexity.classify_quality(docs, docs.where("doc_id < 100").select("doc_id")).toPandas()
+    for _, rows in found.groupby("lang"):
+        expected = 1.25 * np.quantile(rows.perplexity[rows.doc_id < 100], 0.99)
+        assert rows.threshold.to_numpy() == pytest.approx(expected)
+
+
 def kneser_ney(taught):
     """Perplexity of a text, straight from the formulas of the interpolated modified model of word pairs."""
     def discounts(counts):
