@@ -136,7 +136,7 @@ def _cut_journeys(journeys: DataFrame, longest: int) -> DataFrame:
             steps = batch.column(batch.num_columns - 1)
             if (pc.max(pc.list_value_length(steps)).as_py() or 0) > longest:
                 cut = pa.array([needed_steps(s, longest) for s in steps.to_pylist()], steps.type)
-                batch = batch.set_column(batch.num_columns - 1, "steps", cut)
+                batch = pa.RecordBatch.from_arrays([*batch.columns[:-1], cut], schema=batch.schema)
             yield batch
 
     return journeys.mapInArrow(run, journeys.schema)

@@ -94,3 +94,16 @@ def test_cut_journeys_keep_every_short_path():
         longest = pick.randrange(5)
         assert followed(needed_steps(journey, longest), longest) == followed(journey, longest)
     assert len(needed_steps(pick.choices("abcde", k=20_000), 20)) < 200
+
+
+def test_cut_and_whole_journeys_of_many_customers(spark):
+    rows = [(f"c{i}", dt.datetime(2024, 1, 1), k, "ab"[k % 2]) for i in range(60) for k in range(50 if i == 30 else 3)]
+    clean = spark.createDataFrame(rows, "email string, purchased_at timestamp_ntz, row_id long, product_type string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        found = {"".join(r.path): r.customers for r in purchase_paths(clean, min_share=0.5).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {"ab": 60, "ba": 60, "aa": 60, "aba": 60}
