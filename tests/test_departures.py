@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 import os
@@ -9,6 +10,8 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
+import pytest
+
 from shoplens import jobs
 from shoplens.plans import catalog, kpis, orders, pages, repeat_purchase
 from shoplens.plans import customers as cust
@@ -92,6 +95,24 @@ def test_crm_export_without_row_id(spark):
     assert (float(profile["a@x.de"].monetary), profile["a@x.de"].first_product) == (1025.0, "Erstes")
 
 
+@pytest.mark.parametrize("product, split", [("Buch", True), ('Buch "A"', True), ("Buch\nA", False), ("Buch\rA", False)])
+def test_large_exports_are_read_by_several_tasks(spark, product, split):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:      # made-up payments
+        rows = csv.writer(out, quoting=csv.QUOTE_ALL)
+        rows.writerow(["E-Mail", "Datum", "Erste Zahlung", "Bestell-ID", "Produktname"])
+        rows.writerows([f"k{i}@x.de", "03.04.2024", f"{i},50", i, product] for i in range(2000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        payments = read_payments(spark, path, "csv")
+        assert (payments.rdd.getNumPartitions() > 1) == split
+        assert sorted((r.order_id, r.amount, r.product_name) for r in payments.collect()) == sorted(
+            (str(i), Decimal(f"{i}.50"), product) for i in range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_versions_do_not_disturb_results_or_each_other(spark):
     small, odd = (os.path.join(data_root(), d) for d in ("sf0.001", "odd"))
     profile = jobs.customer_profile(spark, small)
