@@ -111,7 +111,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
     to shorter histories; a known pair adds what it gains over that.  What the model does not know
     adds nothing to the unknown word's log-probability, so scoring is a look-up and a sum.
     """
-    pairs = reliable_checkpoint(_pair_counts(docs))
+    pairs = materialize(_pair_counts(docs), "word-pairs")
     words = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("before"))
     totals = words.agg(F.sum("before"), F.count(F.lit(1))).first()
     total, vocabulary = totals[0] or 1, totals[1]
