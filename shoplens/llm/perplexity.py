@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.words import U64, Block, blocks
 from shoplens.operators.ordering import exact_quantiles
-from shoplens.session import materialize, reliable_checkpoint
+from shoplens.session import discard, materialize, reliable_checkpoint, short_lived_shuffles
 
 _END = U64(1)          # stands for the end of a text, in place of a word
 _SHIFT = U64(32)
 _SLOTS = 1 << 26       # bits that rule out most documents and word pairs before a join: 8 MB
+_ROUNDS = 2            # parts of the texts that are scored one after another
 
 
 @dataclass(frozen=True)
@@ -59,33 +61,33 @@ def _filled(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` with a ``doc_id`` in ``ids``.
 
-    The join decides.  A bitmap of fixed size over hashed ids only spares it most texts that it
-    would drop; the more ids there are, the fewer it spares.
+    A bitmap of fixed size over hashed ids passes all of them and a few others.  Those others are found from the
+    ids alone, so that no text is shuffled while they are few enough to broadcast.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS))
     shared = docs.sparkSession.sparkContext.broadcast(_slots(ids, slot))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            likely = _filled(shared.value, batch.column(2).to_numpy(zero_copy_only=False))
-            yield batch.filter(pa.array(likely)).select(["doc_id", "text"])
+            likely = _filled(shared.value, batch.column(0).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(likely)).select(batch.schema.names[1:])
 
-    named = docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
-    return named.mapInArrow(run, "doc_id long, text string").join(ids, "doc_id", "left_semi")
+    named = docs.where("doc_id is not null")
+    passed = named.select(slot.alias("slot"), "doc_id").mapInArrow(run, "doc_id long")
+    others = materialize(passed.join(ids, "doc_id", "left_anti").distinct(), "other-documents")
+    return named.select(slot.alias("slot"), "doc_id", "text").mapInArrow(run, "doc_id long, text string").join(
+        others, "doc_id", "left_anti")
 
 
 def _pair_counts(docs: DataFrame) -> DataFrame:
-    """How often (``c``) each word ``w`` follows a word ``v`` in all of ``docs``."""
+    """How often (``c``) each word follows another in all of ``docs``; ``pair`` holds both words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 keys, counts = np.unique(_grams(block)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "pair long, n long")
-    return (pairs.groupBy("pair").agg(F.sum("n").alias("c"))
-            .select("c", F.shiftrightunsigned("pair", 32).alias("v"),
-                    F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("w")))
+    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("c"))
 
 
 def _discounts(counts: DataFrame, count: str) -> list[float]:
@@ -111,26 +113,32 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
     to shorter histories; a known pair adds what it gains over that.  What the model does not know
     adds nothing to the unknown word's log-probability, so scoring is a look-up and a sum.
     """
+    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     pairs = materialize(_pair_counts(docs), "word-pairs")
-    words = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("before"))
+    words = materialize(pairs.groupBy(second.alias("w")).agg(F.count(F.lit(1)).alias("before")), "words")
     totals = words.agg(F.sum("before"), F.count(F.lit(1))).first()
     total, vocabulary = totals[0] or 1, totals[1]
     low, high = _discounts(words, "before"), _discounts(pairs, "c")
     freed = words.agg(F.sum(F.least(_less("before", low), "before"))).first()[0] or 1.0
     unknown = freed / total / (vocabulary + 1)
-    words = words.withColumn("p1", (F.col("before") - _less("before", low)) / total + unknown)
-    contexts = pairs.groupBy("v").agg(F.sum("c").alias("all"), F.sum(_less("c", high)).alias("freed")).withColumn(
-        "left", F.col("freed") / F.col("all"))
-    single = words.join(contexts, F.col("w") == F.col("v"), "full").select(
+    rated = words.withColumn("p1", (F.col("before") - _less("before", low)) / total + unknown)
+    contexts = materialize(pairs.groupBy(first.alias("v")).agg(
+        F.sum("c").alias("all"), F.sum(_less("c", high)).alias("freed")), "contexts")
+    # One join at a time, so that the files of only one lie on the disks.
+    shares = materialize(pairs.join(contexts, first == F.col("v")).select(
+        "pair", "c", ((F.col("c") - _less("c", high)) / F.col("freed")).alias("share")), "word-pair-shares")
+    discard(pairs)
+    single = rated.join(contexts, F.col("w") == F.col("v"), "full").select(
         F.coalesce("w", "v").alias("key"),
-        (F.coalesce(F.log("p1") - float(np.log(unknown)), F.lit(0.0)) + F.coalesce(F.log("left"), F.lit(0.0))
-         ).cast("float").alias("weight"), F.greatest("all", "before").alias("seen"))
-    known = pairs.join(words, "w").join(contexts, "v")
-    lower = F.col("left") * F.col("p1")
-    gain = F.log((F.col("c") - _less("c", high)) / F.col("all") + lower) - F.log(lower)
-    double = known.select(F.shiftleft("v", 32).bitwiseOR(F.col("w")).alias("key"), gain.cast("float").alias("weight"),
-                          F.col("c").alias("seen"))
-    return materialize(single.union(double), "language-model"), float(np.log(unknown))
+        (F.coalesce(F.log("p1") - float(np.log(unknown)), F.lit(0.0))
+         + F.coalesce(F.log(F.col("freed") / F.col("all")), F.lit(0.0))).cast("float").alias("weight"),
+        F.greatest("all", "before").alias("seen"))
+    double = shares.join(rated, second == F.col("w")).select(
+        F.col("pair").alias("key"), F.log1p(F.col("share") / F.col("p1")).cast("float").alias("weight"), F.col("c").alias("seen"))
+    weights = materialize(single.union(double), "language-model")
+    for table in (words, contexts, shares):
+        discard(table)
+    return weights, float(np.log(unknown))
 
 
 def _by_text(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,6 +157,7 @@ def perplexities(docs: DataFrame, weights: DataFrame, unknown: float, common: in
     the keys left for the join is frequent in the text that taught the model.  What the model does not know adds
     nothing, and a bitmap of fixed size keeps most of it out of the join.  The join gives the mean weight of
     a text's other words and pairs.  Equal texts share that mean, so copies of a row need no keys of their own.
+    The texts are scored in ``_ROUNDS`` parts, since the keys of a part fill the disks until it is done.
     """
     top = weights.orderBy(F.desc("seen"), "key").limit(common).select("key", "weight").toArrow().sort_by("key")
     slot = F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 29)).bitwiseAND(F.lit(_SLOTS - 1))
@@ -188,13 +197,19 @@ def perplexities(docs: DataFrame, weights: DataFrame, unknown: float, common: in
                     ["key", "content", "n_words", "n"])
 
     texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("content"), "text")
-    rows = texts.mapInArrow(add_common, "doc_id long, lang string, content long, n_words long, score double, others long")
-    asked = texts.mapInArrow(list_others, "key long, content long, n_words long, n long")
-    means = asked.join(weights.select("key", "weight"), "key", "left").groupBy("content", "n_words").agg(
-        (F.sum(F.coalesce("weight", F.lit(0.0)) * F.col("n")) / F.sum("n")).alias("mean"))
-    total = F.col("score") + F.col("others") * F.coalesce("mean", F.lit(0.0))
-    return rows.join(means, ["content", "n_words"], "left").select(
-        "doc_id", "lang", "n_words", F.exp(-total / (F.col("n_words") + 1) - unknown).alias("perplexity"))
+    learned = weights.select("key", "weight")
+
+    def score(texts: DataFrame) -> DataFrame:
+        rows = texts.mapInArrow(add_common, "doc_id long, lang string, content long, n_words long, score double, others long")
+        asked = texts.mapInArrow(list_others, "key long, content long, n_words long, n long")
+        means = asked.join(learned, "key", "left").groupBy("content", "n_words").agg(
+            (F.sum(F.coalesce("weight", F.lit(0.0)) * F.col("n")) / F.sum("n")).alias("mean"))
+        total = F.col("score") + F.col("others") * F.coalesce("mean", F.lit(0.0))
+        return rows.join(means, ["content", "n_words"], "left").select(
+            "doc_id", "lang", "n_words", F.exp(-total / (F.col("n_words") + 1) - unknown).alias("perplexity"))
+
+    part = F.pmod("content", F.lit(_ROUNDS))
+    return reduce(DataFrame.union, [reliable_checkpoint(score(texts.where(part == i))) for i in range(_ROUNDS)])
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -214,9 +229,11 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     ids = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
     half = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(2)), F.lit(0))
     parts = []
-    for own in (0, 1):
-        weights, unknown = train(_chosen(known.where(half != own), ids.where(half != own)))
-        parts.append(reliable_checkpoint(perplexities(known.where(half == own), weights, unknown, model.common)))
+    with short_lived_shuffles(docs.sparkSession):
+        for own in (0, 1):
+            weights, unknown = train(_chosen(known.where(half != own), ids.where(half != own)))
+            parts.append(perplexities(known.where(half == own), weights, unknown, model.common))
+            discard(weights)
     scored = parts[0].union(parts[1])
 
     samples = materialize(scored.join(ids, "doc_id", "left_semi").select("lang", "perplexity"), "trusted-perplexities")

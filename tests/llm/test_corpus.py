@@ -10,8 +10,10 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,6 +27,7 @@ from shoplens.llm.decontamination import benchmark_hits
 from shoplens.llm.near_duplicates import Similarity, near_duplicates
 from shoplens.llm.repetition import repetition_measures
 from shoplens.llm.tokens import encode
+from shoplens.session import SHUFFLE_CLEANUP_CONF, checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, spans string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -274,6 +277,30 @@ def test_perplexity_follows_the_formulas(spark, common):
         assert r.n_words == len(WORD.findall(text or "")) and r.perplexity == pytest.approx(expected(text), rel=1e-4)
 
 
+def test_finished_steps_leave_the_disks(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = manager.getAllFiles()
+        return {(f := files.apply(i)).getPath(): f.length() for i in range(files.size()) if "shuffle_" in files.apply(i).getName()}
+
+    def tables():
+        found = Path(checkpoint_root(spark).removeprefix("file:"), "tables")
+        return {p.name for p in found.iterdir()} if found.exists() else set()
+
+    docs = table(spark, [" ".join(prose(i, 600)) for i in range(200)])
+    files, folders = set(shuffled()), tables()
+    perplexity.classify_quality(docs, docs.select("doc_id")).collect()
+    for _ in range(40):   # Spark removes the files in the background
+        left = sum(size for path, size in shuffled().items() if path not in files)
+        if left < 100_000:
+            break
+        time.sleep(0.25)
+    assert left < 100_000
+    assert not [name for name in tables() - folders if name.startswith(("word", "contexts", "language-model"))]
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == "false"
+
+
 def test_public_layouts_are_mapped(spark):
     # Chat turns made up for the test.
     chats = [({"id": "x", "source": None, "conversations": [
